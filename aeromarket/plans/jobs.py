@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import merger, overlap, ranking, traffic
+from aeromarket.operators import merger, overlap, quality, ranking, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import views
 from aeromarket.sources.storage import new_run_dir, write_table
@@ -312,3 +312,59 @@ def fact_from_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in fact table derived row for row from the shared lineitem table."""
     return derive_fact(read_table(spark, data_dir, "lineitem"))
 
+
+
+# Data quality -----------------------------------------------------------------------
+
+
+def carrier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_name_variants(read_market(spark, data_dir), read_table(spark, data_dir, "carriers"))
+
+
+def airport_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.airport_label_conflicts(read_market(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+def carrier_code_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_code_reuse(read_market(spark, data_dir))
+
+
+def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reference_check(
+        read_market(spark, data_dir),
+        read_table(spark, data_dir, "carriers"),
+        read_table(spark, data_dir, "airports"),
+        read_table(spark, data_dir, "load_batches"),
+    )
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(read_market(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_line_report(read_market(spark, data_dir), 180)
+
+
+def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.batch_reconciliation(read_market(spark, data_dir), read_table(spark, data_dir, "load_batches"))
+
+
+# Trends -------------------------------------------------------------------------------
+
+
+def route_passenger_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.route_passenger_growth(scheduled(spark, data_dir))
+
+
+def rolling_four_quarter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_four_quarter_volume(scheduled(spark, data_dir))
+
+
+def route_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.route_entry_exit(scheduled(spark, data_dir), 2016, 2023)
+
+
+def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-quarter scheduled passengers per carrier and airport-id route."""
+    return trends.route_volume_forecast(scheduled(spark, data_dir), 8)
