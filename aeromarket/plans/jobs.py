@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import merger, overlap, quality, ranking, traffic, trends
+from aeromarket.operators import approx, merger, overlap, quality, ranking, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import views
 from aeromarket.sources.storage import new_run_dir, write_table
@@ -368,3 +368,22 @@ def route_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-quarter scheduled passengers per carrier and airport-id route."""
     return trends.route_volume_forecast(scheduled(spark, data_dir), 8)
+
+
+# Approximate reports ---------------------------------------------------------------
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_routes(scheduled(spark, data_dir))
+
+
+def approx_carrier_airport_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_carrier_airport_reach(read_market(spark, data_dir))
+
+
+def approx_route_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_route_volume_quantiles(scheduled(spark, data_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_routes(scheduled(spark, data_dir), 0.001)
