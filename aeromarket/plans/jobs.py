@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import approx, merger, overlap, quality, ranking, traffic, trends
+from aeromarket.operators import approx, curation, merger, overlap, quality, ranking, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
-from aeromarket.plans import views
+from aeromarket.plans import incremental, views
 from aeromarket.sources.storage import new_run_dir, write_table
-from aeromarket.sources.tables import fact_from_lineitem as derive_fact
 from aeromarket.sources.tables import read_market, read_table
 
 ACQUIRER = "Bluefin Airways"
@@ -308,11 +307,6 @@ def proposal_route_hhi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, path, "proposal_route_hhi_change", partition_by=["proposal_id"])
 
 
-def fact_from_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-in fact table derived row for row from the shared lineitem table."""
-    return derive_fact(read_table(spark, data_dir, "lineitem"))
-
-
 
 # Data quality -----------------------------------------------------------------------
 
@@ -387,3 +381,92 @@ def approx_route_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_routes(scheduled(spark, data_dir), 0.001)
+
+
+# Curation ---------------------------------------------------------------------------
+
+
+def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered market lines: valid lines to the curated table, the rest to quarantine.
+
+    The delivered files are read with the declared schema (a mismatch fails the
+    load) and written in one pass to a new folder of this run, partitioned by load
+    status, year and quarter: ``load_status=valid`` is the curated table and
+    ``load_status=rejected`` the quarantine, with the reason of each rejection. A
+    stopped run leaves an uncommitted folder that no reader is handed, so a rerun
+    loads every line exactly once. Returns the curated table read back.
+    """
+    lines = read_market(spark, data_dir)
+    tagged = lines.withColumn("reason", curation.rejection_reason()).withColumn(
+        "load_status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+    run = new_run_dir(spark, "market_load")
+    tagged.write.mode("errorifexists").partitionBy("load_status", "year", "quarter").parquet(run)
+    curated = spark.read.schema(lines.schema).parquet(f"{run}/load_status=valid").select(*lines.columns)
+    quarantine = spark.read.parquet(f"{run}/load_status=rejected") if _exists(spark, f"{run}/load_status=rejected") else None
+    curated.createOrReplaceTempView("market_curated")
+    if quarantine is not None:
+        quarantine.createOrReplaceTempView("market_quarantine")
+    return curated
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def market_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line conformed to the carrier and airport lookups, written partitioned by year.
+
+    Each run writes a new folder and returns it, so a rerun after a stop replaces
+    the output instead of appending to it.
+    """
+    conformed = curation.conform(
+        read_market(spark, data_dir),
+        read_table(spark, data_dir, "carriers"),
+        read_table(spark, data_dir, "airports"),
+    )
+    return write_table(conformed, new_run_dir(spark, "market_conformed"), "market_conformed", ["year"])
+
+
+def current_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market table as currently stated: restated lines replaced by the latest batch's."""
+    return curation.current_snapshot(read_market(spark, data_dir))
+
+
+def corrected_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bluefin Airways and Zephyr Air Lines screen over the current snapshot instead of all lines."""
+    snapshot = curation.current_snapshot(read_market(spark, data_dir))
+    scoped = scope(snapshot, SCREEN_START, SCREEN_END, SCHEDULED)
+    change = merger.hhi_change(scoped, ACQUIRER, TARGET)
+    return merger.merger_screen(change, merger.HHI_LEVEL, merger.DELTA_LEVEL)
+
+
+# Incremental loading ----------------------------------------------------------------
+
+
+def incremental_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivered batch to a curated table once, in load order; report each batch.
+
+    The curated table is published as the view ``market_curated_batches``.
+    """
+    lines = read_market(spark, data_dir)
+    state = new_run_dir(spark, "incremental_batch_merge")
+    ledger = incremental.apply_batches(
+        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda group: group
+    )
+    incremental.read_applied(ledger, lines.schema).createOrReplaceTempView("market_curated_batches")
+    return incremental.batch_report(ledger)
+
+
+def route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route, carrier and quarter passenger table after every delivered batch has been applied."""
+    lines = read_market(spark, data_dir)
+    state = new_run_dir(spark, "route_volume_refresh")
+    ledger = incremental.apply_batches(
+        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=incremental.route_volume_delta
+    )
+    deltas = incremental.read_applied(ledger, incremental.route_volume_delta(lines).schema)
+    return incremental.route_volume_table(deltas)
+

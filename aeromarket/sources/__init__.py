@@ -1,7 +1,7 @@
 """Table schemas, readers and the storage locations that jobs write to."""
 
 from aeromarket.sources.schemas import SCHEMAS, SchemaMismatch, check_schema
-from aeromarket.sources.tables import read_table, read_market, market_stream, fact_from_lineitem
+from aeromarket.sources.tables import read_table, read_market, market_stream
 
 __all__ = [
     "SCHEMAS",
@@ -10,5 +10,4 @@ __all__ = [
     "read_table",
     "read_market",
     "market_stream",
-    "fact_from_lineitem",
 ]

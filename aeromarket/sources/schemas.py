@@ -89,28 +89,12 @@ LOAD_BATCHES = _fields(
     ("declared_passengers", LONG),
 )
 
-# The shared order-line table from which a stand-in fact table can be derived.
-LINEITEM = _fields(
-    ("l_orderkey", LONG),
-    ("l_partkey", LONG),
-    ("l_suppkey", LONG),
-    ("l_linenumber", INT),
-    ("l_quantity", DBL),
-    ("l_extendedprice", DBL),
-    ("l_discount", DBL),
-    ("l_tax", DBL),
-    ("l_returnflag", STR),
-    ("l_linestatus", STR),
-    ("l_shipdate", TS),
-)
-
 SCHEMAS: dict[str, T.StructType] = {
     "domestic_market": DOMESTIC_MARKET,
     "airports": AIRPORTS,
     "carriers": CARRIERS,
     "merger_proposals": MERGER_PROPOSALS,
     "load_batches": LOAD_BATCHES,
-    "lineitem": LINEITEM,
 }
 
 

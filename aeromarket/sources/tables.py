@@ -48,35 +48,3 @@ def market_stream(
         if os.path.exists(table_path(path, "domestic_market")):
             path = f"{path}/domestic_market*.parquet"
     return reader.parquet(path)
-
-
-def fact_from_lineitem(lineitem: DataFrame) -> DataFrame:
-    """Derive a stand-in market fact table from order lines, row for row.
-
-    Order lines carry no airline data, but their keys, quantities and dates are
-    spread widely enough to give twelve carriers of unequal size, routes flown in
-    both directions, zero-passenger lines and routes on both sides of every HHI
-    threshold. The mapping is fixed so that any engine can reproduce it.
-    """
-    part, supp, order = F.col("l_partkey"), F.col("l_suppkey"), F.col("l_orderkey")
-    airline = F.least(part % 12, F.floor(part / 12) % 12, F.floor(order / 6) % 12).cast("int")
-    dest = (supp - supp % 10 + (supp + 1 + order % 6) % 10).cast("int")
-    origin = supp.cast("int")
-    return lineitem.select(
-        F.year("l_shipdate").cast("int").alias("year"),
-        F.quarter("l_shipdate").cast("int").alias("quarter"),
-        F.when(F.col("l_returnflag") == "R", F.lit("L")).otherwise(F.lit("F")).alias("class"),
-        airline.alias("airline_id"),
-        F.concat(F.lit("C"), airline.cast("string")).alias("unique_carrier"),
-        F.concat(F.lit("Carrier "), airline.cast("string")).alias("unique_carrier_name"),
-        origin.alias("origin_airport_id"),
-        F.concat(F.lit("P"), origin.cast("string")).alias("origin"),
-        F.concat(F.lit("City "), origin.cast("string")).alias("origin_city_name"),
-        dest.alias("dest_airport_id"),
-        F.concat(F.lit("P"), dest.cast("string")).alias("dest"),
-        F.concat(F.lit("City "), dest.cast("string")).alias("dest_city_name"),
-        F.when(F.col("l_quantity") <= 2, F.lit(0))
-        .otherwise(F.col("l_quantity"))
-        .cast("bigint")
-        .alias("passengers"),
-    )
