@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import approx, curation, merger, overlap, quality, ranking, traffic, trends
+from aeromarket.operators import approx, curation, merger, network, overlap, quality, ranking, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import incremental, views
 from aeromarket.sources.storage import new_run_dir, write_table
-from aeromarket.sources.tables import read_market, read_table
+from aeromarket.sources.tables import market_stream, read_market, read_table
+from aeromarket import streaming
 
 ACQUIRER = "Bluefin Airways"
 TARGET = "Zephyr Air Lines"
@@ -470,3 +471,56 @@ def route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas = incremental.read_applied(ledger, incremental.route_volume_delta(lines).schema)
     return incremental.route_volume_table(deltas)
 
+
+# Route network -----------------------------------------------------------------------
+
+
+def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the groups of airports joined by scheduled routes in either direction."""
+    return network.connected_airports(network.flown_links(read_market(spark, data_dir)))
+
+
+def hub_leg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the fewest scheduled legs from each hub to every airport it reaches."""
+    links = network.flown_links(read_market(spark, data_dir))
+    hubs = read_table(spark, data_dir, "airports").where(F.col("is_hub"))
+    return network.hub_legs(links, hubs)
+
+
+# Streaming monitors ------------------------------------------------------------------
+# Each reads the market table as a stream, runs until it has caught up with it and
+# returns the monitor's current table; its checkpoint and sinks live in a new folder.
+
+
+def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A glob, so that the table stored as one file or as a folder of parts both stream.
+    return market_stream(spark, f"{data_dir.rstrip('/')}/domestic_market*.parquet")
+
+
+def streaming_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_carrier_totals")
+    return streaming.carrier_totals(_lines_stream(spark, data_dir), state)
+
+
+def streaming_route_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_route_hhi")
+    return streaming.route_hhi(_lines_stream(spark, data_dir), state)
+
+
+def streaming_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_merger_screen")
+    return streaming.merger_screen(
+        _lines_stream(spark, data_dir), state, ACQUIRER, TARGET, SCREEN_START, SCREEN_END, SCHEDULED
+    )
+
+
+def streaming_batch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_batch_monitor")
+    batches = read_table(spark, data_dir, "load_batches")
+    return streaming.batch_monitor(_lines_stream(spark, data_dir), batches, state)
+
+
+def streaming_load_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_load_month_totals")
+    return streaming.load_month_totals(_lines_stream(spark, data_dir), state)
+

@@ -29,22 +29,13 @@ def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "domestic_market")
 
 
-def market_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def market_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Market lines read as a stream of Parquet files with the declared schema.
 
-    ``source`` is either a folder that receives delivered files or a data folder
-    holding ``domestic_market.parquet``; in the latter case the file (and any
-    sibling parts named ``domestic_market*.parquet``) is the stream's input.
+    ``path`` is a delivery folder, a glob of delivered files, or one table file;
+    files that appear there later are picked up by the next micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS["domestic_market"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = source.rstrip("/")
-    if not path.endswith(".parquet"):
-        import os
-
-        if os.path.exists(table_path(path, "domestic_market")):
-            path = f"{path}/domestic_market*.parquet"
     return reader.parquet(path)
