@@ -4,20 +4,23 @@ Batches are the rows of ``load_batches``, applied in ``loaded_at`` order with ti
 broken by ``batch_id``; a batch's lines are the market lines carrying its id. A
 state folder holds two things:
 
-* ``data/``: one folder per applied group of batches, written first, under a
-  name no other attempt uses;
-* ``commits/seq=N/attempt=U/``: the ledger entry of group N, one small file
+* ``data/run=R/group=G``: what each group of batches adds, written for all
+  pending groups in one pass over the lines, under a run name no other run uses;
+* ``commits/seq=N/attempt=U/``: the ledger entry of one group, one small file
   listing its batches, what each added and the data folder that holds it.
-
-A group counts as applied once its ledger entry exists. A run that stops between
-the two writes leaves a data folder that no ledger entry names, which readers
-never see; the next run finds the group's batches still pending and applies them
-again into a fresh folder. Batches already in the ledger are skipped, so a batch
-delivered again is not applied twice.
-
-Groups hold up to ``group_size`` batches so that one Spark job applies many
-files. The lines of a group are selected with an ``IN`` list of its batch ids,
-bounded by the group size, which reaches the Parquet scan as a pushed filter.
+  Groups are committed one by one in load order.
+
+A group counts as applied once its ledger entry exists. A run that stops before
+committing a group leaves data that no ledger entry names, which readers never
+see; the next run finds the group's batches still pending and applies them
+again under a new run name. Batches already in the ledger are skipped, so a
+batch delivered again is not applied twice.
+
+The batch list is small next to the lines: at most a few files per carrier and
+month over a fixed time span. It is numbered in load order, cut into groups of
+``group_size`` batches, and broadcast (after a size check) to the one scan that
+tags every pending line with its group; a group's lines never need a scan of
+their own, so a run costs one pass over the lines however many groups it holds.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.storage import shared_root
 
 LEDGER = T.StructType([
@@ -84,11 +88,12 @@ def apply_batches(
     group_size: int = 1000,
     max_groups: int | None = None,
 ) -> BatchLedger:
-    """Apply every pending batch, a group at a time; returns the ledger.
+    """Apply every pending batch, a group at a time in load order; returns the ledger.
 
-    ``build`` turns a group's lines into what is stored for the group (the lines
-    themselves, or an aggregate of them). ``max_groups`` stops after that many
-    groups, as a scheduled run with a time budget would; the next call resumes.
+    ``build`` turns lines tagged with their ``group`` into what is stored for the
+    groups (the lines themselves, or an aggregate that keeps ``group`` among its
+    keys). ``max_groups`` applies only that many groups, as a scheduled run with a
+    time budget would; the next call resumes with the rest.
     """
     shared_root(spark)
     ledger = BatchLedger(spark, state_dir)
@@ -99,42 +104,48 @@ def apply_batches(
         .join(done, "batch_id", "left_anti")
     )
     order = Window.orderBy("loaded_at", "batch_id")
-    # The batch list is small next to the lines (a few files per carrier and
-    # month), so numbering it in one ordered partition is cheap.
-    numbered = pending.withColumn("group", F.floor((F.row_number().over(order) - 1) / group_size))
+    numbered = pending.withColumn(
+        "group", F.floor((F.row_number().over(order) - 1) / group_size).cast("int")
+    )
+    if max_groups is not None:
+        numbered = numbered.where(F.col("group") < max_groups)
     numbered = numbered.checkpoint()
     groups = [r[0] for r in numbered.select("group").distinct().orderBy("group").collect()]
+    if not groups:
+        return ledger
+
+    tags = checked_broadcast(numbered.select("batch_id", "group"))
+    tagged = lines.join(tags, "batch_id")
+    run = f"{ledger.state_dir}/data/run={uuid.uuid4().hex}"
+    build(tagged).write.mode("errorifexists").partitionBy("group").parquet(run)
+    stats = tagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
+    )
+    report = numbered.join(stats, "batch_id", "left").select(
+        "batch_id",
+        "loaded_at",
+        "group",
+        F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
+        F.coalesce(F.col("loaded_passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
+    ).checkpoint()
+
     seq = ledger.next_seq()
-    for i, group in enumerate(groups):
-        if max_groups is not None and i >= max_groups:
-            break
-        ids = numbered.where(F.col("group") == group).select("batch_id", "loaded_at")
-        id_list = [r[0] for r in ids.select("batch_id").collect()]
-        group_lines = lines.where(F.col("batch_id").isin(id_list))
-        data_path = f"{ledger.state_dir}/data/seq={seq}-{uuid.uuid4().hex}"
-        build(group_lines).write.mode("errorifexists").parquet(data_path)
-        stats = group_lines.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("loaded_rows"),
-            F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
-        )
-        rows = ids.join(F.broadcast(stats), "batch_id", "left").select(
-            "batch_id",
-            "loaded_at",
-            F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
-            F.coalesce(F.col("loaded_passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
-            F.lit(data_path).alias("data_path"),
-        )
+    for group in groups:
+        rows = report.where(F.col("group") == group).withColumn("data_path", F.lit(f"{run}/group={group}"))
         ledger.commit(seq, rows)
         seq += 1
     return ledger
 
 
 def read_applied(ledger: BatchLedger, schema: T.StructType) -> DataFrame:
-    """The union of all applied groups' data folders."""
+    """The union of all applied groups' data folders, with the columns of ``schema``."""
     paths = ledger.data_paths()
+    columns = [f for f in schema.fields if f.name != "group"]
+    stored = T.StructType(columns)
     if not paths:
-        return ledger.spark.createDataFrame([], schema)
-    return ledger.spark.read.schema(schema).parquet(*paths)
+        return ledger.spark.createDataFrame([], stored)
+    return ledger.spark.read.schema(stored).parquet(*paths)
 
 
 def batch_report(ledger: BatchLedger) -> DataFrame:
@@ -148,8 +159,12 @@ ROUTE_KEY = ("year", "quarter", "origin_airport_id", "dest_airport_id", "airline
 
 
 def route_volume_delta(lines: DataFrame, key: Sequence[str] = ROUTE_KEY) -> DataFrame:
-    """A group's contribution to the route table: only the keys its lines touch."""
-    return lines.groupBy(*key).agg(
+    """Each group's contribution to the route table: only the keys its lines touch.
+
+    Lines without a ``group`` column count as one group.
+    """
+    group = F.col("group") if "group" in lines.columns else F.lit(0).alias("group")
+    return lines.groupBy(group, *key).agg(
         F.sum("passengers").alias("passengers"),
         F.count(F.lit(1)).alias("lines"),
         F.max(F.struct("loaded_at", "batch_id")).alias("last"),

@@ -455,7 +455,7 @@ def incremental_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_market(spark, data_dir)
     state = new_run_dir(spark, "incremental_batch_merge")
     ledger = incremental.apply_batches(
-        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda group: group
+        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda tagged: tagged
     )
     incremental.read_applied(ledger, lines.schema).createOrReplaceTempView("market_curated_batches")
     return incremental.batch_report(ledger)

@@ -76,21 +76,24 @@ CARRIER_VOLUMES = T.StructType([
 
 
 def _fold_volumes(state: GroupState, batches: Iterator[pd.DataFrame], firm: str) -> dict[str, int | None]:
-    """The state's per-firm volumes with this micro-batch's lines added, stored back."""
+    """The state's per-firm volumes with this micro-batch's lines added, stored back.
+
+    A firm whose lines so far all had NULL passengers keeps volume None: it is
+    present on the route but adds nothing to its total.
+    """
     volumes: dict[str, int | None] = {}
     if state.exists:
         firms, sums = state.get
         volumes = dict(zip(firms, sums))
     for pdf in batches:
-        grouped = pdf.groupby(firm, dropna=False)["passengers"].agg(["sum", "count"])
-        for name, row in grouped.iterrows():
-            key = None if pd.isna(name) else str(name)
-            added = int(row["sum"]) if row["count"] > 0 else None
-            before = volumes.get(key)
-            if added is None:
-                volumes[key] = before
+        names = pdf[firm].tolist()
+        counts = pdf["passengers"].tolist()
+        for name, p in zip(names, counts):
+            before = volumes.get(name)
+            if p is None or p != p:
+                volumes[name] = before
             else:
-                volumes[key] = added if before is None else before + added
+                volumes[name] = int(p) if before is None else before + int(p)
     state.update((list(volumes), list(volumes.values())))
     return volumes
 
@@ -108,11 +111,7 @@ def _route_hhi_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     known = [v for v in volumes.values() if v is not None]
     total = sum(known) if known else None
     hhi = hhi_half_up(sum(v * v for v in known), total)
-    year, quarter, origin, dest = key
-    yield pd.DataFrame({
-        "year": [year], "quarter": [quarter], "origin_airport_id": [origin], "dest_airport_id": [dest],
-        "total_passengers": pd.array([total], dtype="Int64"), "hhi": pd.array([hhi], dtype="Int64"),
-    })
+    yield pd.DataFrame([(*key, total, hhi)], columns=ROUTE_HHI.fieldNames())
 
 
 def route_hhi(stream: DataFrame, state_dir: str) -> DataFrame:
@@ -151,14 +150,8 @@ def _screen_route_update(acquirer: str, target: str):
         pre, post = hhi_half_up(ss, total), hhi_half_up(ss + cross, total)
         delta = None if pre is None else post - pre
         origin, dest = key
-        yield pd.DataFrame({
-            "origin": [origin], "dest": [dest],
-            "shared": [acquirer in volumes and target in volumes],
-            "total": pd.array([total], dtype="Int64"),
-            "pre_hhi": pd.array([pre], dtype="Int64"),
-            "post_hhi": pd.array([post], dtype="Int64"),
-            "delta_hhi": pd.array([delta], dtype="Int64"),
-        })
+        shared = acquirer in volumes and target in volumes
+        yield pd.DataFrame([(origin, dest, shared, total, pre, post, delta)], columns=SCREEN_ROUTES.fieldNames())
 
     return update
 

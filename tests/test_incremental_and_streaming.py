@@ -37,16 +37,16 @@ def _expected_report(lines, batches):
 def test_batches_resume_after_a_stop_without_loss_or_repeat(spark, tmp_path):
     lines, batches = _lines_and_batches(spark)
     state = str(tmp_path / "merge")
-    incremental.apply_batches(spark, lines, batches, state, lambda g: g, group_size=2, max_groups=2)
+    incremental.apply_batches(spark, lines, batches, state, lambda tagged: tagged, group_size=2, max_groups=2)
     first = incremental.BatchLedger(spark, state).entries().count()
     assert first == 4
-    ledger = incremental.apply_batches(spark, lines, batches, state, lambda g: g, group_size=2)
+    ledger = incremental.apply_batches(spark, lines, batches, state, lambda tagged: tagged, group_size=2)
     report = {tuple(r) for r in incremental.batch_report(ledger).collect()}
     assert report == _expected_report(lines, batches)
     curated = incremental.read_applied(ledger, lines.schema)
     assert sorted(map(tuple, curated.collect()), key=str) == sorted(map(tuple, lines.collect()), key=str)
     # Applying again finds nothing pending: no batch is applied twice.
-    again = incremental.apply_batches(spark, lines, batches, state, lambda g: g, group_size=2)
+    again = incremental.apply_batches(spark, lines, batches, state, lambda tagged: tagged, group_size=2)
     assert again.entries().count() == batches.count()
 
 
