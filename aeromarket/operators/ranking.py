@@ -56,6 +56,43 @@ def top_per_group(
     return top.withColumn(rank_alias, F.rank().over(rank))
 
 
+def rank_within(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    rank_alias: str = "rank",
+    buckets: int = 64,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """``rank()`` over ``partitionBy(group).orderBy(desc_nulls_last(value))``, without one task per group.
+
+    A plain window sorts each group in one task; when a group (all airports of a
+    year, say) grows with the data, that task grows with it. Here each group's
+    values are cut into ``buckets`` value ranges at approximate quantiles, and a
+    row's rank is 1 + the rows of its group in higher ranges + its rank inside its
+    range minus 1. Equal values always fall into one range, and a higher range
+    holds strictly larger values, so ties keep a shared rank and the result equals
+    the plain window exactly; only the range sizes are approximate. NULL values form
+    the lowest range and rank last.
+    """
+    quantiles = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(F.percentile_approx(value, quantiles, accuracy).alias("_bounds"))
+    v = F.col(value)
+    bucket = F.when(v.isNull(), F.lit(-1)).otherwise(
+        F.coalesce(F.size(F.filter("_bounds", lambda b: b < v)), F.lit(0))
+    )
+    keyed = df.join(bounds, list(group), "left").withColumn("_bucket", bucket).drop("_bounds")
+    sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*group).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0))).drop("_n")
+    inside = Window.partitionBy(*group, "_bucket").orderBy(F.desc_nulls_last(value))
+    return (
+        keyed.join(offsets, [*group, "_bucket"])
+        .withColumn(rank_alias, (F.col("_above") + F.rank().over(inside)).cast("int"))
+        .drop("_bucket", "_above")
+    )
+
+
 def carrier_ranking_by_year(lines: DataFrame, n: int = 10) -> DataFrame:
     """Per year, the ``n`` carriers (code and name as stored) with most passengers."""
     agg = lines.groupBy(

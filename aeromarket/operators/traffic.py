@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromarket.operators.joins import checked_broadcast
+from aeromarket.operators.ranking import rank_within
 
 SIDES = {
     "origin": ("origin_airport_id", "origin", "origin_city_name"),
@@ -108,8 +109,7 @@ def airport_ranking(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("passengers"),
         F.count("airline_id").alias("carriers"),
     )
-    w = Window.partitionBy("year").orderBy(F.desc("passengers"))
-    return per_airport.withColumn("rank", F.rank().over(w))
+    return rank_within(per_airport, ["year"], "passengers", "rank")
 
 
 def carrier_top_airports(fact: DataFrame, n: int = 10) -> DataFrame:

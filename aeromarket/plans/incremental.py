@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeromarket.operators.joins import checked_broadcast
-from aeromarket.sources.storage import shared_root
+from aeromarket.sources.storage import path_exists, shared_root
 
 LEDGER = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -44,12 +44,6 @@ LEDGER = T.StructType([
 ])
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 class BatchLedger:
     """The committed groups of a state folder."""
 
@@ -60,7 +54,7 @@ class BatchLedger:
 
     def entries(self) -> DataFrame:
         """One row per applied batch, with the group number ``seq`` that applied it."""
-        if not _fs_exists(self.spark, self.commits):
+        if not path_exists(self.spark, self.commits):
             return self.spark.createDataFrame([], LEDGER).withColumn("seq", F.lit(None).cast("int"))
         df = self.spark.read.parquet(self.commits)
         return df.select(*LEDGER.fieldNames(), F.col("seq").cast("int"))

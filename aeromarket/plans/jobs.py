@@ -25,7 +25,7 @@ from aeromarket.operators import concentration as conc
 from aeromarket.operators import approx, curation, merger, network, overlap, quality, ranking, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import incremental, views
-from aeromarket.sources.storage import new_run_dir, write_table
+from aeromarket.sources.storage import new_run_dir, path_exists, write_table
 from aeromarket.sources.tables import market_stream, read_market, read_table
 from aeromarket import streaming
 
@@ -404,19 +404,12 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "market_load")
     tagged.write.mode("errorifexists").partitionBy("load_status", "year", "quarter").parquet(run)
     curated = spark.read.schema(lines.schema).parquet(f"{run}/load_status=valid").select(*lines.columns)
-    quarantine = spark.read.parquet(f"{run}/load_status=rejected") if _exists(spark, f"{run}/load_status=rejected") else None
     curated.createOrReplaceTempView("market_curated")
-    if quarantine is not None:
-        quarantine.createOrReplaceTempView("market_quarantine")
+    if path_exists(spark, f"{run}/load_status=rejected"):
+        spark.read.parquet(f"{run}/load_status=rejected").createOrReplaceTempView("market_quarantine")
     return curated
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def market_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line conformed to the carrier and airport lookups, written partitioned by year.
 

@@ -37,6 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session's Hadoop settings name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name that no earlier run has used, below the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -300,14 +300,13 @@ def load_month_totals(stream: DataFrame, state_dir: str, late_months: int = 12)
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
         batches_sink.write(rows, epoch)
-        touched = rows.select("load_month").distinct()
         current = batches_sink.table()
-        newest = current.agg(F.max("load_month").alias("newest"))
-        closed = (
-            _month_totals(current.join(touched, "load_month", "left_semi"))
-            .crossJoin(newest)
-            .where(F.col("load_month") < F.col("newest"))
-            .drop("newest")
+        newest = current.agg(F.max("load_month")).first()[0]
+        if newest is None:
+            return
+        touched = rows.select("load_month").distinct()
+        closed = _month_totals(current.join(touched, "load_month", "left_semi")).where(
+            F.col("load_month") < F.lit(newest)
         )
         closed_sink.write(closed, epoch)
 
