@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromarket.functions.text import strip_space
@@ -110,11 +110,23 @@ def current_snapshot(lines: DataFrame, key: Sequence[str] = NATURAL_KEY) -> Data
     latest ``loaded_at`` among the batches holding lines of that key, ties to the
     larger ``batch_id``; its lines replace all others of the key, and lines
     identical in every column appear once. Applying the batches one by one as
-    upserts gives the same table, so the snapshot is computed in one pass: a
-    window over the key finds the winner, and the duplicate removal that follows
-    reuses the window's partitioning on the key (no second shuffle).
+    upserts gives the same table, so the snapshot is computed in one pass:
+
+    * the winner of every key is an aggregate (``max`` of the version), and
+    * the distinct lines are an aggregate on all columns,
+
+    both combined within each task before their shuffle, so a key or a group of
+    copies holding a large share of all lines moves as one row per task. The two
+    are then joined on the key and the winning version.
     """
     version = F.struct(F.col("loaded_at"), F.col("batch_id"))
-    latest = F.max(version).over(Window.partitionBy(*key))
-    winners = lines.withColumn("_latest", latest).where(version == F.col("_latest")).drop("_latest")
-    return winners.dropDuplicates()
+    winners = lines.groupBy(*key).agg(F.max(version).alias("_winner"))
+    distinct = lines.dropDuplicates()
+    cond = None
+    for k in key:
+        c = distinct[k].eqNullSafe(winners[k])
+        cond = c if cond is None else cond & c
+    cond = cond & (distinct["loaded_at"] == winners["_winner"]["loaded_at"]) & (
+        distinct["batch_id"] == winners["_winner"]["batch_id"]
+    )
+    return distinct.join(winners, cond, "left_semi")
