@@ -15,14 +15,11 @@ and returns the current output table. Called again, it resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from aeromarket.functions.exact import hhi_rounded, wide
 from aeromarket.operators import merger
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.streaming.sink import KeyedSink, run_until_caught_up
@@ -59,6 +56,13 @@ def carrier_totals(stream: DataFrame, state_dir: str) -> DataFrame:
 
 
 # Route HHI ----------------------------------------------------------------------------
+#
+# HHI needs every carrier's volume on a route, and a streaming query allows one
+# stateful aggregation. The stream therefore keeps only the built-in aggregate
+# per (route, carrier) in the state store; each micro-batch stores the carriers'
+# new volumes in a keyed sink and then recomputes the routes it touched from all
+# of their carriers' current volumes, read back from that sink. Untouched routes
+# are never read again, and no row passes through Python.
 
 ROUTE_HHI = T.StructType([
     T.StructField("year", T.IntegerType()),
@@ -68,62 +72,47 @@ ROUTE_HHI = T.StructType([
     T.StructField("total_passengers", T.LongType()),
     T.StructField("hhi", T.LongType()),
 ])
-# Per route and quarter: each carrier's passengers so far (NULL while all its lines are NULL).
-CARRIER_VOLUMES = T.StructType([
-    T.StructField("firms", T.ArrayType(T.StringType())),
-    T.StructField("volumes", T.ArrayType(T.LongType())),
+ROUTE_QUARTER = ["year", "quarter", "origin_airport_id", "dest_airport_id"]
+ROUTE_CARRIER_VOLUMES = T.StructType([
+    *[f for f in ROUTE_HHI.fields if f.name in ROUTE_QUARTER],
+    T.StructField("airline_id", T.LongType()),
+    T.StructField("passengers", T.LongType()),
 ])
 
 
-def _fold_volumes(state: GroupState, batches: Iterator[pd.DataFrame], firm: str) -> dict[str, int | None]:
-    """The state's per-firm volumes with this micro-batch's lines added, stored back.
+def _carrier_volumes(lines: DataFrame, keys: list[str], firm: str) -> DataFrame:
+    """Streaming aggregate: per (keys, firm) the sum of passengers, NULL while all lines are NULL."""
+    return lines.groupBy(*keys, firm).agg(F.sum("passengers").cast("bigint").alias("passengers"))
+
+
+def _touched(current: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The current rows of the routes this micro-batch changed."""
+    return current.join(rows.select(*keys).distinct(), keys, "left_semi")
 
-    A firm whose lines so far all had NULL passengers keeps volume None: it is
-    present on the route but adds nothing to its total.
-    """
-    volumes: dict[str, int | None] = {}
-    if state.exists:
-        firms, sums = state.get
-        volumes = dict(zip(firms, sums))
-    for pdf in batches:
-        names = pdf[firm].tolist()
-        counts = pdf["passengers"].tolist()
-        for name, p in zip(names, counts):
-            before = volumes.get(name)
-            if p is None or p != p:
-                volumes[name] = before
-            else:
-                volumes[name] = int(p) if before is None else before + int(p)
-    state.update((list(volumes), list(volumes.values())))
-    return volumes
-
-
-def hhi_half_up(sum_squares: int, total: int | None) -> int | None:
-    """10000 * sum_squares / total^2 rounded to a whole number, halves up; None when total is 0 or None."""
-    if not total:
-        return None
-    t2 = total * total
-    return (20000 * sum_squares + t2) // (2 * t2)
-
-
-def _route_hhi_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    volumes = _fold_volumes(state, batches, "firm")
-    known = [v for v in volumes.values() if v is not None]
-    total = sum(known) if known else None
-    hhi = hhi_half_up(sum(v * v for v in known), total)
-    yield pd.DataFrame([(*key, total, hhi)], columns=ROUTE_HHI.fieldNames())
+
+def hhi_of_routes(volumes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per route of ``volumes`` (one row per carrier): total passengers and rounded HHI."""
+    v = F.col("passengers")
+    return volumes.groupBy(*keys).agg(
+        F.sum(v).alias("total_passengers"),
+        F.sum(wide(v) * wide(v)).alias("sum_squares"),
+    ).select(*keys, "total_passengers", hhi_rounded(F.col("sum_squares"), F.col("total_passengers")).alias("hhi"))
 
 
 def route_hhi(stream: DataFrame, state_dir: str) -> DataFrame:
     """Per (year, quarter, directed airport pair): scheduled passengers and rounded HHI of carriers."""
-    keys = ["year", "quarter", "origin_airport_id", "dest_airport_id"]
-    sink = KeyedSink(stream.sparkSession, f"{state_dir}/route_hhi", keys, ROUTE_HHI)
-    lines = _scheduled(stream).select(*keys, F.col("airline_id").cast("string").alias("firm"), "passengers")
-    routes = lines.groupBy(*keys).applyInPandasWithState(
-        _route_hhi_update, ROUTE_HHI, CARRIER_VOLUMES, "update", GroupStateTimeout.NoTimeout
-    )
-    run_until_caught_up(routes, sink.write, f"{state_dir}/checkpoint")
-    return sink.table()
+    spark = stream.sparkSession
+    keys = ROUTE_QUARTER
+    carriers = KeyedSink(spark, f"{state_dir}/carrier_volumes", [*keys, "airline_id"], ROUTE_CARRIER_VOLUMES)
+    routes = KeyedSink(spark, f"{state_dir}/route_hhi", keys, ROUTE_HHI)
+
+    def on_batch(rows: DataFrame, epoch: int) -> None:
+        carriers.write(rows, epoch)
+        routes.write(hhi_of_routes(_touched(carriers.table(), rows, keys), keys), epoch)
+
+    volumes = _carrier_volumes(_scheduled(stream), keys, "airline_id")
+    run_until_caught_up(volumes, on_batch, f"{state_dir}/checkpoint")
+    return routes.table()
 
 
 # Merger screen -------------------------------------------------------------------------
@@ -137,23 +126,12 @@ SCREEN_ROUTES = T.StructType([
     T.StructField("post_hhi", T.LongType()),
     T.StructField("delta_hhi", T.LongType()),
 ])
-
-
-def _screen_route_update(acquirer: str, target: str):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        volumes = _fold_volumes(state, batches, "firm")
-        known = [v for v in volumes.values() if v is not None]
-        total = sum(known) if known else None
-        ss = sum(v * v for v in known)
-        va, vb = volumes.get(acquirer) or 0, volumes.get(target) or 0
-        cross = 0 if acquirer == target else 2 * va * vb
-        pre, post = hhi_half_up(ss, total), hhi_half_up(ss + cross, total)
-        delta = None if pre is None else post - pre
-        origin, dest = key
-        shared = acquirer in volumes and target in volumes
-        yield pd.DataFrame([(origin, dest, shared, total, pre, post, delta)], columns=SCREEN_ROUTES.fieldNames())
-
-    return update
+SCREEN_CARRIER_VOLUMES = T.StructType([
+    T.StructField("origin", T.StringType()),
+    T.StructField("dest", T.StringType()),
+    T.StructField("firm", T.StringType()),
+    T.StructField("passengers", T.LongType()),
+])
 
 
 def merger_screen(
@@ -169,14 +147,17 @@ def merger_screen(
 ) -> DataFrame:
     """The merger screen's summary row, kept current per route as lines arrive.
 
-    State per directed route holds each carrier's volume in scope, so a late line
-    revises its route's HHIs; after every micro-batch the screen row is computed
-    again over the current route table and written to the ``screen`` sink.
+    The state store holds each carrier's in-scope volume per directed route, so a
+    late line revises its route; each micro-batch recomputes the HHIs of the routes
+    it touched, then the screen row over the current route table, written to the
+    ``screen`` sink.
     """
     from aeromarket.functions.periods import in_period
 
     spark = stream.sparkSession
-    routes_sink = KeyedSink(spark, f"{state_dir}/routes", ["origin", "dest"], SCREEN_ROUTES)
+    keys = ["origin", "dest"]
+    carriers = KeyedSink(spark, f"{state_dir}/carrier_volumes", [*keys, "firm"], SCREEN_CARRIER_VOLUMES)
+    routes_sink = KeyedSink(spark, f"{state_dir}/routes", keys, SCREEN_ROUTES)
     screen_schema = T.StructType([T.StructField("one", T.IntegerType())] + [
         T.StructField(n, t) for n, t in (
             ("total_overlapping_markets", T.LongType()), ("avg_pre_merger_hhi", T.DoubleType()),
@@ -191,7 +172,14 @@ def merger_screen(
         return merger.merger_screen(shared, level, delta)
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        routes_sink.write(rows, epoch)
+        carriers.write(rows, epoch)
+        sums = merger.party_sums(
+            _touched(carriers.table(), rows, keys), acquirer, target, keys, firm="firm", volume="passengers"
+        )
+        changed = merger.with_merger_hhi(sums, F.lit(acquirer == target)).select(
+            *keys, (F.col("has_a") & F.col("has_b")).alias("shared"), "total", "pre_hhi", "post_hhi", "delta_hhi"
+        )
+        routes_sink.write(changed, epoch)
         screen_sink.write(screen_now().withColumn("one", F.lit(1)), epoch)
 
     lines = stream.where(
@@ -200,11 +188,7 @@ def merger_screen(
         & F.col("origin").isNotNull()
         & F.col("dest").isNotNull()
     ).select("origin", "dest", F.col("unique_carrier_name").alias("firm"), "passengers")
-    routes = lines.groupBy("origin", "dest").applyInPandasWithState(
-        _screen_route_update(acquirer, target), SCREEN_ROUTES, CARRIER_VOLUMES, "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    run_until_caught_up(routes, on_batch, f"{state_dir}/checkpoint")
+    run_until_caught_up(_carrier_volumes(lines, keys, "firm"), on_batch, f"{state_dir}/checkpoint")
     return screen_now()
 
 
