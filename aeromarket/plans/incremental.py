@@ -17,8 +17,8 @@ again under a new run name. Batches already in the ledger are skipped, so a
 batch delivered again is not applied twice.
 
 The batch list is small next to the lines: at most a few files per carrier and
-month over a fixed time span. It is numbered in load order, cut into groups of
-``group_size`` batches, and broadcast (after a size check) to the one scan that
+month over a fixed time span. It is numbered in load order (range-partitioned, so
+no single task holds the whole list), cut into groups of ``group_size`` batches, and broadcast (after a size check) to the one scan that
 tags every pending line with its group; a group's lines never need a scan of
 their own, so a run costs one pass over the lines however many groups it holds.
 """
@@ -28,11 +28,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeromarket.operators.joins import checked_broadcast
+from aeromarket.operators.sequence import number_in_order
 from aeromarket.sources.storage import path_exists, shared_root
 
 LEDGER = T.StructType([
@@ -97,10 +98,9 @@ def apply_batches(
         .dropDuplicates(["batch_id"])
         .join(done, "batch_id", "left_anti")
     )
-    order = Window.orderBy("loaded_at", "batch_id")
-    numbered = pending.withColumn(
-        "group", F.floor((F.row_number().over(order) - 1) / group_size).cast("int")
-    )
+    numbered = number_in_order(pending, ["loaded_at", "batch_id"], "position").withColumn(
+        "group", F.floor((F.col("position") - 1) / group_size).cast("int")
+    ).drop("position")
     if max_groups is not None:
         numbered = numbered.where(F.col("group") < max_groups)
     numbered = numbered.checkpoint()
