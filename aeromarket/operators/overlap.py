@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromarket.operators.concentration import NAME, ROUTE
+from aeromarket.operators.joins import checked_broadcast
 
 AIRPORT_ROUTE = ("origin_airport_id", "dest_airport_id")
 
@@ -111,3 +112,65 @@ def monopoly_routes(scoped: DataFrame) -> DataFrame:
         F.max("p").alias("passengers"),
     )
     return per_route.where(F.col("n") == 1).select(*ROUTE, "airline", "passengers")
+
+
+def airport_pairs(lines: DataFrame) -> DataFrame:
+    """Lines with ``origin`` and ``dest`` replaced by the lesser and greater code of the pair.
+
+    Both directions of a city pair become one market. A line missing either code gets
+    NULL for both, so it never forms a market with a known pair.
+    """
+    known = F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    return lines.withColumns({
+        "origin": F.when(known, F.least("origin", "dest")),
+        "dest": F.when(known, F.greatest("origin", "dest")),
+    })
+
+
+PAIR = ("airline_a", "airline_b")
+
+
+def carrier_pair_overlap_trend(lines: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Per quarter and pair of carriers: shared directed routes, each one's passengers there, and the change.
+
+    ``lines`` are market lines; ``quarters`` the (year, quarter) rows the report covers.
+    A pair has a row in each covered quarter in which it shares a route, and in the
+    covered quarter right after one in which it did (with 0 shared routes), so both
+    the growth and the end of head-to-head competition show. Pairs are formed only
+    among the carriers of one route, after lines are reduced to one row per (quarter,
+    route, carrier).
+    """
+    served = lines.where(
+        F.col("airline_id").isNotNull() & F.col("year").isNotNull() & F.col("quarter").isNotNull()
+    ).groupBy("year", "quarter", *AIRPORT_ROUTE, "airline_id").agg(F.sum("passengers").alias("p"))
+    a = served.select("year", "quarter", *AIRPORT_ROUTE, F.col("airline_id").alias("airline_a"), F.col("p").alias("pa"))
+    b = served.select("year", "quarter", *AIRPORT_ROUTE, F.col("airline_id").alias("airline_b"), F.col("p").alias("pb"))
+    pairs = a.join(b, ["year", "quarter", *AIRPORT_ROUTE]).where(F.col("airline_a") < F.col("airline_b"))
+    index = F.col("year") * 4 + F.col("quarter") - 1
+    now = pairs.groupBy(*PAIR, index.alias("q")).agg(
+        F.count(F.lit(1)).alias("shared"),
+        F.coalesce(F.sum("pa"), F.lit(0)).cast("bigint").alias("pa"),
+        F.coalesce(F.sum("pb"), F.lit(0)).cast("bigint").alias("pb"),
+    )
+    # Each pair-quarter row counts for its own quarter and, as the previous count,
+    # for the next one: one pass and one aggregation instead of a self-join.
+    zero = F.lit(0).cast("bigint")
+    spread = now.select(*PAIR, F.explode(F.array(
+        F.struct(F.col("q"), F.col("shared"), F.col("pa"), F.col("pb"), zero.alias("prev")),
+        F.struct((F.col("q") + 1).alias("q"), zero.alias("shared"), zero.alias("pa"), zero.alias("pb"),
+                 F.col("shared").alias("prev")),
+    )).alias("r")).select(*PAIR, "r.*")
+    covered = checked_broadcast(quarters.select(index.alias("q")).distinct())
+    both = spread.join(covered, "q", "left_semi").groupBy(*PAIR, "q").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("shared", "pa", "pb", "prev")]
+    )
+    return both.select(
+        F.floor(F.col("q") / 4).cast("int").alias("year"),
+        (F.col("q") % 4 + 1).cast("int").alias("quarter"),
+        *PAIR,
+        F.col("shared").alias("shared_routes"),
+        F.col("pa").alias("passengers_a"),
+        F.col("pb").alias("passengers_b"),
+        F.col("prev").alias("prev_shared_routes"),
+        (F.col("shared") - F.col("prev")).alias("shared_routes_change"),
+    )

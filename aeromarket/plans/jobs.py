@@ -162,6 +162,13 @@ def pairwise_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.pairwise_route_overlap(scheduled(spark, data_dir))
 
 
+def carrier_pair_overlap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter and carrier pair: shared scheduled routes, passengers on them and the change."""
+    lines = scheduled(spark, data_dir)
+    quarters = lines.where(F.col("year").isNotNull() & F.col("quarter").isNotNull()).select("year", "quarter")
+    return overlap.carrier_pair_overlap_trend(lines, quarters)
+
+
 def carrier_route_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.carrier_route_footprint(scheduled(spark, data_dir))
 
@@ -254,6 +261,12 @@ def merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return merger.merger_screen(published["hhi_change"], merger.HHI_LEVEL, merger.DELTA_LEVEL)
 
 
+def merger_screen_by_airport_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bluefin Airways and Zephyr Air Lines screen with both directions of a city pair as one market."""
+    change = merger.hhi_change(overlap.airport_pairs(screen_scope(spark, data_dir)), ACQUIRER, TARGET)
+    return merger.merger_screen(change, merger.HHI_LEVEL, merger.DELTA_LEVEL)
+
+
 def merger_affected_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return merger.merger_affected_passengers(screen_scope(spark, data_dir), ACQUIRER, TARGET)
 
@@ -507,6 +520,12 @@ def streaming_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streaming_route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "streaming_route_volume_refresh")
+    batches = read_table(spark, data_dir, "load_batches")
+    return streaming.route_volume(_lines_stream(spark, data_dir), batches, state)
+
+
 def streaming_batch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_dir(spark, "streaming_batch_monitor")
     batches = read_table(spark, data_dir, "load_batches")

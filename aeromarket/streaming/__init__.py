@@ -6,6 +6,7 @@ from aeromarket.streaming.monitors import (
     load_month_totals,
     merger_screen,
     route_hhi,
+    route_volume,
 )
 from aeromarket.streaming.sink import KeyedSink, run_until_caught_up
 
@@ -14,6 +15,7 @@ __all__ = [
     "run_until_caught_up",
     "carrier_totals",
     "route_hhi",
+    "route_volume",
     "merger_screen",
     "batch_monitor",
     "load_month_totals",

@@ -55,6 +55,46 @@ def carrier_totals(stream: DataFrame, state_dir: str) -> DataFrame:
     return sink.table()
 
 
+# Route volume -------------------------------------------------------------------------
+
+ROUTE_VOLUME_KEY = ["year", "quarter", "origin_airport_id", "dest_airport_id", "airline_id", "class"]
+ROUTE_VOLUME = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("origin_airport_id", T.LongType()),
+    T.StructField("dest_airport_id", T.LongType()),
+    T.StructField("airline_id", T.LongType()),
+    T.StructField("class", T.StringType()),
+    T.StructField("passengers", T.LongType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("last_batch_id", T.LongType()),
+])
+
+
+def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
+    """Per (year, quarter, airport-id route, carrier, class): passengers, lines and latest batch.
+
+    The streaming twin of the batch-by-batch refresh: each micro-batch upserts only
+    the keys its lines touch. Only lines of delivered batches count (a stream-static
+    semi join with the batch list). The file source records every file it has
+    processed in the checkpoint, so a restart neither skips nor repeats a file; the
+    latest batch of a key is the one loaded last, ties broken by batch id.
+    """
+    sink = KeyedSink(stream.sparkSession, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME)
+    delivered = checked_broadcast(batches.select("batch_id").distinct())
+    totals = (
+        stream.join(delivered, "batch_id", "left_semi")
+        .groupBy(*ROUTE_VOLUME_KEY)
+        .agg(
+            F.sum("passengers").cast("bigint").alias("passengers"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max(F.struct("loaded_at", "batch_id")).getField("batch_id").alias("last_batch_id"),
+        )
+    )
+    run_until_caught_up(totals, sink.write, f"{state_dir}/checkpoint")
+    return sink.table()
+
+
 # Route HHI ----------------------------------------------------------------------------
 #
 # HHI needs every carrier's volume on a route, and a streaming query allows one

@@ -97,3 +97,18 @@ def test_streaming_route_hhi_revises_old_quarters(spark, tmp_path):
     late.coalesce(1).write.parquet(deliveries + "/2")
     r2 = streaming.route_hhi(market_stream(spark, deliveries + "/*/*.parquet"), state).first()
     assert (r2.total_passengers, r2.hhi) == (60, 5000)
+
+
+def test_streaming_route_volume_matches_the_batch_refresh_after_a_restart(spark, tmp_path):
+    lines, batches = _lines_and_batches(spark)
+    # A line of a batch that was never delivered must not count.
+    stray = market(spark, [{"batch_id": 555, "passengers": 7}])
+    deliveries, state = str(tmp_path / "deliveries"), str(tmp_path / "volume")
+    _deliver(lines.where(F.col("batch_id") <= 4), deliveries + "/a", 2)
+    stray.coalesce(1).write.parquet(deliveries + "/s/x")
+    streaming.route_volume(market_stream(spark, deliveries + "/*/*/*.parquet"), batches, state)
+    _deliver(lines.where(F.col("batch_id") > 4), deliveries + "/b", 3)
+    got = streaming.route_volume(market_stream(spark, deliveries + "/*/*/*.parquet"), batches, state)
+    whole = incremental.route_volume_table(incremental.route_volume_delta(lines))
+    assert got.columns == whole.columns
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in whole.collect()}
