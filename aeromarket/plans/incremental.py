@@ -6,21 +6,25 @@ state folder holds two things:
 
 * ``data/run=R/group=G``: what each group of batches adds, written for all
   pending groups in one pass over the lines, under a run name no other run uses;
-* ``commits/seq=N/attempt=U/``: the ledger entry of one group, one small file
-  listing its batches, what each added and the data folder that holds it.
-  Groups are committed one by one in load order.
-
-A group counts as applied once its ledger entry exists. A run that stops before
-committing a group leaves data that no ledger entry names, which readers never
-see; the next run finds the group's batches still pending and applies them
-again under a new run name. Batches already in the ledger are skipped, so a
-batch delivered again is not applied twice.
+* ``commits/run=U/``: the ledger entries of one run, one small file listing
+  every batch the run applied, its group number ``seq`` (consecutive across
+  runs, in load order), what it added and the data folder that holds it. The
+  file is written in one job after the data, however many groups the run holds.
+
+A group counts as applied once its ledger entry exists; a ledger folder counts
+once its write has committed. A run that stops before committing leaves data
+that no ledger entry names, which readers never see; the next run finds those
+batches still pending and applies them again under a new run name. Batches
+already in the ledger are skipped, so a batch delivered again is not applied
+twice.
 
 The batch list is small next to the lines: at most a few files per carrier and
-month over a fixed time span. It is numbered in load order (range-partitioned, so
-no single task holds the whole list), cut into groups of ``group_size`` batches, and broadcast (after a size check) to the one scan that
-tags every pending line with its group; a group's lines never need a scan of
-their own, so a run costs one pass over the lines however many groups it holds.
+month over a fixed time span. It is numbered in load order (range-partitioned,
+so no single task holds the whole list), cut into groups of ``group_size``
+batches, and broadcast (after a size check) to the one scan that tags every
+pending line with its group. A group's lines never need a scan of their own: a
+run costs one pass over the lines, plus a read of two columns for the counts per
+batch, however many groups it holds.
 """
 
 from __future__ import annotations
@@ -43,6 +47,7 @@ LEDGER = T.StructType([
     T.StructField("loaded_passengers", T.LongType()),
     T.StructField("data_path", T.StringType()),
 ])
+LEDGER_ENTRY = T.StructType([*LEDGER.fields, T.StructField("seq", T.IntegerType())])
 
 
 class BatchLedger:
@@ -53,12 +58,20 @@ class BatchLedger:
         self.state_dir = state_dir.rstrip("/")
         self.commits = f"{self.state_dir}/commits"
 
+    def committed_runs(self) -> list[str]:
+        """Ledger folders whose write finished (Spark writes ``_SUCCESS`` last)."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.commits}/run=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        return sorted(status.getPath().getParent().toString() for status in found)
+
     def entries(self) -> DataFrame:
         """One row per applied batch, with the group number ``seq`` that applied it."""
-        if not path_exists(self.spark, self.commits):
-            return self.spark.createDataFrame([], LEDGER).withColumn("seq", F.lit(None).cast("int"))
-        df = self.spark.read.parquet(self.commits)
-        return df.select(*LEDGER.fieldNames(), F.col("seq").cast("int"))
+        runs = self.committed_runs()
+        if not runs:
+            return self.spark.createDataFrame([], LEDGER_ENTRY)
+        return self.spark.read.schema(LEDGER_ENTRY).parquet(*runs)
 
     def next_seq(self) -> int:
         last = self.entries().agg(F.max("seq")).first()[0]
@@ -69,9 +82,14 @@ class BatchLedger:
         rows = self.entries().select("data_path").distinct().orderBy("data_path").collect()
         return [r[0] for r in rows]
 
-    def commit(self, seq: int, rows: DataFrame) -> None:
-        path = f"{self.commits}/seq={seq}/attempt={uuid.uuid4().hex}"
-        rows.select(*LEDGER.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(path)
+    def commit(self, rows: DataFrame) -> None:
+        """Record the entries of one run's groups (each row carries its group's ``seq``).
+
+        The entries go to one new file, so the run's groups become visible together
+        when the write commits; the rows are one per batch, small next to the lines.
+        """
+        path = f"{self.commits}/run={uuid.uuid4().hex}"
+        rows.select(*LEDGER_ENTRY.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def apply_batches(
@@ -104,8 +122,7 @@ def apply_batches(
     if max_groups is not None:
         numbered = numbered.where(F.col("group") < max_groups)
     numbered = numbered.checkpoint()
-    groups = [r[0] for r in numbered.select("group").distinct().orderBy("group").collect()]
-    if not groups:
+    if numbered.isEmpty():
         return ledger
 
     tags = checked_broadcast(numbered.select("batch_id", "group"))
@@ -124,11 +141,12 @@ def apply_batches(
         F.coalesce(F.col("loaded_passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
     ).checkpoint()
 
-    seq = ledger.next_seq()
-    for group in groups:
-        rows = report.where(F.col("group") == group).withColumn("data_path", F.lit(f"{run}/group={group}"))
-        ledger.commit(seq, rows)
-        seq += 1
+    first = ledger.next_seq()
+    ledger.commit(report.select(
+        "*",
+        F.concat(F.lit(f"{run}/group="), F.col("group").cast("string")).alias("data_path"),
+        (F.col("group") + F.lit(first)).cast("int").alias("seq"),
+    ))
     return ledger
 
 
