@@ -239,24 +239,52 @@ def proposal_routes(quarterly: DataFrame, proposals: DataFrame) -> DataFrame:
     unique_carrier_name); it is the fact table reduced once, and every request then
     selects its quarters and class from it. A request whose start lies after its end,
     or whose class is NULL, selects nothing.
+
+    Each request's shared routes are found first from its two parties' rows alone
+    (an equi-join on class and carrier name); only those routes are then joined
+    with every carrier's volume. A route no request shares is never expanded, so
+    the join grows with the shared routes, not with routes times requests.
     """
     p = proposals.select(
         "proposal_id", "acquirer_name", "target_name", "start_year", "start_quarter",
         "end_year", "end_quarter", "service_class", "hhi_level", "delta_level",
+    ).withColumns({
+        "_start": F.col("start_year") * 4 + F.col("start_quarter"),
+        "_end": F.col("end_year") * 4 + F.col("end_quarter"),
+    })
+    q = quarterly.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()).withColumn(
+        "_idx", F.col("year") * 4 + F.col("quarter")
+    )
+    in_period = (F.col("_idx") >= F.col("_start")) & (F.col("_idx") <= F.col("_end"))
+
+    parties = p.select(
+        "proposal_id", F.col("service_class").alias("class"), "_start", "_end",
+        F.col("acquirer_name"), F.col("target_name"),
+        F.explode(F.array("acquirer_name", "target_name")).alias(NAME),
+    ).distinct()
+    # Two rows per request: the planner sizes this side from the request table's
+    # statistics and broadcasts it while it is small.
+    party_rows = q.select("class", NAME, "origin", "dest", "_idx").join(
+        parties, ["class", NAME]
+    ).where(in_period)
+    shared = party_rows.groupBy("proposal_id", *ROUTE).agg(
+        F.bool_or(F.col(NAME) == F.col("acquirer_name")).alias("has_a"),
+        F.bool_or(F.col(NAME) == F.col("target_name")).alias("has_b"),
+    ).where(F.col("has_a") & F.col("has_b")).select("proposal_id", *ROUTE)
+
+    # The shared routes' size is known only at run time: the planner shuffles the
+    # join on the route, and adaptive execution broadcasts the side once measured small.
+    scoped = shared.join(p, "proposal_id")
+    joined = q.join(scoped, [*ROUTE]).where(
+        (F.col("class") == F.col("service_class")) & in_period
     )
-    q = quarterly
-    start = p.start_year * 4 + p.start_quarter
-    end = p.end_year * 4 + p.end_quarter
-    idx = q.year * 4 + q.quarter
-    joined = q.join(p, (q["class"] == p.service_class) & (idx >= start) & (idx <= end))
     vol = joined.groupBy(
         "proposal_id", "acquirer_name", "target_name", "hhi_level", "delta_level",
         "origin", "dest", "unique_carrier_name",
     ).agg(F.sum("v").alias("tot_passengers")).withColumnRenamed("unique_carrier_name", "airline")
     keys = ["proposal_id", "acquirer_name", "target_name", "hhi_level", "delta_level", *ROUTE]
     sums = party_sums(vol, F.col("acquirer_name"), F.col("target_name"), route=keys)
-    shared = shared_only(sums)
-    return with_merger_hhi(shared, F.col("acquirer_name") == F.col("target_name"))
+    return with_merger_hhi(shared_only(sums), F.col("acquirer_name") == F.col("target_name"))
 
 
 def proposal_screens(routes: DataFrame, proposals: DataFrame) -> DataFrame:
