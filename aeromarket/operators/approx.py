@@ -35,13 +35,19 @@ def approx_distinct_routes(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
 
 
 def approx_carrier_airport_reach(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
-    """Per (year, airline_id): estimated distinct airports at either end, and the exact line count."""
-    ends = lines.select(
-        "year", "airline_id", F.explode(F.array("origin_airport_id", "dest_airport_id")).alias("airport_id")
+    """Per (year, airline_id): estimated distinct airports at either end, and the exact line count.
+
+    One aggregate builds a sketch of origins, a sketch of destinations and the count;
+    the two sketches are then merged per group, which gives the sketch of both ends
+    without exploding every line into two rows or a second pass for the count.
+    """
+    agg = lines.groupBy("year", "airline_id").agg(
+        F.hll_sketch_agg("origin_airport_id", lg_k).alias("_o"),
+        F.hll_sketch_agg("dest_airport_id", lg_k).alias("_d"),
+        F.count(F.lit(1)).alias("lines"),
     )
-    airports = ends.groupBy("year", "airline_id").agg(_estimate(F.col("airport_id"), lg_k).alias("airports"))
-    counts = lines.groupBy("year", "airline_id").agg(F.count(F.lit(1)).alias("lines"))
-    return airports.join(counts, ["year", "airline_id"]).select("year", "airline_id", "airports", "lines")
+    airports = F.hll_sketch_estimate(F.hll_union("_o", "_d")).cast("bigint")
+    return agg.select("year", "airline_id", airports.alias("airports"), "lines")
 
 
 def approx_route_volume_quantiles(
