@@ -194,6 +194,42 @@ def route_hhi_by_quarter(lines: DataFrame) -> DataFrame:
     )
 
 
+def route_hhi_by_airport_pair(lines: DataFrame) -> DataFrame:
+    """Rounded HHI per quarter with both directions of an airport pair as one market.
+
+    ``airport_a`` is the smaller airport id of the pair and ``airport_b`` the larger;
+    a carrier's volume on the market is its passengers in both directions. Next to
+    the HHI it reports how many of the two directions have lines (a line from an
+    airport to itself counts as one direction). Two aggregates, both combined
+    within each task before their shuffle: (market, carrier), then market.
+    """
+    o, d = F.col("origin_airport_id"), F.col("dest_airport_id")
+    keys = ("year", "quarter", "airport_a", "airport_b")
+    pairs = lines.where(F.col("quarter").isNotNull()).select(
+        "year", "quarter", "airline_id", "passengers",
+        F.least(o, d).alias("airport_a"), F.greatest(o, d).alias("airport_b"),
+        (o <= d).alias("_up"), (o > d).alias("_down"),
+    )
+    vol = pairs.groupBy(*keys, "airline_id").agg(
+        F.sum("passengers").alias("v"), F.bool_or("_up").alias("_up"), F.bool_or("_down").alias("_down")
+    )
+    v = F.col("v")
+    sums = vol.groupBy(*keys).agg(
+        F.sum(v).alias("total"),
+        F.sum(wide(v) * wide(v)).alias("sum_squares"),
+        F.count(F.lit(1)).alias("carriers"),
+        F.bool_or("_up").alias("_up"),
+        F.bool_or("_down").alias("_down"),
+    )
+    return sums.select(
+        *keys,
+        F.col("total").alias("total_passengers"),
+        F.col("carriers").cast("bigint").alias("carriers"),
+        (F.col("_up").cast("bigint") + F.col("_down").cast("bigint")).alias("directions"),
+        hhi_rounded(F.col("sum_squares"), F.col("total")).alias("hhi"),
+    )
+
+
 def host_rounded_hhi(vol: DataFrame, route: Sequence[str] = ROUTE, volume: str = "tot_passengers") -> DataFrame:
     """HHI as a SQL host with four-place decimal division produces it.
 

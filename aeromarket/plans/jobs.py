@@ -220,6 +220,10 @@ def route_hhi_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return conc.route_hhi_by_quarter(scheduled(spark, data_dir))
 
 
+def route_hhi_by_airport_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conc.route_hhi_by_airport_pair(scheduled(spark, data_dir))
+
+
 def route_hhi_host_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared-route HHI with shares rounded to four places before squaring, as a SQL host computes it.
 

@@ -68,3 +68,20 @@ def test_airport_pairs_fold_both_directions_into_one_market(spark):
     ]
     directed = merger.hhi_change(lines.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()), "A", "B")
     assert directed.count() == 0
+
+
+def test_route_hhi_by_airport_pair_adds_both_directions(spark):
+    from aeromarket.operators import concentration
+
+    lines = market(spark, [
+        {"airline_id": 1, "origin_airport_id": 20, "dest_airport_id": 10, "passengers": 30},
+        {"airline_id": 1, "origin_airport_id": 10, "dest_airport_id": 20, "passengers": 30},
+        {"airline_id": 2, "origin_airport_id": 10, "dest_airport_id": 20, "passengers": 40},
+        {"airline_id": 3, "origin_airport_id": 10, "dest_airport_id": 30, "passengers": None},
+        {"airline_id": 4, "origin_airport_id": 40, "dest_airport_id": 40, "passengers": 5},
+        {"airline_id": 4, "quarter": None, "passengers": 1000},
+    ])
+    got = {(r.airport_a, r.airport_b): (r.total_passengers, r.carriers, r.directions, r.hhi)
+           for r in concentration.route_hhi_by_airport_pair(lines).collect()}
+    # Shares 60% and 40% over both directions; an all-NULL market has no HHI; a loop is one direction.
+    assert got == {(10, 20): (100, 2, 2, 5200), (10, 30): (None, 1, 1, None), (40, 40): (5, 1, 1, 10000)}
