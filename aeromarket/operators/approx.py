@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromarket.operators.joins import checked_broadcast
 
 LG_K = 14  # 2^14 buckets: 0.6% relative standard error, exact up to about 12,000 items
 
@@ -70,13 +69,14 @@ def approx_route_volume_quantiles(
 def heavy_routes(lines: DataFrame, fraction: float = 0.001) -> DataFrame:
     """Per year, the airport-id routes carrying at least ``fraction`` of the year's passengers.
 
-    The year totals are one row per year of the table, a set bounded by its time
-    span, and are broadcast to the route aggregate.
+    The year totals are one row per year of the table. They are not counted ahead
+    (that would cost a pass over the lines); adaptive execution measures them once
+    aggregated and broadcasts them to the route aggregate.
     """
     per_route = lines.groupBy("year", "origin_airport_id", "dest_airport_id").agg(
         F.sum("passengers").alias("p")
     )
-    totals = checked_broadcast(per_route.groupBy("year").agg(F.sum("p").alias("total")))
+    totals = per_route.groupBy("year").agg(F.sum("p").alias("total"))
     heavy = per_route.join(totals, "year").where(
         F.col("p").isNotNull() & (F.col("p") >= F.col("total") * F.lit(fraction))
     )

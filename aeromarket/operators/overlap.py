@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromarket.operators.concentration import NAME, ROUTE
-from aeromarket.operators.joins import checked_broadcast
 
 AIRPORT_ROUTE = ("origin_airport_id", "dest_airport_id")
 
@@ -160,7 +159,9 @@ def carrier_pair_overlap_trend(lines: DataFrame, quarters: DataFrame) -> DataFra
         F.struct((F.col("q") + 1).alias("q"), zero.alias("shared"), zero.alias("pa"), zero.alias("pb"),
                  F.col("shared").alias("prev")),
     )).alias("r")).select(*PAIR, "r.*")
-    covered = checked_broadcast(quarters.select(index.alias("q")).distinct())
+    # Quarters of the table: a few rows, measured by adaptive execution once
+    # aggregated rather than counted ahead with a pass of their own.
+    covered = quarters.select(index.alias("q")).distinct()
     both = spread.join(covered, "q", "left_semi").groupBy(*PAIR, "q").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("shared", "pa", "pb", "prev")]
     )
