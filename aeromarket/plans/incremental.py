@@ -2,10 +2,12 @@
 
 Batches are the rows of ``load_batches``, applied in ``loaded_at`` order with ties
 broken by ``batch_id``; a batch's lines are the market lines carrying its id. A
-state folder holds two things:
+state folder holds:
 
 * ``data/run=R/group=G``: what each group of batches adds, written for all
   pending groups in one pass over the lines, under a run name no other run uses;
+* ``bases/upto=N/run=U``: optional compactions, everything applied up to group
+  N folded into one table; readers start from the newest and add later groups;
 * ``commits/run=U/``: the ledger entries of one run, one small file listing
   every batch the run applied, its group number ``seq`` (consecutive across
   runs, in load order), what it added and the data folder that holds it. The
@@ -38,7 +40,7 @@ from pyspark.sql import types as T
 
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.operators.sequence import number_in_order
-from aeromarket.sources.storage import shared_root
+from aeromarket.sources.storage import path_exists, shared_root
 
 LEDGER = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -77,11 +79,29 @@ class BatchLedger:
         last = self.entries().agg(F.max("seq")).first()[0]
         return 0 if last is None else last + 1
 
-    def data_paths(self) -> list[str]:
-        """The data folders of applied groups; one per group, so the list is short."""
-        rows = self.entries().select("data_path").distinct().orderBy("data_path").collect()
+    def data_paths(self, after: int = -1) -> list[str]:
+        """The data folders of applied groups with ``seq`` above ``after``; one per group."""
+        rows = (
+            self.entries().where(F.col("seq") > after)
+            .select("data_path").distinct().orderBy("data_path").collect()
+        )
         return [r[0] for r in rows]
 
+    @property
+    def bases(self) -> str:
+        return f"{self.state_dir}/bases"
+
+    def latest_base(self) -> tuple[int, str] | None:
+        """(last group folded in, folder) of the newest committed base, if any."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.bases}/upto=*/run=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            found.append((int(folder.getParent().getName().split("=", 1)[1]), folder.toString()))
+        return max(found) if found else None
+
     def commit(self, rows: DataFrame) -> None:
         """Record the entries of one run's groups (each row carries its group's ``seq``).
 
@@ -151,15 +171,50 @@ def apply_batches(
 
 
 def read_applied(ledger: BatchLedger, schema: T.StructType) -> DataFrame:
-    """The union of all applied groups' data folders, with the columns of ``schema``."""
-    paths = ledger.data_paths()
-    columns = [f for f in schema.fields if f.name != "group"]
-    stored = T.StructType(columns)
+    """What the applied groups stored, with the columns of ``schema`` (``group`` dropped).
+
+    Reads the newest base written by ``compact`` and the data folders of the groups
+    applied after it, so the number of folders read stays bounded however many
+    runs have been applied.
+    """
+    stored = T.StructType([f for f in schema.fields if f.name != "group"])
+    base = ledger.latest_base()
+    upto, base_path = base if base else (-1, None)
+    # A group whose batches have no lines writes no folder.
+    groups = [p for p in ledger.data_paths(after=upto) if path_exists(ledger.spark, p)]
+    paths = ([base_path] if base_path else []) + groups
     if not paths:
         return ledger.spark.createDataFrame([], stored)
     return ledger.spark.read.schema(stored).parquet(*paths)
 
 
+def compact(
+    ledger: BatchLedger,
+    schema: T.StructType,
+    fold: Callable[[DataFrame], DataFrame],
+    min_groups: int = 64,
+) -> bool:
+    """Fold everything applied into a new base once ``min_groups`` groups follow the last one.
+
+    ``fold`` turns what ``read_applied`` returns into an equivalent, smaller table
+    with the same columns (deltas of one key summed into one row, say). The base is
+    written to ``bases/upto=N/run=U``, N being the last group it holds; readers take
+    the newest committed base, so a compaction cut short is never seen, and groups
+    are never removed. Returns whether a base was written.
+    """
+    base = ledger.latest_base()
+    upto = base[0] if base else -1
+    newer = ledger.entries().where(F.col("seq") > upto).agg(
+        F.count_distinct("seq").alias("n"), F.max("seq").alias("last")
+    ).first()
+    if newer["n"] < min_groups:
+        return False
+    current = read_applied(ledger, schema)
+    path = f"{ledger.bases}/upto={newer['last']}/run={uuid.uuid4().hex}"
+    fold(current).select(*current.columns).write.mode("errorifexists").parquet(path)
+    return True
+
+
 def batch_report(ledger: BatchLedger) -> DataFrame:
     """What each applied batch added: batch_id, loaded_at, loaded_rows, loaded_passengers."""
     return ledger.entries().select("batch_id", "loaded_at", "loaded_rows", "loaded_passengers")
@@ -183,6 +238,15 @@ def route_volume_delta(lines: DataFrame, key: Sequence[str] = ROUTE_KEY) -> Data
     )
 
 
+def route_volume_fold(deltas: DataFrame, key: Sequence[str] = ROUTE_KEY) -> DataFrame:
+    """Deltas of the same key folded into one delta row, for ``compact``."""
+    return deltas.groupBy(*key).agg(
+        F.sum("passengers").alias("passengers"),
+        F.sum("lines").alias("lines"),
+        F.max("last").alias("last"),
+    )
+
+
 def route_volume_table(deltas: DataFrame, key: Sequence[str] = ROUTE_KEY) -> DataFrame:
     """The route table as of the last applied group: deltas folded per key.
 

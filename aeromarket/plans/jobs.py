@@ -478,8 +478,9 @@ def route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = incremental.apply_batches(
         spark, lines, read_table(spark, data_dir, "load_batches"), state, build=incremental.route_volume_delta
     )
-    deltas = incremental.read_applied(ledger, incremental.route_volume_delta(lines).schema)
-    return incremental.route_volume_table(deltas)
+    schema = incremental.route_volume_delta(lines).schema
+    incremental.compact(ledger, schema, incremental.route_volume_fold)
+    return incremental.route_volume_table(incremental.read_applied(ledger, schema))
 
 
 # Route network -----------------------------------------------------------------------

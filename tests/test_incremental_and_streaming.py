@@ -112,3 +112,35 @@ def test_streaming_route_volume_matches_the_batch_refresh_after_a_restart(spark,
     whole = incremental.route_volume_table(incremental.route_volume_delta(lines))
     assert got.columns == whole.columns
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in whole.collect()}
+
+
+def test_compaction_keeps_the_route_table_and_bounds_the_folders_read(spark, tmp_path):
+    lines, batches = _lines_and_batches(spark)
+    state = str(tmp_path / "compacted")
+    schema = incremental.route_volume_delta(lines).schema
+    fold = incremental.route_volume_fold
+    ledger = incremental.apply_batches(spark, lines, batches, state, incremental.route_volume_delta,
+                                       group_size=1, max_groups=3)
+    assert not incremental.compact(ledger, schema, fold, min_groups=4)
+    assert incremental.compact(ledger, schema, fold, min_groups=3)
+    assert ledger.latest_base()[0] == 2
+    ledger = incremental.apply_batches(spark, lines, batches, state, incremental.route_volume_delta, group_size=1)
+    assert len(ledger.data_paths(after=ledger.latest_base()[0])) == batches.count() - 3
+    whole = {tuple(r) for r in incremental.route_volume_table(incremental.route_volume_delta(lines)).collect()}
+    got = incremental.route_volume_table(incremental.read_applied(ledger, schema))
+    assert {tuple(r) for r in got.collect()} == whole
+    # A second compaction folds the first base and the later groups together.
+    assert incremental.compact(ledger, schema, fold, min_groups=1)
+    assert ledger.latest_base()[0] == batches.count() - 1
+    assert ledger.data_paths(after=ledger.latest_base()[0]) == []
+    again = incremental.route_volume_table(incremental.read_applied(ledger, schema))
+    assert {tuple(r) for r in again.collect()} == whole
+
+
+def test_a_group_of_batches_without_lines_reads_as_empty(spark, tmp_path):
+    lines, batches = _lines_and_batches(spark)
+    state = str(tmp_path / "empty-group")
+    only_empty = batches.where(F.col("batch_id") == 99)
+    ledger = incremental.apply_batches(spark, lines, only_empty, state, lambda tagged: tagged)
+    assert [tuple(r) for r in incremental.batch_report(ledger).select("batch_id", "loaded_rows").collect()] == [(99, 0)]
+    assert incremental.read_applied(ledger, lines.schema).count() == 0
