@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from aeromarket.functions.exact import hhi_rounded, wide
 from aeromarket.operators import merger
-from aeromarket.operators.joins import checked_broadcast
+from aeromarket.operators.joins import checked_broadcast, null_safe_on
 from aeromarket.streaming.sink import KeyedSink, run_until_caught_up
 
 SCHEDULED = "F"
@@ -58,7 +58,7 @@ def carrier_totals(stream: DataFrame, state_dir: str) -> DataFrame:
 # Route volume -------------------------------------------------------------------------
 
 ROUTE_VOLUME_KEY = ["year", "quarter", "origin_airport_id", "dest_airport_id", "airline_id", "class"]
-ROUTE_VOLUME = T.StructType([
+ROUTE_VOLUME_STATE = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("quarter", T.IntegerType()),
     T.StructField("origin_airport_id", T.LongType()),
@@ -67,32 +67,73 @@ ROUTE_VOLUME = T.StructType([
     T.StructField("class", T.StringType()),
     T.StructField("passengers", T.LongType()),
     T.StructField("lines", T.LongType()),
-    T.StructField("last_batch_id", T.LongType()),
+    T.StructField("last", T.StructType([
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+    ])),
+])
+BATCH_FILES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("file", T.StringType()),
 ])
 
 
+def _fold_route_volume(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ROUTE_VOLUME_KEY).agg(
+        F.sum("passengers").cast("bigint").alias("passengers"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.max("last").alias("last"),
+    )
+
+
 def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
     """Per (year, quarter, airport-id route, carrier, class): passengers, lines and latest batch.
 
     The streaming twin of the batch-by-batch refresh: each micro-batch upserts only
-    the keys its lines touch. Only lines of delivered batches count (a stream-static
-    semi join with the batch list). The file source records every file it has
-    processed in the checkpoint, so a restart neither skips nor repeats a file; the
-    latest batch of a key is the one loaded last, ties broken by batch id.
+    the keys its lines touch, and counts only lines of delivered batches. A batch
+    is taken from the first file that carries it; a file delivering an already
+    counted batch again is ignored, so a re-delivery is not counted twice. Two
+    keyed sinks hold the state: the file each batch was taken from, and the
+    volume table. A micro-batch reads both as they stood before it, so a replay
+    after a failure merges the same rows into the same table. The latest batch of
+    a key is the one loaded last, ties broken by batch id.
     """
-    sink = KeyedSink(stream.sparkSession, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME)
+    spark = stream.sparkSession
+    files = KeyedSink(spark, f"{state_dir}/batch_files", ["batch_id"], BATCH_FILES)
+    volume = KeyedSink(spark, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME_STATE)
     delivered = checked_broadcast(batches.select("batch_id").distinct())
-    totals = (
-        stream.join(delivered, "batch_id", "left_semi")
-        .groupBy(*ROUTE_VOLUME_KEY)
-        .agg(
+
+    def on_batch(rows: DataFrame, epoch: int) -> None:
+        # One pass reduces the micro-batch to one row per (key, batch, file), combined
+        # within each task before its shuffle; the choice of each batch's file and the
+        # merge both read this cached aggregate, never the lines again.
+        per_file = rows.groupBy(*ROUTE_VOLUME_KEY, "batch_id", "_file").agg(
             F.sum("passengers").cast("bigint").alias("passengers"),
             F.count(F.lit(1)).alias("lines"),
-            F.max(F.struct("loaded_at", "batch_id")).getField("batch_id").alias("last_batch_id"),
+            F.max("loaded_at").alias("loaded_at"),
+        ).persist()
+        per_file.count()
+        first = per_file.groupBy("batch_id").agg(F.min("_file").alias("_file"))
+        new = first.join(files.table(before=epoch).select("batch_id"), "batch_id", "left_anti")
+        accepted = per_file.join(new, ["batch_id", "_file"], "left_semi")
+        delta = accepted.groupBy(*ROUTE_VOLUME_KEY).agg(
+            F.sum("passengers").cast("bigint").alias("passengers"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.max(F.struct("loaded_at", "batch_id")).alias("last"),
         )
+        before = volume.table(before=epoch)
+        keys = delta.select(*ROUTE_VOLUME_KEY).distinct()
+        current = before.join(keys, null_safe_on(before, keys, ROUTE_VOLUME_KEY), "left_semi")
+        volume.write(_fold_route_volume(current.unionByName(delta)), epoch)
+        files.write(new.withColumnRenamed("_file", "file"), epoch)
+        per_file.unpersist()
+
+    lines = stream.withColumn("_file", F.col("_metadata.file_path")).join(delivered, "batch_id", "left_semi")
+    run_until_caught_up(lines, on_batch, f"{state_dir}/checkpoint", output_mode="append")
+    table = volume.table()
+    return table.select(
+        *ROUTE_VOLUME_KEY, "passengers", "lines", F.col("last").getField("batch_id").alias("last_batch_id")
     )
-    run_until_caught_up(totals, sink.write, f"{state_dir}/checkpoint")
-    return sink.table()
 
 
 # Route HHI ----------------------------------------------------------------------------

@@ -90,14 +90,24 @@ class KeyedSink:
             .select(*with_epoch.fieldNames())
         )
 
-    def table(self) -> DataFrame:
-        """The current table: per key, the row written by the latest epoch."""
-        snapshots = committed_attempts(self.spark, self.snapshots)
+    def table(self, before: int | None = None) -> DataFrame:
+        """The current table: per key, the row written by the latest epoch.
+
+        With ``before``, the table as it stood before that epoch: a micro-batch that
+        merges its rows into the table reads it so, and a replay of the micro-batch
+        after a failure reads the same table as the first attempt did.
+        """
+        def wanted(epoch: int) -> bool:
+            return before is None or epoch < before
+
+        snapshots = [(e, p) for e, p in committed_attempts(self.spark, self.snapshots) if wanted(e)]
         base_epoch = max((e for e, _ in snapshots), default=-1)
         parts = []
         if base_epoch >= 0:
             parts.append(self._read(self.snapshots, [p for e, p in snapshots if e == base_epoch][:1]))
-        newer = [p for e, p in committed_attempts(self.spark, self.updates) if e > base_epoch]
+        newer = [
+            p for e, p in committed_attempts(self.spark, self.updates) if e > base_epoch and wanted(e)
+        ]
         if newer:
             parts.append(self._read(self.updates, newer))
         if not parts:
