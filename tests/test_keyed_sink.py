@@ -12,19 +12,20 @@ SCHEMA = T.StructType([
 ])
 
 
+def _rows(spark, *kv):
+    return spark.createDataFrame(list(kv), SCHEMA)
+
+
 def _table(sink, before=None):
     return {r.k: r.v for r in sink.table(before).collect()}
 
 
 def test_latest_epoch_wins_and_reads_as_of_an_epoch(spark, tmp_path):
     sink = KeyedSink(spark, str(tmp_path / "sink"), ["k"], SCHEMA, compact_every=2)
-    def rows(*kv):
-        return spark.createDataFrame(list(kv), SCHEMA)
-
-    sink.write(rows(("a", 1), ("b", 1), (None, 1)), 0)
-    sink.write(rows(("a", 2)), 1)
-    sink.write(rows(("b", 3)), 2)  # also writes a snapshot of epochs 0 to 2
-    sink.write(rows(("c", 4), (None, 4)), 3)
+    sink.write(_rows(spark, ("a", 1), ("b", 1), (None, 1)), 0)
+    sink.write(_rows(spark, ("a", 2)), 1)
+    sink.write(_rows(spark, ("b", 3)), 2)  # also writes a snapshot of epochs 0 to 2
+    sink.write(_rows(spark, ("c", 4), (None, 4)), 3)
     assert _table(sink) == {"a": 2, "b": 3, "c": 4, None: 4}
     # As of an epoch: the snapshot taken at epoch 2 must not leak into reads before it.
     assert _table(sink, before=2) == {"a": 2, "b": 1, None: 1}
@@ -34,13 +35,10 @@ def test_latest_epoch_wins_and_reads_as_of_an_epoch(spark, tmp_path):
 
 def test_a_replayed_epoch_reads_the_same_table(spark, tmp_path):
     sink = KeyedSink(spark, str(tmp_path / "sink"), ["k"], SCHEMA)
-    def rows(*kv):
-        return spark.createDataFrame(list(kv), SCHEMA)
-
-    sink.write(rows(("a", 1)), 0)
+    sink.write(_rows(spark, ("a", 1)), 0)
     first = _table(sink, before=1)
-    sink.write(rows(("a", 5)), 1)
+    sink.write(_rows(spark, ("a", 5)), 1)
     # The same epoch written again after a failure: a second attempt, same rows.
     assert _table(sink, before=1) == first
-    sink.write(rows(("a", 5)), 1)
+    sink.write(_rows(spark, ("a", 5)), 1)
     assert _table(sink) == {"a": 5}
