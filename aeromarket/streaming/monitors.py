@@ -188,8 +188,10 @@ def route_hhi(stream: DataFrame, state_dir: str) -> DataFrame:
     routes = KeyedSink(spark, f"{state_dir}/route_hhi", keys, ROUTE_HHI)
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
+        rows = rows.persist()  # read twice: once to store, once for the touched routes
         carriers.write(rows, epoch)
         routes.write(hhi_of_routes(_touched(carriers.table(), rows, keys), keys), epoch)
+        rows.unpersist()
 
     volumes = _carrier_volumes(_scheduled(stream), keys, "airline_id")
     run_until_caught_up(volumes, on_batch, f"{state_dir}/checkpoint")
@@ -253,6 +255,7 @@ def merger_screen(
         return merger.merger_screen(shared, level, delta)
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
+        rows = rows.persist()  # read twice: once to store, once for the touched routes
         carriers.write(rows, epoch)
         sums = merger.party_sums(
             _touched(carriers.table(), rows, keys), acquirer, target, keys, firm="firm", volume="passengers"
@@ -262,6 +265,7 @@ def merger_screen(
         )
         routes_sink.write(changed, epoch)
         screen_sink.write(screen_now().withColumn("one", F.lit(1)), epoch)
+        rows.unpersist()
 
     lines = stream.where(
         in_period(start, end)
@@ -364,16 +368,17 @@ def load_month_totals(stream: DataFrame, state_dir: str, late_months: int = 12)
     )
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
+        rows = rows.persist()  # read twice: once to store, once for the touched months
         batches_sink.write(rows, epoch)
         current = batches_sink.table()
         newest = current.agg(F.max("load_month")).first()[0]
-        if newest is None:
-            return
-        touched = rows.select("load_month").distinct()
-        closed = _month_totals(current.join(touched, "load_month", "left_semi")).where(
-            F.col("load_month") < F.lit(newest)
-        )
-        closed_sink.write(closed, epoch)
+        if newest is not None:
+            touched = rows.select("load_month").distinct()
+            closed = _month_totals(current.join(touched, "load_month", "left_semi")).where(
+                F.col("load_month") < F.lit(newest)
+            )
+            closed_sink.write(closed, epoch)
+        rows.unpersist()
 
     run_until_caught_up(counted, on_batch, f"{state_dir}/checkpoint")
     return _month_totals(batches_sink.table())
