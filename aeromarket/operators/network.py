@@ -88,7 +88,9 @@ def connected_airports(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def hub_legs(links: DataFrame, hubs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hub_legs(
+    links: DataFrame, hubs: DataFrame, max_rounds: int = 10_000, consolidate_every: int = 8
+) -> DataFrame:
     """Per year, hub and reachable airport: the fewest legs from the hub (at least 1).
 
     A breadth-first search from all hubs of all years at once: round k extends
@@ -115,7 +117,12 @@ def hub_legs(links: DataFrame, hubs: DataFrame, max_rounds: int = 10_000) -> Dat
         )
         if step.limit(1).count() == 0:
             break
-        reached = reached.unionByName(step).checkpoint()
+        # Every part of the union is checkpointed, so the airports reached so far are
+        # not rewritten each round; every ``consolidate_every`` rounds the union is
+        # written as one table, which bounds the plan on graphs of long diameter.
+        reached = reached.unionByName(step)
+        if legs % consolidate_every == 0:
+            reached = reached.checkpoint()
         frontier = step
     return reached.where(F.col("legs") > 0).select(
         "year",

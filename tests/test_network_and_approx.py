@@ -89,3 +89,10 @@ def test_quantiles_within_rank_bound(spark):
             value = getattr(result[year], name)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_hub_legs_on_a_long_chain_across_consolidations(spark):
+    chain = [(i, i + 1, 1) for i in range(1, 21)]
+    hubs = spark.createDataFrame([(1,)], "airport_id bigint")
+    got = {(r.airport_id, r.legs) for r in network.hub_legs(_links(spark, chain), hubs, consolidate_every=3).collect()}
+    assert got == {(i, i - 1) for i in range(2, 22)}
