@@ -1,8 +1,8 @@
 """Benchmark passages in documents, by SimHash fingerprints of item-sized windows.
 
 For each benchmark item, every place of a text where as many words follow is a window. Most
-windows hold too many words that no item has to be a copy, and are passed over by that count.
-The others get a 64-bit SimHash of their words. Its four blocks are looked up among the items'
+windows hold too many pairs of words that no item has to be a copy, and are passed over by that
+count. The others get a 64-bit SimHash of their words. Its four blocks are looked up among the items'
 blocks with up to three bits changed: fingerprints within 15 bits always agree that far in a
 block. What is found counts once the weighted five-word shingles are alike enough.
 """
@@ -25,6 +25,7 @@ BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 #: Items searched for in one pass over the documents, about.
 ITEMS_AT_ONCE = 4096
+PAIR_BITS = 22
 #: Windows fingerprinted at a time.
 WINDOWS_AT_ONCE = 1 << 15
 
@@ -36,7 +37,9 @@ class Items(NamedTuple):
     sizes: np.ndarray
     fingerprints: np.ndarray
     shingles: list[np.ndarray]
-    vocabulary: np.ndarray
+    #: Which of the lowest PAIR_BITS bits of hashed words and of hashed word pairs occur.
+    words: np.ndarray
+    pairs: np.ndarray
     #: For each block, the items by value of the block: those of v are members[starts[v]:starts[v + 1]].
     members: list[np.ndarray]
     starts: list[np.ndarray]
@@ -45,7 +48,7 @@ class Items(NamedTuple):
 def simhash(tokens: np.ndarray) -> np.ndarray:
     """Fingerprints of rows of hashed words: each bit as most of the row's words have it."""
     bits = np.unpackbits(tokens.view(np.uint8).reshape(*tokens.shape, 8), axis=-1)
-    most = 2 * bits.sum(axis=1, dtype=np.int32) > tokens.shape[1]
+    most = 2 * bits.sum(axis=1, dtype=np.uint8 if tokens.shape[1] < 128 else np.int64) > tokens.shape[1]
     return np.packbits(most, axis=1).view(np.uint64).ravel()
 
 
@@ -58,6 +61,22 @@ def block(fingerprints: np.ndarray, i: int) -> np.ndarray:
     return (fingerprints >> np.uint64(i * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
 
 
+def table(values: np.ndarray) -> np.ndarray:
+    """A table of the lowest bits of the values."""
+    found = np.zeros(1 << PAIR_BITS, bool)
+    found[low_bits(values)] = True
+    return found
+
+
+def running(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place, and in all."""
+    return np.concatenate([np.zeros(1, np.int32), np.cumsum(flags, dtype=np.int32)])
+
+
+def low_bits(values: np.ndarray) -> np.ndarray:
+    return values & np.uint64((1 << PAIR_BITS) - 1)
+
+
 def prepare_items(ids: list[int], texts: pa.Array, shingle: int) -> Items:
     """Split, fingerprint and index the items; those without words are left out."""
     split = words(pc.ascii_lower(texts), LETTERS)
@@ -72,7 +91,8 @@ def prepare_items(ids: list[int], texts: pa.Array, shingle: int) -> Items:
         starts.append(np.searchsorted(keys.ravel()[order], np.arange((1 << BLOCK_BITS) + 1)))
     return Items(
         np.array([i for i, _ in rows], np.int64), np.array([len(t) for _, t in rows], np.int64), prints,
-        [np.sort(shingles(t, min(shingle, len(t)))) for _, t in rows], np.unique(tokens), members, starts,
+        [np.sort(shingles(t, min(shingle, len(t)))) for _, t in rows], table(tokens),
+        table(np.concatenate([shingles(t, 2) for _, t in rows] or [tokens])), members, starts,
     )
 
 
@@ -83,18 +103,30 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
-def windows(known: np.ndarray, bounds: np.ndarray, size: int, shingle: int, least: float) -> np.ndarray:
-    """Starts of windows of ``size`` words whose words could make a copy.
+def largest_similarity(own: np.ndarray | None, item: np.ndarray, items: Items) -> np.ndarray:
+    """The similarity that windows would have if no shingle stood in them twice; it is never less."""
+    most = np.zeros(len(item))
+    for i in np.unique(item):
+        rows = np.flatnonzero(item == i)
+        shared = np.isin(own[rows], items.shingles[i]).sum(axis=1)
+        most[rows] = shared / (2 * own.shape[1] - shared)
+    return most
+
+
+def windows(count: np.ndarray, bounds: np.ndarray, size: int, shingle: int, least: float) -> np.ndarray:
+    """Starts of windows of ``size`` words with enough of an item's words or word pairs for a copy.
+
+    ``count`` has how many of them stand before each place of the texts.
 
     Shingles that are alike to ``least`` share 2 * least / (1 + least) of those of an item, and
-    so at least as many words of the benchmark, and the rest of one shingle.
+    so at least as many of its words or pairs, and those that complete one shingle.
     """
-    count = np.concatenate([np.zeros(1, np.int32), np.cumsum(known, dtype=np.int32)])
     short = min(shingle, size)
-    needed = int(np.ceil((size - short + 1) * 2 * least / (1 + least) - 1e-9)) + short - 1
-    if len(known) < size:
+    span = size - 1 if size > 1 else 1  # pairs, or the only word
+    needed = int(np.ceil((size - short + 1) * 2 * least / (1 + least) - 1e-9)) + span - (size - short + 1)
+    if len(count) <= span:
         return np.zeros(0, np.int64)
-    starts = np.flatnonzero(count[size:] - count[:-size] >= needed)
+    starts = np.flatnonzero(count[span:] - count[:-span] >= needed)
     text = np.searchsorted(bounds, starts, side="right")
     return starts[starts + size <= bounds[text]]
 
@@ -137,21 +169,25 @@ def _search(docs: DataFrame, items: Items, shingle: int, least: float) -> DataFr
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             split = words(pc.ascii_lower(batch["text"]), LETTERS)
-            names = hashes(split.words)
-            known, tokens = np.isin(names, items.vocabulary)[split.codes], names[split.codes]
+            tokens = hashes(split.words)[split.codes]
+            single, pairs = running(items.words[low_bits(tokens)]), running(items.pairs[low_bits(shingles(tokens, 2))])
+            runs = {n: shingles(tokens, n) for n in {min(shingle, int(size)) for size in items.sizes}}
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for size in np.unique(items.sizes):
-                starts = windows(known, split.bounds, int(size), shingle, least)
+                short = min(shingle, int(size))
+                starts = windows(pairs if size > 1 else single, split.bounds, int(size), shingle, least)
                 for at in range(0, len(starts), WINDOWS_AT_ONCE):
                     some = starts[at : at + WINDOWS_AT_ONCE]
                     prints = simhash(tokens[some[:, None] + np.arange(size)])
-                    for w, item in zip(*candidates(prints, items.sizes == size, items), strict=True):
-                        start = int(some[w])
-                        alike = similarity(shingles(tokens[start : start + size], min(shingle, int(size))), items.shingles[item])
-                        if alike >= least:
-                            key = (int(np.searchsorted(split.bounds, start, side="right")) - 1, int(item))
-                            best[key] = max(best.get(key, (0.0, 0)), (alike, -start))
-            keys = sorted(best)
+                    row, item = candidates(prints, items.sizes == size, items)
+                    own = runs[short][some[row][:, None] + np.arange(size - short + 1)] if len(row) else None
+                    text = np.searchsorted(split.bounds, some[row], side="right") - 1
+                    most = largest_similarity(own, item, items)
+                    for i in np.lexsort((some[row], -most)):
+                        key = (int(text[i]), int(item[i]))
+                        if most[i] >= least and most[i] > best.get(key, (0.0, 0))[0]:
+                            best[key] = max(best.get(key, (0.0, 0)), (similarity(own[i], items.shingles[item[i]]), -int(some[row[i]])))
+            keys = sorted(k for k, (alike, _) in best.items() if alike >= least)
             text, item = (np.array([k[i] for k in keys], np.int64) for i in (0, 1))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].take(pa.array(text)), "item_id": pa.array(items.ids[item]),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.storage import materialize
 
 #: Patterns by kind, in the order in which spans that start together are listed.
@@ -87,6 +88,22 @@ def linked_candidates(parts: DataFrame) -> DataFrame:
     return seen.where(complete).groupBy("row").agg(F.collect_list("s").alias("linked"))
 
 
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, text_hash, n_assign, n_access, n_hex, and the spans in strong and linked.
+
+    linked are the weak candidates that other parts confirm and no strong span covers.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    found = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), *(spans(text, k).alias(k) for k in STRONG), F.concat(*(spans(text, k) for k in WEAK)).alias("candidates")
+    )
+    parts = found.select("doc_id", "text_hash", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in STRONG), F.concat(*STRONG).alias("strong"), "candidates")
+    uncovered = F.filter("candidates", lambda w: ~F.exists("strong", lambda s: (s["first"] <= w["first"]) & (s["last"] >= w["last"])))
+    parts = materialize(parts.withColumn("weak", uncovered).drop("candidates").withColumn("row", F.monotonically_increasing_id()), "credential-parts")
+    every = parts.join(linked_candidates(parts), "row", "left").drop("row", "weak")
+    return every.withColumn("linked", F.coalesce("linked", F.array().cast(every.schema["strong"].dataType)))
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_assign, n_access, n_hex, base_sha256, spans and n_linked.
 
@@ -95,24 +112,41 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     exclusive. A null text counts as empty, whose spans are ''. Every row gets a row, also rows
     that repeat a doc_id.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    strong = {kind: spans(text, kind) for kind in STRONG}
-    found = docs.select("doc_id", *(c.alias(k) for k, c in strong.items()), F.concat(*(spans(text, k) for k in WEAK)).alias("candidates"))
-    # A candidate that a strong span covers is that span.
-    strong = F.concat(*STRONG)
-    uncovered = F.filter("candidates", lambda w: ~F.exists("strong", lambda s: (s["first"] <= w["first"]) & (s["last"] >= w["last"])))
-    parts = found.select("doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in STRONG), strong.alias("strong"), "candidates")
-    parts = parts.withColumn("weak", uncovered).drop("candidates").withColumn("row", F.monotonically_increasing_id())
-    parts = materialize(parts, "credential-parts")
-    every = parts.join(linked_candidates(parts), "row", "left").withColumn(
-        "linked", F.coalesce("linked", F.array().cast("array<struct<first:int,rank:int,last:int,kind:string>>"))
-    )
-    return every.select(
+    return find_secrets(docs).select(
         "doc_id", *(f"n_{k}" for k in STRONG), F.sha2(listed(F.col("strong")), 256).alias("base_sha256"),
         listed(F.concat("strong", "linked")).alias("spans"), F.size("linked").alias("n_linked"),
     )
 
 
+def masked(text: Column, found: Column, mask: str) -> Column:
+    """``text`` with ``mask`` in place of the spans; those that overlap get one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.array(F.substring(text, state["at"] + 1, span["first"] - state["at"]), F.lit(mask))
+        kept = F.when(span["first"] >= state["at"], F.concat(state["kept"], before)).otherwise(state["kept"])
+        return F.struct(F.greatest(state["at"], span["last"]).alias("at"), kept.alias("kept"))
+
+    def rest(state: Column) -> Column:
+        return F.concat(F.array_join(state["kept"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.aggregate(F.array_sort(found), start, step, rest)
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """The same rows and columns with all found secrets masked; n_chars, if there, follows."""
+    found = find_secrets(docs).select("doc_id", "text_hash", F.concat("strong", "linked").alias("found")).where(F.size("found") > 0)
+    found = checked_broadcast(found.dropDuplicates(["doc_id", "text_hash"]))
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
+    text = F.when(F.col("found").isNull(), F.col("doc.text")).otherwise(masked(F.col("doc.text"), F.col("found"), mask))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("found").isNull(), F.col("doc.n_chars")).otherwise(length)
+    return rows.join(found, same, "left").select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))

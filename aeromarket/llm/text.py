@@ -141,9 +141,11 @@ def hashes(tokens: pa.Array) -> np.ndarray:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit values, one to one, so that every bit depends on all bits."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    for _ in range(2):
+        values *= np.uint64(0xD6E8FEB86659FD93)
+        values ^= values >> np.uint64(32)
+    return values
 
 
 def shingles(tokens: np.ndarray, size: int) -> np.ndarray:
