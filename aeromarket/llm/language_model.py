@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromarket.llm.text import SPACED, Split, hashes, mixed, per_text, sliced, words
+from aeromarket.llm.weights import most_frequent
 from aeromarket.sources.storage import materialize
 
 #: Size of the filter, probes for each entry, and entries at which half of the bits are set.
@@ -30,8 +31,8 @@ CAPACITY = int(FILTER_BITS * math.log(2) / PROBES)
 SLICES = 64
 #: Occurrences of n-grams that one task merges, about.
 MERGED_AT_ONCE = 1 << 22
-#: Words looked up where documents are read are more than this part of all, as in token counts.
-FREQUENT = 1 << 17
+#: Words looked up where documents are read, at most; the others are joined.
+FREQUENT = 1 << 18
 #: How many occurrences the unigram estimate counts for beside a context's own.
 PRIOR = 2.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -189,10 +190,9 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
     counts = word_counts(docs)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # At most ``frequent`` words can each be more than 1 / frequent of all.
-    common = counts.where((F.col("n") > total / frequent) | (F.col("word") == "")).toArrow().combine_chunks()
+    common = most_frequent(counts, frequent).select("word", "n").toArrow().combine_chunks()
     known, times = (common[c].combine_chunks() for c in ("word", "n"))
-    ends = dict(zip(known.to_pylist(), times.to_pylist(), strict=True)).get("", 0)
+    ends = counts.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     shared = spark.sparkContext.broadcast(build_filter(docs, total))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

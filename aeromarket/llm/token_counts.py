@@ -21,11 +21,11 @@ from pyspark import TaskContext
 
 from aeromarket.llm.encoding import library_tokenizer
 from aeromarket.llm.text import per_text, pieces, sliced
+from aeromarket.llm.weights import most_frequent
 from aeromarket.sources.storage import materialize
 
-#: Pieces looked up where documents are read: those that are more than this part of all.
-#: There can't be more than FREQUENT of them, whatever the corpus.
-FREQUENT = 1 << 17
+#: Pieces looked up where documents are read, at most; the others are joined.
+FREQUENT = 1 << 18
 
 
 def piece_lengths(docs: DataFrame, definition: str) -> DataFrame:
@@ -56,9 +56,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512, frequent: i
     its own, also rows that repeat a doc_id or have none.
     """
     lengths = piece_lengths(docs, definition)
-    total = lengths.agg(F.sum("n")).first()[0] or 0
-    # At most ``frequent`` pieces can each be more than 1 / frequent of all.
-    common = lengths.where(F.col("n") > total / frequent).select("piece", "tokens").toArrow().combine_chunks()
+    common = most_frequent(lengths, frequent).select("piece", "tokens").toArrow().combine_chunks()
     known, worth = (common[c].combine_chunks() for c in ("piece", "tokens"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

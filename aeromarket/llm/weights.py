@@ -1,4 +1,4 @@
-"""Weights of words by how few documents have them."""
+"""How many documents have a word, and which words are the most frequent."""
 
 from __future__ import annotations
 
@@ -32,3 +32,19 @@ def word_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     found = counts.collect()  # a row for each word of the vocabulary
     total = sum(texts for *_, texts in found)
     return {word: math.log((total + 1) / n) for word, n, _ in found if n}
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest n: as many as ``most`` allows, by steps of n.
+
+    What is left out is at most 1 / ``most`` of the total each, so no such row is frequent
+    enough to hold up a join.
+    """
+    step = F.floor(8 * F.log2("n"))
+    left, least = most, 512
+    for at, rows in sorted(counts.groupBy(step).count().collect(), reverse=True):  # at most 512 steps
+        left -= rows
+        if left < 0:
+            break
+        least = at
+    return counts.where(step >= least)
