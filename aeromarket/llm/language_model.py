@@ -80,10 +80,14 @@ def level_counts() -> np.ndarray:
     return np.concatenate([[0.0], np.sqrt(low * (2 * low - 1))])
 
 
-def positions(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
+def entry(keys: np.ndarray, level: int) -> np.ndarray:
+    """Hashes of n-grams at a level, whose halves give the places of all probes."""
+    return mixed(keys + np.array([level], np.uint64) * END)
+
+
+def position(entries: np.ndarray, probe: int) -> np.ndarray:
     """The bit within its slice that an entry sets or tests."""
-    salt = np.array([level * PROBES + probe + 1], np.uint64)
-    return mixed(keys + salt * END) % np.uint64(FILTER_BITS // SLICES)
+    return (entries + np.uint64(probe) * ((entries >> np.uint64(32)) | np.uint64(1))) & np.uint64(FILTER_BITS // SLICES - 1)
 
 
 class CountFilter:
@@ -98,9 +102,11 @@ class CountFilter:
         found, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         base = (keys >> np.uint64(self.key_bits - 6)) * np.uint64(FILTER_BITS // SLICES)
         for level in range(1, 64):
+            entries = entry(keys[left], level)
             for probe in range(PROBES):
-                at = base[left] + positions(keys[left], level, probe)
-                left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                at = base[left] + position(entries, probe)
+                held = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                left, entries = left[held], entries[held]
             if not len(left):
                 break
             found[left] = level
@@ -166,8 +172,9 @@ def build_filter(docs: DataFrame, total: int) -> CountFilter:
         for bucket, keys, level in zip(*(table[c].to_pylist() for c in ("bucket", "keys", "levels")), strict=True):
             keys, level = np.frombuffer(keys, "<u4").astype(np.uint64) + np.uint64(bucket << 32), np.frombuffer(level, np.uint8)
             for q in range(1, int(level.max()) + 1):
+                entries = entry(keys[level >= q], q)
                 for probe in range(PROBES):
-                    bits[positions(keys[level >= q], q, probe)] = True
+                    bits[position(entries, probe)] = True
         return pa.table({"slice": table["slice"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     entries = merged.mapInArrow(keep, "slice int, bucket bigint, keys binary, levels binary")
@@ -202,8 +209,8 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
             at = pc.index_in(split.words, value_set=known)
             seen = pc.fill_null(times.take(at), 0).to_numpy(zero_copy_only=False)[split.codes]
             rare = np.flatnonzero(np.asarray(at.is_null())[split.codes])
-            tokens, pairs, bounds = n_grams(split)
-            single = model.counts(tokens)
+            _, pairs, bounds = n_grams(split)
+            single = np.insert(model.counts(mixed(hashes(split.words)))[split.codes], split.bounds[1:], ends)
             before = np.roll(single, 1)
             before[bounds[:-1]] = ends
             both = np.minimum(model.counts(pairs), before)

@@ -7,8 +7,8 @@ than twice as many values as there are chunks have a chunk that differs in one v
 Classes that share a key are candidates, and count as linked once their full sets confirm it.
 
 Groups of copies can hold a large part of all documents, so candidates aren't listed in pairs.
-First every class is compared with one member of the groups it shares a key with. Only classes
-that this leaves apart are compared with all others they share a key with.
+First every class is compared with the nearest of those that stand for its keys. Classes that
+this leaves apart are then compared with all others that keys lead to, block by block.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from aeromarket.sources.storage import materialize
 CHUNKS, VALUES = 9, 7
 #: Signatures that differ in more values belong to sets far below any threshold from 0.7 on.
 FARTHEST = 36
-#: Rounds in which a class is compared with one other.
-ROUNDS = 3
+#: Rounds in which a class is compared with one other, and sets in a block for the comparison after.
+ROUNDS, BLOCK_ROWS = 3, 512
 FACTORS = (mixed(np.arange(1, CHUNKS * VALUES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -143,33 +143,80 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return materialize(chosen.mapInArrow(collect, "class bigint, shingles binary"), "shingle-sets")
 
 
+def grouped(classes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``classes`` with group, their own class if no link has given them another."""
+    if groups is None:
+        return classes.withColumn("group", F.col("class"))
+    return classes.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("group", "class"))
+
+
+def nearest_members(keys: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """For each class of ``keys`` the nearest of those that stand for a key: a, b.
+
+    A key is stood for by one of its classes, another one each turn. Keys whose classes are in
+    one group have nothing left to find.
+    """
+    order = F.struct(F.xxhash64("class", F.lit(turn)), "class", "group")
+    by_key = keys.groupBy("key").agg(F.min(order).alias("one"), F.min("group").alias("low"), F.max("group").alias("high"))
+    apart = by_key.where("low != high").select("key", F.col("one.class").alias("b"), F.col("one.group").alias("other"))
+    pairs = keys.join(apart, "key").where("group != other").select(F.col("class").alias("a"), "b").distinct()
+    return differing(pairs, classes).groupBy("a").agg(F.min(F.struct("distance", "b")).alias("near")).select("a", F.col("near.b").alias("b"))
+
+
+def remaining_links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that keys lead from one to the other but ``group`` still holds apart.
+
+    Everything outside a cluster's largest group is compared with the whole cluster, in blocks
+    of bounded size that yield links only.
+    """
+    first = keys.groupBy("key").agg(F.min("class").alias("b"))
+    clusters = connected(keys.join(first, "key").select(F.col("class").alias("a"), "b")).select(F.col("node").alias("class"), F.col("group").alias("cluster"))
+    member = materialize(keys.select("class", "group").distinct().join(clusters, "class"), "clusters")
+    sizes = member.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    counts = {"all": F.col("n"), "rest": F.col("n") - F.col("main.n")}
+    blocks = split.select("cluster", F.col("main.group").alias("main"), *(F.ceil(n / BLOCK_ROWS).cast("int").alias(c) for c, n in counts.items()))
+    own = member.join(blocks, "cluster").withColumn("hash", F.xxhash64("class"))
+    names = ["cluster", "class", "group"]
+    own_row, own_col = (F.pmod("hash", F.col(c)).cast("int") for c in ("rest", "all"))
+    every_row, every_col = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("rest", "all"))
+    asked = own.where("group != main").select(*names, F.lit(True).alias("asks"), own_row.alias("row"), every_col.alias("col"))
+    others = own.select(*names, F.lit(False).alias("asks"), every_row.alias("row"), own_col.alias("col"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = np.asarray(table["asks"].combine_chunks())
+        names, groups = table["class"].to_numpy(), table["group"].to_numpy()
+        members = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"].combine_chunks()]
+        held = np.flatnonzero(~asks)
+        found = []
+        if len(held):
+            lengths = np.array([len(members[i]) for i in held])
+            values = np.concatenate([members[i] for i in held])
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], np.repeat(np.arange(len(held)), lengths)[order]
+            for i in np.flatnonzero(asks):
+                low, high = np.searchsorted(values, members[i]), np.searchsorted(values, members[i], side="right")
+                n = high - low
+                shared = np.bincount(owner[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)], minlength=len(held))
+                linked = held[(100 * shared >= percent * (lengths + len(members[i]) - shared)) & (groups[held] != groups[i])]
+                # A link to one member of a group joins them all.
+                found += [(names[i], names[linked[k]]) for k in np.unique(groups[linked], return_index=True)[1]]
+        return pa.table({c: pa.array([pair[k] for pair in found], pa.int64()) for k, c in enumerate("ab")})
+
+    rows = asked.unionByName(others).join(sets, "class")
+    return rows.groupBy("cluster", "row", "col").applyInArrow(compare, "a bigint, b bigint")
+
+
 def link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Groups of linked classes: node, group; classes that nothing links may be missing."""
     keys = shared_keys(classes)
     wanted = classes.join(keys.select("class").distinct(), "class", "left_semi").select("doc_id")
     sets = full_sets(docs, wanted, size)
-    groups, links = None, None
+    groups = links = None
     for turn in range(ROUNDS + 1):
-        own = keys.withColumn("group", F.col("class"))
-        if groups is not None:
-            own = keys.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("group", "class"))
-        # Keys whose classes are in one group have nothing left to find.
-        order = F.struct(F.xxhash64("class", F.lit(turn)), "class", "group")
-        by_key = own.groupBy("key").agg(F.min(order).alias("one"), F.min("group").alias("low"), F.max("group").alias("high"))
-        apart = by_key.where("low != high").select("key", F.col("one.class").alias("b"), F.col("one.group").alias("other"))
-        if turn < ROUNDS:
-            pairs = own.join(apart, "key").where("group != other").select(F.col("class").alias("a"), "b").distinct()
-            near = differing(pairs, classes).groupBy("a").agg(F.min(F.struct("distance", "b")).alias("nearest"))
-            pairs = near.select("a", F.col("nearest.b").alias("b"))
-        else:
-            own = materialize(own.join(apart.select("key"), "key", "left_semi"), "keys-apart")
-            sizes = own.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-            main = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("main")).select("key", F.col("main.group").alias("main"))
-            rest = own.join(main, "key").where("group != main").select("key", F.col("class").alias("a"), F.col("group").alias("other"))
-            # The rest meet the main group, and each other once.
-            met = own.join(rest, "key").join(main, "key").where("group != other and (group = main or class < a)")
-            pairs = differing(met.select("a", F.col("class").alias("b")).distinct(), classes)
-        found = materialize(confirmed(pairs, sets, percent), "confirmed-links")
+        own = grouped(keys, groups)
+        found = confirmed(nearest_members(own, classes, turn), sets, percent) if turn < ROUNDS else remaining_links(own, sets, percent)
+        found = materialize(found, "confirmed-links")
         links = found if links is None else links.unionByName(found)
         groups = connected(links)
     return groups

@@ -137,7 +137,6 @@ class Codec:
         if self.prepare is not None:
             self.backend.normalizer = normalizers.Sequence([])
         self.by_word = not any(re.search(f"[^{MARKER}]{MARKER}", p) for p in model.pieces)
-        self.differ: set[str] = set()
         self.encoder = PieceEncoder(self.encode_pieces)
         plain = [self.surface(i) for i in range(len(model.pieces))]
         self.surfaces = pa.array(plain, pa.binary())
@@ -149,17 +148,14 @@ class Codec:
             return bytes([int(piece[1:-1], 16)])
         return {CONTROL: b"", UNKNOWN: " ⁇ ".encode()}.get(kind, piece.replace(MARKER, " ").encode())
 
-    def encode_pieces(self, texts: list[str]) -> list[list[int]]:
-        """Ids by the tokenizers library, checked with sentencepiece, which decides."""
+    def encode_pieces(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Ids by the tokenizers library, and where sentencepiece differs, whose ids count then."""
         found = [e.ids for e in self.backend.encode_batch_fast(texts, add_special_tokens=False)]
         # sentencepiece adds the leading space itself; words without one can't be given to it alone.
         bare = [t[1:] if self.model.leading_space and t[:1] in (" ", MARKER) else t for t in texts]
         native = self.native.encode(bare, num_threads=-1)
-        for i, (ids, own) in enumerate(zip(found, native, strict=True)):
-            if ids != own and len(bare[i]):
-                self.differ.add(texts[i])
-                found[i] = own
-        return found
+        differ = [ids != own and len(text) > 0 for ids, own, text in zip(found, native, bare, strict=True)]
+        return [own if other else ids for ids, own, other in zip(found, native, differ, strict=True)], differ
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, their bounds by text, and whether the libraries agreed."""
@@ -172,11 +168,8 @@ class Codec:
         else:
             coded = texts.dictionary_encode()
             split = Split(coded.indices.to_numpy(zero_copy_only=False), coded.dictionary, np.arange(len(texts) + 1))
-        self.differ.clear() if not self.encoder.known else None
-        ids, bounds = self.encoder(split)
-        odd = np.asarray(pc.is_in(split.words, value_set=pa.array(sorted(self.differ), pa.string())))[split.codes]
-        counts = np.concatenate([[0], np.cumsum(odd)])
-        return ids, bounds, counts[split.bounds[1:]] == counts[split.bounds[:-1]]
+        ids, bounds, differing = self.encoder(split)
+        return ids, bounds, differing == 0
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
         """The texts that ids stand for; bytes that aren't UTF-8 become U+FFFD."""

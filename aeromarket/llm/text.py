@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that a task splits at a time; a longer text is split alone, and whole.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 WHITE_SPACE = b"\t\n\v\f\r "
 

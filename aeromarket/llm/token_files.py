@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = json_encoder(definition), 0
         for batch in sliced(batches):
-            ids, bounds = encoder(pieces(batch["text"], after_words=True))
+            ids, bounds, _ = encoder(pieces(batch["text"], after_words=True))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             yield pa.record_batch({
