@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -24,6 +25,12 @@ def library_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=4)
+def added_strings(definition: str) -> tuple[bytes, ...]:
+    """Strings that the tokenizer takes for added tokens wherever they stand in a text."""
+    return tuple(token["content"].encode() for token in json.loads(definition)["added_tokens"])
+
+
 class PieceEncoder:
     """Ids of pieces of text, remembered by the pieces' 128-bit hashes.
 

@@ -99,14 +99,14 @@ def words(texts: pa.Array, inside: np.ndarray) -> Split:
     return _distinct(runs.filter(pa.array(is_word)), bounds)
 
 
-def pieces(texts: pa.Array, spaces: bytes = WHITE_SPACE, after_words: bool = False) -> Split:
+def pieces(texts: pa.Array, spaces: bytes = WHITE_SPACE, after_words: bool = False, whole: Iterable[bytes] = ()) -> Split:
     """Words with the white space before them; together they are the whole text.
 
     A tokenizer that never joins a word to white space after it gives the same tokens for
     the pieces one by one as for the text. A text is not cut within white space, also
     where some of it lies beyond ASCII. With ``after_words`` it is also cut between a
     letter and an ASCII digit or sign, where tokenizers that treat letters apart cut too;
-    signs stay with what follows, as in "'s".
+    signs stay with what follows, as in "'s". Strings in ``whole`` are never cut.
     """
     offsets, data = utf8(texts)
     if not len(data):
@@ -123,6 +123,12 @@ def pieces(texts: pa.Array, spaces: bytes = WHITE_SPACE, after_words: bool = Fal
         letter = ASCII_LETTERS[data]
         letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[1:] > 127)
         edge[1:] |= letter[:-1] & SIGNS[data[1:]]
+    content = data.tobytes() if whole else b""
+    for string in whole:
+        at = content.find(string)
+        while at >= 0:
+            edge[at + 1 : at + len(string)] = False
+            at = content.find(string, at + len(string))
     edge[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
     cuts = np.flatnonzero(edge)
     return _distinct(strings(np.append(cuts, len(data)), data), np.searchsorted(cuts, offsets))

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import TaskContext
 
-from aeromarket.llm.encoding import library_tokenizer
+from aeromarket.llm.encoding import added_strings, library_tokenizer
 from aeromarket.llm.text import per_text, pieces, sliced
 from aeromarket.llm.weights import most_frequent
 from aeromarket.sources.storage import materialize
@@ -31,9 +31,11 @@ FREQUENT = 1 << 18
 def piece_lengths(docs: DataFrame, definition: str) -> DataFrame:
     """Distinct pieces of the texts: piece, n (times in the corpus), tokens (ids that encode it)."""
 
+    whole = added_strings(definition)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            split = pieces(batch["text"], after_words=True)
+            split = pieces(batch["text"], after_words=True, whole=whole)
             times = np.bincount(split.codes, minlength=len(split.words))
             yield pa.record_batch({"piece": split.words, "n": pa.array(times, pa.int64())})
 
@@ -59,10 +61,12 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512, frequent: i
     common = most_frequent(lengths, frequent).select("piece", "tokens").toArrow().combine_chunks()
     known, worth = (common[c].combine_chunks() for c in ("piece", "tokens"))
 
+    whole = added_strings(definition)
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in sliced(batches):
-            split = pieces(batch["text"], after_words=True)
+            split = pieces(batch["text"], after_words=True, whole=whole)
             at = pc.index_in(split.words, value_set=known)
             tokens = pc.fill_null(worth.take(at), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             rare = np.asarray(at.is_null())

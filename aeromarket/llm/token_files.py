@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromarket.llm.encoding import json_encoder, list_array
+from aeromarket.llm.encoding import added_strings, json_encoder, list_array
 from aeromarket.llm.text import pieces, sliced
 from aeromarket.sources.storage import new_run_dir
 
@@ -35,9 +35,9 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = json_encoder(definition), 0
+        encoder, whole, before = json_encoder(definition), added_strings(definition), 0
         for batch in sliced(batches):
-            ids, bounds, _ = encoder(pieces(batch["text"], after_words=True))
+            ids, bounds, _ = encoder(pieces(batch["text"], after_words=True, whole=whole))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             yield pa.record_batch({
