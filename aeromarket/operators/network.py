@@ -16,6 +16,8 @@ tenth of the lines), so the work per round grows with routes, not lines.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def flown_links(lines: DataFrame, service_class: str = "F") -> DataFrame:
     ).distinct()
 
 
-def connected_airports(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_airports(links: DataFrame) -> DataFrame:
     """Per year and airport: component_id (smallest airport id of its group) and component_size.
 
     Each round gives every airport the smallest label among its own and its
@@ -54,7 +56,7 @@ def connected_airports(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
     )
     labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             undirected.join(labels.withColumnRenamed("node", "b"), ["year", "b"])
             .groupBy("year", "a")
@@ -77,8 +79,6 @@ def connected_airports(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("year", "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, ["year", "label"]).select(
         "year",
@@ -89,7 +89,7 @@ def connected_airports(links: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def hub_legs(
-    links: DataFrame, hubs: DataFrame, max_rounds: int = 10_000, consolidate_every: int = 8
+    links: DataFrame, hubs: DataFrame, consolidate_every: int = 8
 ) -> DataFrame:
     """Per year, hub and reachable airport: the fewest legs from the hub (at least 1).
 
@@ -106,7 +106,7 @@ def hub_legs(
     ).distinct()
     reached = start.withColumn("legs", F.lit(0)).checkpoint()
     frontier = reached
-    for legs in range(1, max_rounds + 1):
+    for legs in count(1):
         step = (
             frontier.join(edges.withColumnRenamed("src", "node"), ["year", "node"])
             .select("year", "hub", F.col("dst").alias("node"))

@@ -156,9 +156,11 @@ def days_after_month(year: str = "year", month: str = "month", at: str = "loaded
     """Whole days from the first instant after the reported month to ``at``.
 
     The count is truncated toward zero, which rounds down every positive delay; the
-    difference of two timestamps without zone needs no time zone.
+    difference of two timestamps without zone needs no time zone. A month outside
+    1 to 12 has no end, and so no delay.
     """
-    month_end = F.add_months(F.make_date(F.col(year), F.col(month), F.lit(1)), 1).cast("timestamp_ntz")
+    first = F.when(F.col(month).between(1, 12), F.make_date(F.col(year), F.col(month), F.lit(1)))
+    month_end = F.add_months(first, 1).cast("timestamp_ntz")
     return F.timestamp_diff("DAY", month_end, F.col(at)).cast("int")
 
 

@@ -76,9 +76,10 @@ def route_volume_forecast(lines: DataFrame, history: int = 8) -> DataFrame:
     """Forecast each (carrier, route)'s passengers for the quarter after the table's last quarter.
 
     The forecast is seasonal: the same quarter one year earlier, scaled by the
-    growth of the last four quarters over the four before them. A series without a
-    full prior year falls back to the mean of its last four quarters. Quarters
-    without lines count as 0. The last quarter is one scalar found by a first
+    growth of the last four quarters over the four before them. A series without
+    lines in each of those four falls back to the mean of its last four quarters.
+    Other quarters without lines count as 0, and a series without any line in the
+    last ``history`` quarters has no row. The last quarter is one scalar found by a first
     aggregate; the model then reads the last ``history`` quarters of every series.
     """
     keys = ("airline_id", *AIRPORT_ROUTE)
@@ -95,10 +96,11 @@ def route_volume_forecast(lines: DataFrame, history: int = 8) -> DataFrame:
         F.sum(F.when(age < 4, F.col("p")).otherwise(0)).alias("last_4q"),
         F.sum(F.when(age >= 4, F.col("p")).otherwise(0)).alias("prior_4q"),
         F.sum(F.when(age == 3, F.col("p")).otherwise(0)).alias("same_quarter_last_year"),
+        F.count(F.when(age >= 4, 1)).alias("prior_quarters"),
     )
     growth = F.col("last_4q").cast("double") / F.col("prior_4q")
     forecast = F.when(
-        F.col("prior_4q") > 0, F.col("same_quarter_last_year") * growth
+        (F.col("prior_quarters") == 4) & (F.col("prior_4q") > 0), F.col("same_quarter_last_year") * growth
     ).otherwise(F.col("last_4q").cast("double") / 4.0)
     target = F.col("last_q") + 1
     return agg.select(

@@ -420,7 +420,10 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run = new_run_dir(spark, "market_load")
     tagged.write.mode("errorifexists").partitionBy("load_status", "year", "quarter").parquet(run)
-    curated = spark.read.schema(lines.schema).parquet(f"{run}/load_status=valid").select(*lines.columns)
+    if path_exists(spark, f"{run}/load_status=valid"):
+        curated = spark.read.schema(lines.schema).parquet(f"{run}/load_status=valid").select(*lines.columns)
+    else:  # no line is valid
+        curated = spark.createDataFrame([], lines.schema)
     curated.createOrReplaceTempView("market_curated")
     if path_exists(spark, f"{run}/load_status=rejected"):
         spark.read.parquet(f"{run}/load_status=rejected").createOrReplaceTempView("market_quarantine")

@@ -10,12 +10,13 @@ a AS (
     SELECT airline_id, origin_airport_id, dest_airport_id, last_q,
            SUM(CASE WHEN last_q - q < 4 THEN p ELSE 0 END) AS last_4q,
            SUM(CASE WHEN last_q - q >= 4 THEN p ELSE 0 END) AS prior_4q,
-           SUM(CASE WHEN last_q - q = 3 THEN p ELSE 0 END) AS sq
+           SUM(CASE WHEN last_q - q = 3 THEN p ELSE 0 END) AS sq,
+           COUNT(CASE WHEN last_q - q >= 4 THEN 1 END) AS prior_quarters
     FROM p GROUP BY ALL
 )
 SELECT airline_id, origin_airport_id, dest_airport_id,
        CAST((last_q + 1) // 4 AS INTEGER) AS year, CAST((last_q + 1) % 4 + 1 AS INTEGER) AS quarter,
-       CAST(ROUND(CASE WHEN prior_4q > 0 THEN sq * (CAST(last_4q AS DOUBLE) / prior_4q) ELSE CAST(last_4q AS DOUBLE) / 4 END) AS BIGINT)
+       CAST(ROUND(CASE WHEN prior_quarters = 4 AND prior_4q > 0 THEN sq * (CAST(last_4q AS DOUBLE) / prior_4q) ELSE CAST(last_4q AS DOUBLE) / 4 END) AS BIGINT)
            AS forecast_passengers,
        CAST(last_4q AS BIGINT) AS last_4q, CAST(prior_4q AS BIGINT) AS prior_4q
 FROM a

@@ -72,11 +72,6 @@ ROUTE_VOLUME_STATE = T.StructType([
         T.StructField("batch_id", T.LongType()),
     ])),
 ])
-BATCH_FILES = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("file", T.StringType()),
-])
-
 
 def _fold_route_volume(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ROUTE_VOLUME_KEY).agg(
@@ -90,45 +85,30 @@ def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataF
     """Per (year, quarter, airport-id route, carrier, class): passengers, lines and latest batch.
 
     The streaming twin of the batch-by-batch refresh: each micro-batch upserts only
-    the keys its lines touch, and counts only lines of delivered batches. A batch
-    is taken from the first file that carries it; a file delivering an already
-    counted batch again is ignored, so a re-delivery is not counted twice. Two
-    keyed sinks hold the state: the file each batch was taken from, and the
-    volume table. A micro-batch reads both as they stood before it, so a replay
-    after a failure merges the same rows into the same table. The latest batch of
-    a key is the one loaded last, ties broken by batch id.
+    the keys its lines touch. Every streamed line of a delivered batch counts, in
+    whichever of the table's files it stands; the checkpoint reads each file once.
+    Lines that are delivered a second time in a new file therefore count again. A
+    micro-batch reads the table as it stood before it, so a replay after a failure
+    merges the same rows into the same table. The latest batch of a key is the one
+    loaded last, ties broken by batch id.
     """
-    spark = stream.sparkSession
-    files = KeyedSink(spark, f"{state_dir}/batch_files", ["batch_id"], BATCH_FILES)
-    volume = KeyedSink(spark, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME_STATE)
+    volume = KeyedSink(stream.sparkSession, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME_STATE)
     delivered = checked_broadcast(batches.select("batch_id").distinct())
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        # One pass reduces the micro-batch to one row per (key, batch, file), combined
-        # within each task before its shuffle; the choice of each batch's file and the
-        # merge both read this cached aggregate, never the lines again.
-        per_file = rows.groupBy(*ROUTE_VOLUME_KEY, "batch_id", "_file").agg(
+        # One row per key the lines touch, read twice: to find the keys' current rows and to merge.
+        delta = rows.groupBy(*ROUTE_VOLUME_KEY).agg(
             F.sum("passengers").cast("bigint").alias("passengers"),
             F.count(F.lit(1)).alias("lines"),
-            F.max("loaded_at").alias("loaded_at"),
-        ).persist()
-        per_file.count()
-        first = per_file.groupBy("batch_id").agg(F.min("_file").alias("_file"))
-        new = first.join(files.table(before=epoch).select("batch_id"), "batch_id", "left_anti")
-        accepted = per_file.join(new, ["batch_id", "_file"], "left_semi")
-        delta = accepted.groupBy(*ROUTE_VOLUME_KEY).agg(
-            F.sum("passengers").cast("bigint").alias("passengers"),
-            F.sum("lines").cast("bigint").alias("lines"),
             F.max(F.struct("loaded_at", "batch_id")).alias("last"),
-        )
+        ).persist()
         before = volume.table(before=epoch)
-        keys = delta.select(*ROUTE_VOLUME_KEY).distinct()
+        keys = delta.select(*ROUTE_VOLUME_KEY)
         current = before.join(keys, null_safe_on(before, keys, ROUTE_VOLUME_KEY), "left_semi")
         volume.write(_fold_route_volume(current.unionByName(delta)), epoch)
-        files.write(new.withColumnRenamed("_file", "file"), epoch)
-        per_file.unpersist()
+        delta.unpersist()
 
-    lines = stream.withColumn("_file", F.col("_metadata.file_path")).join(delivered, "batch_id", "left_semi")
+    lines = stream.join(delivered, "batch_id", "left_semi")
     run_until_caught_up(lines, on_batch, f"{state_dir}/checkpoint", output_mode="append")
     table = volume.table()
     return table.select(

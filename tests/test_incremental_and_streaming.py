@@ -146,27 +146,14 @@ def test_a_group_of_batches_without_lines_reads_as_empty(spark, tmp_path):
     assert incremental.read_applied(ledger, lines.schema).count() == 0
 
 
-def test_streaming_route_volume_ignores_a_batch_delivered_again(spark, tmp_path):
+def test_streaming_route_volume_counts_batches_spread_over_files(spark, tmp_path):
     lines, batches = _lines_and_batches(spark)
-    deliveries, state = str(tmp_path / "deliveries"), str(tmp_path / "volume-again")
-    _deliver(lines, deliveries + "/a", 2)
+    deliveries, state = str(tmp_path / "deliveries"), str(tmp_path / "volume-files")
+    # Every batch has lines in several files, some of which arrive in a later run.
+    first = F.col("passengers") % 2 == 0
+    lines.where(first).repartition(3).write.parquet(deliveries + "/a/x")
     streaming.route_volume(market_stream(spark, deliveries + "/*/*/*.parquet"), batches, state)
-    # Batch 5 arrives again in a later file, and twice within one micro-batch.
-    again = lines.where(F.col("batch_id") == 5)
-    again.coalesce(1).write.parquet(deliveries + "/b/x")
-    again.coalesce(1).write.parquet(deliveries + "/b/y")
+    lines.where(F.coalesce(~first, F.lit(True))).repartition(3).write.parquet(deliveries + "/b/x")
     got = streaming.route_volume(market_stream(spark, deliveries + "/*/*/*.parquet"), batches, state)
     whole = incremental.route_volume_table(incremental.route_volume_delta(lines))
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in whole.collect()}
-
-
-def test_streaming_route_volume_counts_a_new_batch_once_within_a_micro_batch(spark, tmp_path):
-    lines, batches = _lines_and_batches(spark)
-    deliveries, state = str(tmp_path / "deliveries"), str(tmp_path / "volume-twice")
-    # Batch 6 is delivered in two files at once: only the first file's lines count.
-    six = lines.where(F.col("batch_id") == 6)
-    six.coalesce(1).write.parquet(deliveries + "/a/x")
-    six.coalesce(1).write.parquet(deliveries + "/a/y")
-    got = streaming.route_volume(market_stream(spark, deliveries + "/*/*/*.parquet"), batches, state)
-    whole = incremental.route_volume_table(incremental.route_volume_delta(six))
-    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in whole.collect()}
