@@ -28,6 +28,8 @@ MARKER = "▁"
 #: Kinds of vocabulary entries, as the model format numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+#: Bytes of text encoded at a time, and pieces remembered; with two libraries' models in memory both are small.
+SLICE_BYTES, REMEMBERED = 4 << 20, 1 << 19
 
 
 class PieceModel(NamedTuple):
@@ -137,7 +139,7 @@ class Codec:
         if self.prepare is not None:
             self.backend.normalizer = normalizers.Sequence([])
         self.by_word = not any(re.search(f"[^{MARKER}]{MARKER}", p) for p in model.pieces)
-        self.encoder = PieceEncoder(self.encode_pieces)
+        self.encoder = PieceEncoder(self.encode_pieces, REMEMBERED)
         plain = [self.surface(i) for i in range(len(model.pieces))]
         self.surfaces = pa.array(plain, pa.binary())
 
@@ -203,12 +205,13 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SLICE_BYTES):
             ids, bounds, same = own.encode(batch["text"])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "ids": list_array(ids, bounds), "n_tokens": pa.array(np.diff(bounds).astype(np.int32)),
                 "restored": pc.equal(own.decode(ids, bounds), batch["text"]), "same_as_native": pa.array(same),
             })
+        own.encoder.clear()  # the worker may go on to other work
 
     schema = "doc_id bigint, ids array<int>, n_tokens int, restored boolean, same_as_native boolean"
     return docs.select("doc_id", "text").mapInArrow(encode, schema)

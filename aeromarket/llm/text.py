@@ -47,8 +47,8 @@ class Split(NamedTuple):
     bounds: np.ndarray
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text; nulls in ``column`` become empty."""
+def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` (SLICE_BYTES) bytes of text; nulls in ``column`` become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(at).cast(pa.string()), "")
@@ -57,7 +57,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + (size or SLICE_BYTES), side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
