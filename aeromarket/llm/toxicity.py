@@ -116,11 +116,14 @@ class BlockMaxIndex:
         return {t: float(v / length) for t, v in values.items()}
 
     def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The k examples of largest cosine, and their cosines; of equal ones the first."""
+        """The k examples of largest cosine, and their cosines.
+
+        Of examples as near as the last one, those of the blocks with the larger bounds count.
+        """
         bounds = sum(value * self.largest[term] for term, value in query.items())
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < -best[-1][0] - 1e-9):
+            if bounds[block] <= 0 or (len(best) == k and bounds[block] <= 1e-9 - best[-1][0]):
                 break
             cosines = np.zeros(BLOCK)
             for term, value in query.items():
@@ -151,6 +154,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     drawn = draw_examples(docs, labels, examples)
     chosen = telling_words(drawn)
     weights = word_weights(docs, chosen) if chosen else {}
+    drawn = [e._replace(words={w: n for w in weights if (n := e.words.get(w))}) for e in drawn]
     index = BlockMaxIndex(drawn, weights)
     known = pa.array(list(weights), pa.string())
 
@@ -161,7 +165,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
             hits = np.flatnonzero(at >= 0)
             cuts, names = np.searchsorted(hits, split.bounds), known.to_pylist()
             counts = [Counter(names[t] for t in at[hits[a:b]]) if b > a else {} for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            found = [index.score(c) for c in counts]
+            alike = {tuple(sorted(c.items())): c for c in counts}  # few texts have the same words, but many have none or one
+            scored = {key: index.score(c) for key, c in alike.items()}
+            found = [scored[tuple(sorted(c.items()))] for c in counts]
             scores = np.array([s for s, _ in found])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": pa.array(scores, pa.float64()),
