@@ -309,6 +309,19 @@ def proposal_screens(routes: DataFrame, proposals: DataFrame) -> DataFrame:
     )
 
 
+def requested_lines(lines: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Lines in the years and classes that any merger request covers.
+
+    Both bounds are values of one aggregate over the requests, so they reach the scan.
+    """
+    asked = proposals.agg(
+        F.min("start_year").alias("first"),
+        F.max("end_year").alias("last"),
+        F.collect_set("service_class").alias("classes"),
+    ).first()
+    return lines.where(F.col("year").between(asked["first"], asked["last"]) & F.col("class").isin(asked["classes"]))
+
+
 def quarterly_carrier_volume(lines: DataFrame) -> DataFrame:
     """Carrier volume per (year, quarter, class, origin, dest, name): the fact table reduced once."""
     return lines.groupBy("year", "quarter", "class", "origin", "dest", NAME).agg(
@@ -335,5 +348,6 @@ __all__ = [
     "pairwise_screen",
     "proposal_routes",
     "proposal_screens",
+    "requested_lines",
     "quarterly_carrier_volume",
 ]

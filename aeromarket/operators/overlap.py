@@ -89,7 +89,7 @@ def carrier_route_footprint(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("passengers"),
         F.count_if(F.col("n_carriers") > 1).alias("contested_routes"),
     )
-    ends = lines.select(
+    ends = per_route.select(
         "year", "airline_id",
         F.explode(F.array("origin_airport_id", "dest_airport_id")).alias("airport_id"),
     )

@@ -105,36 +105,40 @@ def reference_check(
     """Lines whose carrier, airports or batch are unknown, or whose year lies outside the carrier's years.
 
     One row per (check, offending id as text) with the number of failing lines or
-    line ends. The fact table is first reduced to counts per id, so each lookup is
-    joined with at most one row per distinct id.
+    line ends. One scan reduces the fact table to counts per id (and year, for carriers),
+    which are then joined with all known ids at once.
     """
-    known_carriers = checked_broadcast(carriers.select("airline_id", "first_year", "last_year"))
-    per_carrier_year = fact.groupBy("airline_id", "year").agg(F.count(F.lit(1)).alias("n"))
-    per_carrier = per_carrier_year.groupBy("airline_id").agg(F.sum("n").alias("n"))
-    unknown_airline = per_carrier.join(known_carriers, "airline_id", "left_anti").select(
-        F.lit("unknown_airline").alias("check"), F.col("airline_id").cast("string").alias("value"), "n"
-    )
-    inactive = (
-        per_carrier_year.join(known_carriers, "airline_id")
-        .where(
-            (F.col("year") < F.col("first_year"))
-            | (F.col("last_year").isNotNull() & (F.col("year") > F.col("last_year")))
+    ids = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id"), year.alias("year"))
+        for kind, c, year in (
+            ("airline", "airline_id", F.col("year")),
+            ("airport", "origin_airport_id", F.lit(None).cast("int")),
+            ("airport", "dest_airport_id", F.lit(None).cast("int")),
+            ("batch", "batch_id", F.lit(None).cast("int")),
         )
-        .groupBy("airline_id")
-        .agg(F.sum("n").alias("n"))
-        .select(F.lit("inactive_carrier").alias("check"), F.col("airline_id").cast("string").alias("value"), "n")
+    ])
+    counted = fact.select(F.inline(ids)).groupBy("kind", "id", "year").agg(F.count(F.lit(1)).alias("n"))
+    no_year = F.lit(None).cast("int")
+    known = (
+        carriers.select(F.lit("airline").alias("kind"), F.col("airline_id").alias("id"), "first_year", "last_year")
+        .unionByName(airports.select(
+            F.lit("airport").alias("kind"), F.col("airport_id").alias("id"),
+            no_year.alias("first_year"), no_year.alias("last_year")))
+        .unionByName(batches.select(
+            F.lit("batch").alias("kind"), F.col("batch_id").alias("id"),
+            no_year.alias("first_year"), no_year.alias("last_year")))
+        .withColumn("known", F.lit(True))
+    )
+    inactive = (F.col("year") < F.col("first_year")) | (F.col("year") > F.col("last_year"))
+    check = F.when(F.col("known").isNull(), F.concat(F.lit("unknown_"), F.col("kind"))).when(
+        inactive, F.lit("inactive_carrier")
     )
-    ends = fact.select(F.explode(F.array("origin_airport_id", "dest_airport_id")).alias("airport_id"))
-    per_airport = ends.groupBy("airport_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_airport = per_airport.join(airports.select("airport_id"), "airport_id", "left_anti").select(
-        F.lit("unknown_airport").alias("check"), F.col("airport_id").cast("string").alias("value"), "n"
-    )
-    per_batch = fact.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_batch = per_batch.join(batches.select("batch_id"), "batch_id", "left_anti").select(
-        F.lit("unknown_batch").alias("check"), F.col("batch_id").cast("string").alias("value"), "n"
+    return (
+        counted.join(known, ["kind", "id"], "left")
+        .select(check.alias("check"), F.col("id").cast("string").alias("value"), "n")
+        .where(F.col("check").isNotNull())
+        .groupBy("check", "value").agg(F.sum("n").alias("failures"))
     )
-    out = unknown_airline.unionByName(inactive).unionByName(unknown_airport).unionByName(unknown_batch)
-    return out.select("check", "value", F.col("n").cast("bigint").alias("failures"))
 
 
 def duplicate_line_report(fact: DataFrame) -> DataFrame:
@@ -210,3 +214,29 @@ def batch_reconciliation(fact: DataFrame, batches: DataFrame) -> DataFrame:
         "declared_passengers",
         status.alias("status"),
     )
+
+
+def quarter_revisions(scheduled: DataFrame) -> DataFrame:
+    """Per quarter and month of loading: the quarter's stated passengers at its end, and their change.
+
+    A carrier's line for a route and month is stated by its latest delivery so far; a later
+    delivery therefore changes the quarter by its passengers less those of the delivery
+    before it. The changes are summed per load month, so no month's table is ever built.
+    Lines equal in every column count once in their delivery.
+    """
+    key = ["year", "month", "airline_id", "origin_airport_id", "dest_airport_id"]
+    deliveries = (
+        scheduled.where(F.col("month").between(1, 12)).dropDuplicates()
+        .groupBy(*key, "loaded_at", "batch_id")
+        .agg(F.coalesce(F.sum("passengers"), F.lit(0)).alias("stated"))
+    )
+    before = F.lag("stated", 1, 0).over(Window.partitionBy(*key).orderBy("loaded_at", "batch_id"))
+    months = deliveries.withColumn("revised", F.col("stated") - before).groupBy(
+        "year",
+        F.floor((F.col("month") + 2) / 3).cast("int").alias("quarter"),
+        F.trunc("loaded_at", "month").alias("load_month"),
+    ).agg(F.sum("revised").alias("change"))
+    so_far = Window.partitionBy("year", "quarter").orderBy("load_month")
+    return months.select(
+        "year", "quarter", "load_month", F.sum("change").over(so_far).alias("stated_passengers"), "change"
+    )

@@ -41,7 +41,7 @@ def airport_volume(fact: DataFrame, side: str = "origin") -> DataFrame:
         "airline_id",
         "unique_carrier_name",
     ).agg(F.sum("passengers").alias(total))
-    return agg.orderBy(names[0], "airline_id")
+    return agg
 
 
 def line_ends(fact: DataFrame, keep: tuple[str, ...] = ("year", "airline_id")) -> DataFrame:

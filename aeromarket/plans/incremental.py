@@ -1,8 +1,8 @@
 """Applying delivered batches incrementally, each exactly once, in load order.
 
-Batches are the rows of ``load_batches``, applied in ``loaded_at`` order with ties
-broken by ``batch_id``; a batch's lines are the market lines carrying its id. A
-state folder holds:
+Batches are the rows of ``load_batches`` and any other batch id found in the market
+lines, applied in ``loaded_at`` order with ties broken by ``batch_id``; a batch's lines
+are the market lines carrying its id. A state folder holds:
 
 * ``data/run=R/group=G``: what each group of batches adds, written for all
   pending groups in one pass over the lines, under a run name no other run uses;
@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.operators.sequence import number_in_order
-from aeromarket.sources.storage import path_exists, shared_root
+from aeromarket.sources.storage import path_exists, shared_root, spread_for
 
 LEDGER = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -123,6 +123,9 @@ def apply_batches(
 ) -> BatchLedger:
     """Apply every pending batch, a group at a time in load order; returns the ledger.
 
+    A batch that the list lacks is applied as of its latest line, and isn't applied again
+    when it is listed later.
+
     ``build`` turns lines tagged with their ``group`` into what is stored for the
     groups (the lines themselves, or an aggregate that keeps ``group`` among its
     keys). ``max_groups`` applies only that many groups, as a scheduled run with a
@@ -131,10 +134,21 @@ def apply_batches(
     shared_root(spark)
     ledger = BatchLedger(spark, state_dir)
     done = ledger.entries().select("batch_id")
+    found = lines.groupBy("batch_id").agg(
+        F.max("loaded_at").alias("last_line"),
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
+    ).where(F.col("batch_id").isNotNull())
     pending = (
-        batches.select("batch_id", "loaded_at")
-        .dropDuplicates(["batch_id"])
+        batches.select("batch_id", "loaded_at").dropDuplicates(["batch_id"])
+        .join(found, "batch_id", "full_outer")
         .join(done, "batch_id", "left_anti")
+        .select(
+            "batch_id",
+            F.coalesce("loaded_at", "last_line").alias("loaded_at"),
+            F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
+            F.coalesce("loaded_passengers", F.lit(0)).alias("loaded_passengers"),
+        )
     )
     numbered = number_in_order(pending, ["loaded_at", "batch_id"], "position").withColumn(
         "group", F.floor((F.col("position") - 1) / group_size).cast("int")
@@ -148,21 +162,10 @@ def apply_batches(
     tags = checked_broadcast(numbered.select("batch_id", "group"))
     tagged = lines.join(tags, "batch_id")
     run = f"{ledger.state_dir}/data/run={uuid.uuid4().hex}"
-    build(tagged).write.mode("errorifexists").partitionBy("group").parquet(run)
-    stats = tagged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("loaded_rows"),
-        F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
-    )
-    report = numbered.join(stats, "batch_id", "left").select(
-        "batch_id",
-        "loaded_at",
-        "group",
-        F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
-        F.coalesce(F.col("loaded_passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
-    ).checkpoint()
+    spread_for(build(tagged), ["group"]).write.mode("errorifexists").partitionBy("group").parquet(run)
 
     first = ledger.next_seq()
-    ledger.commit(report.select(
+    ledger.commit(numbered.select(
         "*",
         F.concat(F.lit(f"{run}/group="), F.col("group").cast("string")).alias("data_path"),
         (F.col("group") + F.lit(first)).cast("int").alias("seq"),
@@ -215,9 +218,10 @@ def compact(
     return True
 
 
-def batch_report(ledger: BatchLedger) -> DataFrame:
-    """What each applied batch added: batch_id, loaded_at, loaded_rows, loaded_passengers."""
-    return ledger.entries().select("batch_id", "loaded_at", "loaded_rows", "loaded_passengers")
+def batch_report(ledger: BatchLedger, batches: DataFrame) -> DataFrame:
+    """What each applied batch of the list added: batch_id, loaded_at, loaded_rows, loaded_passengers."""
+    applied = ledger.entries().select("batch_id", "loaded_at", "loaded_rows", "loaded_passengers")
+    return applied.join(batches.select("batch_id"), "batch_id", "left_semi")
 
 
 # Route volume kept current ----------------------------------------------------------

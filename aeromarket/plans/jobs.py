@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import approx, curation, merger, network, overlap, quality, ranking, traffic, trends
+from aeromarket.operators import approx, curation, fares, merger, network, overlap, quality, ranking, requests, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import incremental, views
-from aeromarket.sources.storage import new_run_dir, path_exists, write_table
+from aeromarket.sources.storage import materialize, new_run_dir, new_version_dir, path_exists, spread_for, write_table
 from aeromarket.sources.tables import market_stream, read_market, read_table
 from aeromarket import streaming
 
@@ -304,7 +304,8 @@ def pairwise_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _proposal_routes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     proposals = read_table(spark, data_dir, "merger_proposals")
-    quarterly = merger.quarterly_carrier_volume(read_market(spark, data_dir))
+    lines = merger.requested_lines(read_market(spark, data_dir), proposals)
+    quarterly = materialize(merger.quarterly_carrier_volume(lines), "quarterly_carrier_volume")
     return merger.proposal_routes(quarterly, checked_broadcast(proposals)), proposals
 
 
@@ -325,6 +326,56 @@ def proposal_route_hhi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, path, "proposal_route_hhi_change", partition_by=["proposal_id"])
 
 
+def carrier_exit_after_merger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merger request, the routes that the merged carrier gave up within four quarters."""
+    quarterly = merger.quarterly_carrier_volume(read_market(spark, data_dir))
+    return requests.abandoned_routes(
+        materialize(quarterly, "quarterly_carrier_volume"), read_table(spark, data_dir, "merger_proposals")
+    )
+
+
+def merger_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merger request with its parties' carrier ids and its first problem.
+
+    Sound requests are saved as the table ``merger_requests_accepted``, the others with
+    their problem as ``merger_requests_quarantine``.
+    """
+    checked = requests.request_problems(
+        read_table(spark, data_dir, "merger_proposals"), read_table(spark, data_dir, "carriers")
+    )
+    run = new_run_dir(spark, "merger_request_intake")
+    sound = F.col("problem").isNull()
+    accepted = write_table(checked.where(sound), f"{run}/accepted", "merger_requests_accepted")
+    rejected = write_table(checked.where(~sound), f"{run}/quarantine", "merger_requests_quarantine")
+    return accepted.unionByName(rejected).select("proposal_id", "acquirer_id", "target_id", "problem")
+
+
+# Fares ------------------------------------------------------------------------------
+
+
+def merger_low_fare_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merger request, both parties' fares on shared routes and the rise if the target disappeared."""
+    return fares.low_fare_loss(
+        read_table(spark, data_dir, "fare_survey"),
+        read_table(spark, data_dir, "merger_proposals"),
+        read_table(spark, data_dir, "carriers"),
+    )
+
+
+def revenue_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's estimated revenue and revenue share per route and year."""
+    return fares.revenue_market_share(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"))
+
+
+def carrier_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's revenue per passenger-mile and fare coverage per year."""
+    return fares.carrier_yield(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"))
+
+
+def fare_concentration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how fares move with concentration once distance is accounted for."""
+    return fares.fare_concentration(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"))
+
 
 # Data quality -----------------------------------------------------------------------
 
@@ -362,6 +413,11 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_reconciliation(read_market(spark, data_dir), read_table(spark, data_dir, "load_batches"))
 
 
+def quarter_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each quarter's scheduled passengers changed as late and corrected files were loaded."""
+    return quality.quarter_revisions(scheduled(spark, data_dir))
+
+
 # Trends -------------------------------------------------------------------------------
 
 
@@ -419,7 +475,8 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     )
     run = new_run_dir(spark, "market_load")
-    tagged.write.mode("errorifexists").partitionBy("load_status", "year", "quarter").parquet(run)
+    folders = ["load_status", "year", "quarter"]
+    spread_for(tagged, folders).write.mode("errorifexists").partitionBy(*folders).parquet(run)
     if path_exists(spark, f"{run}/load_status=valid"):
         curated = spark.read.schema(lines.schema).parquet(f"{run}/load_status=valid").select(*lines.columns)
     else:  # no line is valid
@@ -430,28 +487,42 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated
 
 
-def market_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_conformed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every line conformed to the carrier and airport lookups, written partitioned by year.
 
-    Each run writes a new folder and returns it, so a rerun after a stop replaces
-    the output instead of appending to it.
+    With ``target``, a folder of the caller's, the table there is replaced: each run writes
+    a new version, and readers take the newest complete one (``storage.versions``).
+    Without it the table lies in a new folder below the shared one.
     """
     conformed = curation.conform(
         read_market(spark, data_dir),
         read_table(spark, data_dir, "carriers"),
         read_table(spark, data_dir, "airports"),
     )
-    return write_table(conformed, new_run_dir(spark, "market_conformed"), "market_conformed", ["year"])
+    path = new_version_dir(target) if target else new_run_dir(spark, "market_conformed")
+    return write_table(conformed, path, "market_conformed", ["year"])
 
 
-def current_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market table as currently stated: restated lines replaced by the latest batch's."""
-    return curation.current_snapshot(read_market(spark, data_dir))
+def current_market_snapshot(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The market table as currently stated: restated lines replaced by the latest batch's.
+
+    The snapshot is a stored table. With the ``state_dir`` of an earlier run, only batches
+    delivered since are read in full, and their lines replace the stored ones of their keys.
+    """
+    lines = read_market(spark, data_dir)
+    state = state_dir or new_run_dir(spark, "current_market_snapshot")
+    ledger = incremental.apply_batches(
+        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda tagged: tagged
+    )
+    incremental.compact(ledger, lines.schema, curation.current_snapshot, min_groups=1)
+    return incremental.read_applied(ledger, lines.schema)
 
 
 def corrected_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bluefin Airways and Zephyr Air Lines screen over the current snapshot instead of all lines."""
-    snapshot = curation.current_snapshot(read_market(spark, data_dir))
+    # Year and class belong to the key of a restatement, so both can be chosen first; quarter doesn't.
+    years = F.col("year").between(SCREEN_START[0], SCREEN_END[0])
+    snapshot = curation.current_snapshot(scheduled(spark, data_dir).where(years))
     scoped = scope(snapshot, SCREEN_START, SCREEN_END, SCHEDULED)
     change = merger.hhi_change(scoped, ACQUIRER, TARGET)
     return merger.merger_screen(change, merger.HHI_LEVEL, merger.DELTA_LEVEL)
@@ -460,26 +531,36 @@ def corrected_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental loading ----------------------------------------------------------------
 
 
-def incremental_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every delivered batch to a curated table once, in load order; report each batch.
+def incremental_batch_merge(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_groups: int | None = None
+) -> DataFrame:
+    """Apply every delivered batch to a curated table once, in load order; report each listed batch.
 
-    The curated table is published as the view ``market_curated_batches``.
+    The curated table is published as the view ``market_curated_batches``. A run that is
+    given the ``state_dir`` of an earlier one goes on where that one stopped.
     """
     lines = read_market(spark, data_dir)
-    state = new_run_dir(spark, "incremental_batch_merge")
+    batches = read_table(spark, data_dir, "load_batches")
+    state = state_dir or new_run_dir(spark, "incremental_batch_merge")
     ledger = incremental.apply_batches(
-        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda tagged: tagged
+        spark, lines, batches, state, build=lambda tagged: tagged, max_groups=max_groups
     )
     incremental.read_applied(ledger, lines.schema).createOrReplaceTempView("market_curated_batches")
-    return incremental.batch_report(ledger)
+    return incremental.batch_report(ledger, batches)
+
 
+def route_volume_refresh(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_groups: int | None = None
+) -> DataFrame:
+    """The route, carrier and quarter passenger table after every delivered batch has been applied.
 
-def route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route, carrier and quarter passenger table after every delivered batch has been applied."""
+    A run that is given the ``state_dir`` of an earlier one goes on where that one stopped.
+    """
     lines = read_market(spark, data_dir)
-    state = new_run_dir(spark, "route_volume_refresh")
+    state = state_dir or new_run_dir(spark, "route_volume_refresh")
     ledger = incremental.apply_batches(
-        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=incremental.route_volume_delta
+        spark, lines, read_table(spark, data_dir, "load_batches"), state,
+        build=incremental.route_volume_delta, max_groups=max_groups,
     )
     schema = incremental.route_volume_delta(lines).schema
     incremental.compact(ledger, schema, incremental.route_volume_fold)
@@ -503,7 +584,8 @@ def hub_leg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming monitors ------------------------------------------------------------------
 # Each reads the market table as a stream, runs until it has caught up with it and
-# returns the monitor's current table; its checkpoint and sinks live in a new folder.
+# returns the monitor's current table; its checkpoint and sinks live in ``state_dir``, from
+# which a later run goes on, or in a new folder.
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,36 +593,35 @@ def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_stream(spark, f"{data_dir.rstrip('/')}/domestic_market*.parquet")
 
 
-def streaming_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_carrier_totals")
+def streaming_carrier_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_carrier_totals")
     return streaming.carrier_totals(_lines_stream(spark, data_dir), state)
 
 
-def streaming_route_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_route_hhi")
+def streaming_route_hhi(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_route_hhi")
     return streaming.route_hhi(_lines_stream(spark, data_dir), state)
 
 
-def streaming_merger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_merger_screen")
+def streaming_merger_screen(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_merger_screen")
     return streaming.merger_screen(
         _lines_stream(spark, data_dir), state, ACQUIRER, TARGET, SCREEN_START, SCREEN_END, SCHEDULED
     )
 
 
-def streaming_route_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_route_volume_refresh")
-    batches = read_table(spark, data_dir, "load_batches")
-    return streaming.route_volume(_lines_stream(spark, data_dir), batches, state)
+def streaming_route_volume_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_route_volume_refresh")
+    return streaming.route_volume(_lines_stream(spark, data_dir), state)
 
 
-def streaming_batch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_batch_monitor")
+def streaming_batch_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_batch_monitor")
     batches = read_table(spark, data_dir, "load_batches")
     return streaming.batch_monitor(_lines_stream(spark, data_dir), batches, state)
 
 
-def streaming_load_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "streaming_load_month_totals")
+def streaming_load_month_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or new_run_dir(spark, "streaming_load_month_totals")
     return streaming.load_month_totals(_lines_stream(spark, data_dir), state)
 

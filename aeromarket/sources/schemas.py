@@ -89,12 +89,24 @@ LOAD_BATCHES = _fields(
     ("declared_passengers", LONG),
 )
 
+FARE_SURVEY = _fields(
+    ("sample_id", LONG),
+    ("year", INT),
+    ("quarter", INT),
+    ("airline_id", LONG),
+    ("origin_airport_id", LONG),
+    ("dest_airport_id", LONG),
+    ("fare_cents", LONG),
+    ("passengers", LONG),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "domestic_market": DOMESTIC_MARKET,
     "airports": AIRPORTS,
     "carriers": CARRIERS,
     "merger_proposals": MERGER_PROPOSALS,
     "load_batches": LOAD_BATCHES,
+    "fare_survey": FARE_SURVEY,
 }
 
 

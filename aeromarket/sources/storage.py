@@ -50,6 +50,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def spread_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of one partition folder brought together, so that few files hold them.
+
+    Adaptive execution splits large partitions again, so no task gets a whole hot one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+def versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the completely written versions of the table at ``target``, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/version=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+
+
+def new_version_dir(target: str) -> str:
+    """A folder for the next version of the table at ``target``; later versions sort last.
+
+    Readers take the last version that was written completely (``versions``), so a rerun
+    replaces the table and a stopped run leaves the previous one in place.
+    """
+    return f"{target.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -63,10 +87,10 @@ def write_table(
     Reading the written files back cuts the lineage: later stages start from the
     table, not from a recomputation of its plan.
     """
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        spread_for(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     spark = df.sparkSession
     table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     if name:

@@ -29,13 +29,12 @@ def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "domestic_market")
 
 
-def market_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def market_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Market lines read as a stream of Parquet files with the declared schema.
 
     ``path`` is a delivery folder, a glob of delivered files, or one table file;
-    files that appear there later are picked up by the next micro-batch.
+    files that appear there later are picked up by the next micro-batch. A large backlog
+    is read in micro-batches of ``max_files_per_trigger`` files.
     """
     reader = spark.readStream.schema(SCHEMAS["domestic_market"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)

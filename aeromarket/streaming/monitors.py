@@ -81,11 +81,11 @@ def _fold_route_volume(rows: DataFrame) -> DataFrame:
     )
 
 
-def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataFrame:
+def route_volume(stream: DataFrame, state_dir: str) -> DataFrame:
     """Per (year, quarter, airport-id route, carrier, class): passengers, lines and latest batch.
 
     The streaming twin of the batch-by-batch refresh: each micro-batch upserts only
-    the keys its lines touch. Every streamed line of a delivered batch counts, in
+    the keys its lines touch. Every streamed line counts, in
     whichever of the table's files it stands; the checkpoint reads each file once.
     Lines that are delivered a second time in a new file therefore count again. A
     micro-batch reads the table as it stood before it, so a replay after a failure
@@ -93,7 +93,6 @@ def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataF
     loaded last, ties broken by batch id.
     """
     volume = KeyedSink(stream.sparkSession, f"{state_dir}/route_volume", ROUTE_VOLUME_KEY, ROUTE_VOLUME_STATE)
-    delivered = checked_broadcast(batches.select("batch_id").distinct())
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
         # One row per key the lines touch, read twice: to find the keys' current rows and to merge.
@@ -108,8 +107,7 @@ def route_volume(stream: DataFrame, batches: DataFrame, state_dir: str) -> DataF
         volume.write(_fold_route_volume(current.unionByName(delta)), epoch)
         delta.unpersist()
 
-    lines = stream.join(delivered, "batch_id", "left_semi")
-    run_until_caught_up(lines, on_batch, f"{state_dir}/checkpoint", output_mode="append")
+    run_until_caught_up(stream, on_batch, f"{state_dir}/checkpoint", output_mode="append")
     table = volume.table()
     return table.select(
         *ROUTE_VOLUME_KEY, "passengers", "lines", F.col("last").getField("batch_id").alias("last_batch_id")
@@ -324,8 +322,8 @@ def load_month_totals(stream: DataFrame, state_dir: str, late_months: int = 12)
     The stream is counted per (load month, batch), which keeps the distinct batch
     count exact without a distinct aggregate on a stream. A line is late when its
     traffic month lies ``late_months`` or more before its load month. After each
-    micro-batch, months before the newest load month seen are closed and their
-    totals are written to the ``closed`` sink.
+    micro-batch, months before the newest load month seen are closed, and those whose
+    totals the ``closed`` sink doesn't hold yet are written to it.
     """
     spark = stream.sparkSession
     batches_sink = KeyedSink(spark, f"{state_dir}/month_batches", ["load_month", "batch_id"], LOAD_MONTH_BATCHES)
@@ -348,17 +346,12 @@ def load_month_totals(stream: DataFrame, state_dir: str, late_months: int = 12)
     )
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
-        rows = rows.persist()  # read twice: once to store, once for the touched months
         batches_sink.write(rows, epoch)
-        current = batches_sink.table()
-        newest = current.agg(F.max("load_month")).first()[0]
-        if newest is not None:
-            touched = rows.select("load_month").distinct()
-            closed = _month_totals(current.join(touched, "load_month", "left_semi")).where(
-                F.col("load_month") < F.lit(newest)
-            )
-            closed_sink.write(closed, epoch)
-        rows.unpersist()
+        months = _month_totals(batches_sink.table())
+        newest = months.agg(F.max("load_month")).first()[0]
+        closed = months.where(F.col("load_month") < F.lit(newest))
+        closed_sink.write(closed.subtract(closed_sink.table(before=epoch)), epoch)
 
     run_until_caught_up(counted, on_batch, f"{state_dir}/checkpoint")
+    closed_sink.table().createOrReplaceTempView("closed_load_months")
     return _month_totals(batches_sink.table())

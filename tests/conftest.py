@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"].rstrip("/")
-TABLES = ("domestic_market", "airports", "carriers", "merger_proposals", "load_batches")
+TABLES = ("domestic_market", "airports", "carriers", "merger_proposals", "load_batches", "fare_survey")
 
 
 def data_dir(name: str) -> str:
