@@ -4,7 +4,7 @@ Carriers deliver one file of lines per month, later files with late lines and
 corrections that restate earlier figures. The functions here turn those lines
 into the tables analyses read:
 
-* ``rejection_reason`` / ``split_valid``: lines that break the table's rules go
+* ``rejection_reason``: lines that break the table's rules go
   to a quarantine with the first rule they break, the rest load unchanged;
 * ``conform``: names, codes, class and quarter made consistent with the lookups;
 * ``current_snapshot``: the table as currently stated, where the latest batch
@@ -53,18 +53,6 @@ def rejection_reason(month: str = "month", quarter: str = "quarter", cls: str =
     )
 
 
-def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines with all columns unchanged, invalid lines with a ``reason`` column).
-
-    Both sides come from one projection of the input, so a writer that caches or
-    materialises it reads the delivered files once.
-    """
-    tagged = lines.withColumn("reason", rejection_reason())
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    invalid = tagged.where(F.col("reason").isNotNull())
-    return valid, invalid
-
-
 def conform(lines: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Every line conformed to the lookups; one output row per input row.
 
