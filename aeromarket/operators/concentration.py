@@ -97,14 +97,6 @@ def concentration_summary(shared_hhi: DataFrame, level: int = 2500, hhi: str = "
     )
 
 
-HHI_BANDS = (
-    # Concentration bands on the rounded HHI, as antitrust screens name them.
-    ("unconcentrated", None, 1500),
-    ("moderate", 1500, 2500),
-    ("high", 2500, None),
-)
-
-
 def hhi_band(hhi: Column) -> Column:
     """'unconcentrated' below 1500, 'moderate' from 1500 to 2500, 'high' above, else 'undefined'."""
     return (

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromarket.functions.exact import hhi_rounded, hhi_value, mean_round2, percent_round2, wide
@@ -94,6 +94,13 @@ def shared_only(sums: DataFrame, route: Sequence[str] = ROUTE) -> DataFrame:
     return sums.where(cond)
 
 
+def on_shared_routes(vol: DataFrame, a: str, b: str, route: Sequence[str] = ROUTE, firm: str = "airline") -> DataFrame:
+    """The rows of ``vol``, one per route and carrier, on routes where both parties have a line."""
+    w = Window.partitionBy(*route)
+    flags = {"has_a": F.bool_or(F.col(firm) == a).over(w), "has_b": F.bool_or(F.col(firm) == b).over(w)}
+    return shared_only(vol.withColumns(flags), route).drop(*flags)
+
+
 def merger_routes(
     scoped: DataFrame,
     acquirer: str,

@@ -159,14 +159,17 @@ def head_to_head_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairwise_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overlap.pairwise_route_overlap(scheduled(spark, data_dir))
+    # Pairs and each carrier's own count both start from the served routes, so these are written once.
+    served = materialize(overlap.served_routes(scheduled(spark, data_dir)), "served_routes")
+    return overlap.pairwise_route_overlap(served)
 
 
 def carrier_pair_overlap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter and carrier pair: shared scheduled routes, passengers on them and the change."""
-    lines = scheduled(spark, data_dir)
-    quarters = lines.where(F.col("year").isNotNull() & F.col("quarter").isNotNull()).select("year", "quarter")
-    return overlap.carrier_pair_overlap_trend(lines, quarters)
+    lines = scheduled(spark, data_dir).where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+    volume = lines.groupBy("year", "quarter", "airline_id", *overlap.AIRPORT_ROUTE).agg(F.sum("passengers").alias("passengers"))
+    volume = materialize(volume, "quarterly_route_volume")
+    return overlap.carrier_pair_overlap_trend(volume, volume.select("year", "quarter"))
 
 
 def carrier_route_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,13 +233,8 @@ def route_hhi_host_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     Reproduces the figures of a screen run on a database whose integer division
     yields four-place decimals; compare with ``overlap_hhi``, which is exact.
     """
-    scoped = screen_scope(spark, data_dir)
-    vol = conc.route_volume(scoped)
-    host = conc.host_rounded_hhi(vol)
-    shared = merger.shared_only(merger.party_sums(vol, ACQUIRER, TARGET)).select("origin", "dest")
-    return shared.join(host, ["origin", "dest"], "left").select(
-        "origin", "dest", F.col("hhi").alias("hhi")
-    ).orderBy(F.desc_nulls_last("hhi"))
+    vol = merger.on_shared_routes(conc.route_volume(screen_scope(spark, data_dir)), ACQUIRER, TARGET)
+    return conc.host_rounded_hhi(vol).orderBy(F.desc_nulls_last("hhi"))
 
 
 # Merger screens -------------------------------------------------------------------

@@ -16,9 +16,9 @@ def plan_text(df) -> str:
     return utils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_merger_screen_reads_once_with_no_join(spark, sf001):
-    change = jobs.hhi_change(spark, sf001)
-    plan = plan_text(change)
+@pytest.mark.parametrize("report", ["hhi_change", "route_hhi_host_rounding"])
+def test_screens_read_once_with_no_join(spark, sf001, report):
+    plan = plan_text(getattr(jobs, report)(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
     assert "Join" not in plan
 
