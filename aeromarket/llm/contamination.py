@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromarket.llm.text import LETTERS, hashes, shingles, sliced, words
+from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, shingles, sliced, words
 
 BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
@@ -167,7 +167,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least
 
 def _search(docs: DataFrame, items: Items, shingle: int, least: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SMALL_SLICE):
             split = words(pc.ascii_lower(batch["text"]), LETTERS)
             tokens = hashes(split.words)[split.codes]
             single, pairs = running(items.words[low_bits(tokens)]), running(items.pairs[low_bits(shingles(tokens, 2))])

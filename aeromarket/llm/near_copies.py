@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromarket.llm.groups import connected
-from aeromarket.llm.text import SPACED, Split, hashes, mixed, shingles, sliced, words
+from aeromarket.llm.text import SMALL_SLICE, SPACED, Split, hashes, mixed, shingles, sliced, words
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.storage import materialize
 
@@ -70,7 +70,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     """Per document: doc_id, n_shingles, class (a hash of its set, null if empty), signature."""
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SMALL_SLICE):
             sets = shingle_sets(words(pc.ascii_lower(batch["text"]), SPACED), size)
             full = [s for s in sets if len(s)]
             rows = iter(signatures(full) if full else [])
@@ -132,7 +132,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """class and shingles (sorted 64-bit hashes) of the documents whose doc_id is in ``wanted``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SMALL_SLICE):
             sets = shingle_sets(words(pc.ascii_lower(batch["text"]), SPACED), size)
             yield pa.record_batch({
                 "class": pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),

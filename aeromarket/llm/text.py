@@ -18,6 +18,8 @@ import xxhash
 
 #: Bytes of text that a task splits at a time; a longer text is split alone, and whole.
 SLICE_BYTES = 8 << 20
+#: The same for work that gains nothing from more texts at a time, so that it takes less memory.
+SMALL_SLICE = 2 << 20
 
 WHITE_SPACE = b"\t\n\v\f\r "
 
@@ -60,6 +62,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int |
             stop = max(start + 1, int(np.searchsorted(ends, before + (size or SLICE_BYTES), side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the process may go on to other work
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromarket.llm.text import LETTERS, hashes, mixed, sliced, words
+from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, mixed, sliced, words
 from aeromarket.llm.weights import word_weights
 
 #: Labelled documents learnt from, about, for each label; words kept; nearest examples that vote.
@@ -58,7 +58,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     drawn = F.broadcast(known.where(part < rate))  # about 2 * examples rows of two numbers
     rows = docs.select("doc_id", "text").join(drawn, "doc_id").toArrow().combine_chunks()
     groups: dict[tuple[int, ...], Example] = {}
-    for batch in sliced(rows.to_batches()):
+    for batch in sliced(rows.to_batches(), size=SMALL_SLICE):
         split = words(pc.ascii_lower(batch["text"]), LETTERS)
         names, keys = split.words.to_pylist(), hashes(split.words)
         keys = np.stack([keys, mixed(keys), mixed(mixed(keys))])
@@ -159,7 +159,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     known = pa.array(list(weights), pa.string())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SMALL_SLICE):
             split = words(pc.ascii_lower(batch["text"]), LETTERS)
             at = pc.fill_null(pc.index_in(split.words, value_set=known), -1).to_numpy(zero_copy_only=False)[split.codes]
             hits = np.flatnonzero(at >= 0)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromarket.llm.text import LETTERS, sliced, words
+from aeromarket.llm.text import LETTERS, SMALL_SLICE, sliced, words
 
 
 def word_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
@@ -19,7 +19,7 @@ def word_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     known = pa.array(vocabulary, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SMALL_SLICE):
             split = words(pc.ascii_lower(batch["text"]), LETTERS)
             at = pc.fill_null(pc.index_in(split.words, value_set=known), -1).to_numpy(zero_copy_only=False)[split.codes]
             held = np.flatnonzero(at >= 0)
