@@ -1,18 +1,20 @@
 """Scoring texts with a bigram model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are taken over the whole training part. The filter stores a
-count as the whole part of its binary logarithm: an n-gram of level q is entered q times, and
-a reader probes one level after another until one is missing. The filter has a fixed size, so
-it can be sent to every worker whatever the corpus: if not all n-grams fit, those below a
-least level are left to smoothing, as in any model with a count cutoff.
-
-Beside it stands an exact add-one unigram score, from counts joined to each document's words.
+Counts of word pairs are taken over the whole training part. The filter stores a count as the
+whole part of its binary logarithm: a pair of level q is entered q times, and a reader probes
+one level after another until one is missing. The filter is a table of slices by range of
+hashes. Their number grows with the texts and each is sized from the levels counted in it, so
+every pair is entered whatever the corpus. Texts send their pairs to the slices and get the
+counts back, so no worker needs more than one slice at a time.
+
+Counts of single words are exact, as is the add-one unigram score that stands beside the model's.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,10 @@ from aeromarket.llm.text import SPACED, Split, hashes, mixed, per_text, sliced,
 from aeromarket.llm.weights import most_frequent
 from aeromarket.sources.storage import materialize
 
-#: Size of the filter, probes for each entry, and entries at which half of the bits are set.
-FILTER_BITS, PROBES = 1 << 28, 6
-CAPACITY = int(FILTER_BITS * math.log(2) / PROBES)
-SLICES = 64
-#: Occurrences of n-grams that one task merges, about.
-MERGED_AT_ONCE = 1 << 22
+#: Probes for each entry of the filter.
+PROBES = 6
+#: Pairs of words, with repetitions, that one slice of the filter gets, about.
+SLICE_PAIRS = 1 << 21
 #: Words looked up where documents are read, at most; the others are joined.
 FREQUENT = 1 << 18
 #: How many occurrences the unigram estimate counts for beside a context's own.
@@ -43,22 +43,75 @@ def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Exact counts of the words of training texts: word, n; '' counts the ends of texts."""
+def packed(codes: np.ndarray) -> bytes:
+    """Codes as bytes, all lowest ones first; most of the higher ones are 0 and compress well."""
+    return np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def unpacked(content: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+class Part(NamedTuple):
+    """Some texts split into words, and which of them aren't learnt from."""
+
+    part: int
+    doc_id: pa.Array
+    held_out: pa.Array
+    split: Split
+
+
+def split_texts(docs: DataFrame) -> DataFrame:
+    """The words of all texts, a few megabytes of text in each row; split once for all readers."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
         for batch in sliced(batches):
-            split = words(pc.ascii_lower(batch["text"]), SPACED)
-            times = np.bincount(split.codes, minlength=len(split.words))
-            yield pa.record_batch({"word": split.words, "n": pa.array(times, pa.int64())})
-            yield pa.record_batch({"word": pa.array([""]), "n": pa.array([batch.num_rows], pa.int64())})
+            codes, found, bounds = words(pc.ascii_lower(batch["text"]), SPACED)
+            lists = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "words": found}
+            yield pa.record_batch({
+                "part": pa.array([part], pa.int64()), "n_tokens": pa.array([len(codes) + batch.num_rows], pa.int64()),
+                **{name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in lists.items()},
+                "codes": pa.array([packed(codes)], pa.binary()), "bounds": pa.array([packed(bounds)], pa.binary()),
+            })
+            part += 1
+
+    schema = "part bigint, n_tokens bigint, doc_id array<bigint>, held_out array<boolean>, words array<string>, codes binary, bounds binary"
+    return materialize(docs.mapInArrow(split, schema), "text-words")
+
+
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
+    """The rows of ``split_texts``, one by one."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            doc_id, out, found = (batch[c][row].values for c in ("doc_id", "held_out", "words"))
+            codes, bounds = (unpacked(batch[c][row].as_buffer()) for c in ("codes", "bounds"))
+            yield Part(batch["part"][row].as_py(), doc_id, out, Split(codes, found, bounds.astype(np.int64)))
+
+
+def learnt(part: Part, bounds: np.ndarray) -> np.ndarray:
+    """Which tokens belong to training texts."""
+    return np.repeat(~part.held_out.to_numpy(zero_copy_only=False), np.diff(bounds))
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Exact counts of the words of training texts: word, n; '' counts the ends of texts."""
 
-    counted = docs.where(~F.col("held_out")).select("text").mapInArrow(count, "word string, n bigint")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            codes, found, bounds = part.split
+            times = np.bincount(codes[learnt(part, bounds)], minlength=len(found))
+            yield pa.record_batch({"word": found.filter(pa.array(times > 0)), "n": pa.array(times[times > 0], pa.int64())})
+            ends = len(part.held_out) - part.held_out.true_count
+            if ends:
+                yield pa.record_batch({"word": pa.array([""]), "n": pa.array([ends], pa.int64())})
+
+    counted = texts.mapInArrow(count, "word string, n bigint")
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def n_grams(split: Split) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed tokens with an end after each text, the pairs they close, and the texts' bounds.
+def word_pairs(split: Split) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs that each token closes, with an end after each text, and the texts' bounds.
 
     The first token of a text follows the end of another.
     """
@@ -66,7 +119,16 @@ def n_grams(split: Split) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = split.bounds + np.arange(len(split.bounds))
     before = np.roll(tokens, 1)
     before[bounds[:-1]] = END
-    return mixed(tokens), mixed(mixed(before) * np.uint64(3) + tokens), bounds
+    return mixed(mixed(before) * np.uint64(3) + tokens), bounds
+
+
+def by_slice(keys: np.ndarray) -> Iterator[tuple[np.ndarray, list[slice]]]:
+    """Where sorted keys pass from one slice of the filter to the next: slices' numbers and ranges, some at a time."""
+    numbers = (keys >> np.uint64(32)).astype(np.int64)
+    cuts = np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(keys))
+    for at in range(0, len(cuts) - 1, 1024):
+        some = cuts[at : at + 1025]
+        yield numbers[some[:-1]], [slice(a, b) for a, b in zip(some[:-1], some[1:], strict=True)]
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -81,108 +143,91 @@ def level_counts() -> np.ndarray:
 
 
 def entry(keys: np.ndarray, level: int) -> np.ndarray:
-    """Hashes of n-grams at a level, whose halves give the places of all probes."""
+    """Hashes of pairs at a level, whose halves give the places of all probes."""
     return mixed(keys + np.array([level], np.uint64) * END)
 
 
-def position(entries: np.ndarray, probe: int) -> np.ndarray:
-    """The bit within its slice that an entry sets or tests."""
-    return (entries + np.uint64(probe) * ((entries >> np.uint64(32)) | np.uint64(1))) & np.uint64(FILTER_BITS // SLICES - 1)
+def position(entries: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """The bit that an entry sets or tests in a slice of ``size`` bits, a power of 2."""
+    return (entries + np.uint64(probe) * ((entries >> np.uint64(32)) | np.uint64(1))) & np.uint64(size - 1)
 
 
-class CountFilter:
-    """Approximate n-gram counts by membership probes; they are never too low by a level."""
+def filled(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """A slice that holds all keys at their levels, large enough that at most half of its bits are set."""
+    size = 1 << max(6, math.ceil(math.log2(int(level.sum(dtype=np.int64)) * PROBES / math.log(2))))
+    bits = np.zeros(size, bool)
+    for q in range(1, int(level.max()) + 1):
+        entries = entry(keys[level >= q], q)
+        for probe in range(PROBES):
+            bits[position(entries, probe, size)] = True
+    return np.packbits(bits, bitorder="little")
 
-    def __init__(self, bits: np.ndarray, key_bits: int) -> None:
-        self.bits, self.key_bits = bits, key_bits
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts of hashed n-grams; 0 for those not held."""
-        keys = grams >> np.uint64(64 - self.key_bits)
-        found, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        base = (keys >> np.uint64(self.key_bits - 6)) * np.uint64(FILTER_BITS // SLICES)
-        for level in range(1, 64):
-            entries = entry(keys[left], level)
-            for probe in range(PROBES):
-                at = base[left] + position(entries, probe)
-                held = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                left, entries = left[held], entries[held]
-            if not len(left):
-                break
-            found[left] = level
-        return level_counts()[found]
+def held_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Levels of keys in a slice, never too low; 0 for those not held."""
+    found, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(1, 64):
+        entries = entry(keys[left], level)
+        for probe in range(PROBES):
+            at = position(entries, probe, 8 * len(bits))
+            held = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            left, entries = left[held], entries[held]
+        if not len(left):
+            break
+        found[left] = level
+    return found
 
 
-def build_filter(docs: DataFrame, total: int) -> CountFilter:
-    """Count all words and pairs of the training texts and enter those that fit.
+def build_filter(texts: DataFrame, unused: int) -> DataFrame:
+    """Count all pairs of the training texts and enter every one: slice, bits.
 
-    Tasks send their counts as packed arrays by range of hashes, so that no n-gram, however
-    frequent, is more than one entry of each batch.
+    Tasks send their counts as packed arrays by slice, so that no pair, however frequent, is
+    more than one entry of each. Hashes are used without their ``unused`` lowest bits.
     """
-    bucket_bits = min(31, max(6, math.ceil(math.log2(2 * total / MERGED_AT_ONCE + 1))))
-    key_bits = bucket_bits + 32
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            tokens, pairs, _ = n_grams(words(pc.ascii_lower(batch["text"]), SPACED))
-            grams, times = np.unique(np.concatenate([tokens, pairs]) >> np.uint64(64 - key_bits), return_counts=True)
-            buckets = (grams >> np.uint64(32)).astype(np.int64)
-            cuts = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(grams))
-            grams, times = grams.astype("<u4"), times.astype("<u4")
-            for at in range(0, len(cuts) - 1, 1024):
-                part = list(zip(cuts[at : at + 1024], cuts[at + 1 : at + 1025], strict=False))
+        for part in parts(batches):
+            pairs, bounds = word_pairs(part.split)
+            keys, times = np.unique(pairs[learnt(part, bounds)] >> np.uint64(unused), return_counts=True)
+            low, times = keys.astype("<u4"), times.astype("<u4")
+            for numbers, ranges in by_slice(keys):
                 yield pa.record_batch({
-                    "bucket": pa.array([buckets[a] for a, _ in part], pa.int64()),
-                    "keys": pa.array([grams[a:b].tobytes() for a, b in part], pa.binary()),
-                    "times": pa.array([times[a:b].tobytes() for a, b in part], pa.binary()),
+                    "slice": pa.array(numbers), "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()),
+                    "times": pa.array([times[r].tobytes() for r in ranges], pa.binary()),
                 })
 
-    def merge(table: pa.Table) -> pa.Table:
+    def enter(table: pa.Table) -> pa.Table:
         keys, times = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "times"))
         order = np.argsort(keys)
         keys, times = keys[order], times[order].astype(np.int64)
         first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        level = levels(np.add.reduceat(times, first))
-        return pa.table({
-            "bucket": table["bucket"][:1], "keys": pa.array([keys[first].tobytes()], pa.binary()), "levels": pa.array([level.tobytes()], pa.binary()),
-            "held": pa.array([np.bincount(level, minlength=64).tolist()], pa.list_(pa.int64())),
-        })
+        bits = filled(keys[first].astype(np.uint64), levels(np.add.reduceat(times, first)))
+        return pa.table({"slice": table["slice"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
-    counted = docs.where(~F.col("held_out")).select("text").mapInArrow(count, "bucket bigint, keys binary, times binary")
-    merged = materialize(
-        counted.groupBy("bucket").applyInArrow(merge, "bucket bigint, keys binary, levels binary, held array<bigint>"), "n-gram-levels"
-    )
-    held = dict(merged.select(F.posexplode("held")).groupBy("pos").agg(F.sum("col")).collect())  # one row for each level
-    least = next(q for q in range(1, 65) if sum(n * level for level, n in held.items() if level >= q) <= CAPACITY)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, keys, level in zip(*(batch[c].to_pylist() for c in ("bucket", "keys", "levels")), strict=True):
-                level = np.frombuffer(level, np.uint8)
-                kept = level >= least
-                if kept.any():
-                    yield pa.record_batch({
-                        "slice": pa.array([bucket >> (bucket_bits - 6)], pa.int32()), "bucket": pa.array([bucket], pa.int64()),
-                        "keys": pa.array([np.frombuffer(keys, "<u4")[kept].tobytes()], pa.binary()),
-                        "levels": pa.array([level[kept].tobytes()], pa.binary()),
-                    })
+    counted = texts.mapInArrow(count, "slice bigint, keys binary, times binary")
+    return materialize(counted.groupBy("slice").applyInArrow(enter, "slice bigint, bits binary"), "pair-filter")
 
-    def enter(table: pa.Table) -> pa.Table:
-        bits = np.zeros(FILTER_BITS // SLICES, bool)
-        for bucket, keys, level in zip(*(table[c].to_pylist() for c in ("bucket", "keys", "levels")), strict=True):
-            keys, level = np.frombuffer(keys, "<u4").astype(np.uint64) + np.uint64(bucket << 32), np.frombuffer(level, np.uint8)
-            for q in range(1, int(level.max()) + 1):
-                entries = entry(keys[level >= q], q)
-                for probe in range(PROBES):
-                    bits[position(entries, probe)] = True
-        return pa.table({"slice": table["slice"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    entries = merged.mapInArrow(keep, "slice int, bucket bigint, keys binary, levels binary")
-    filled = entries.groupBy("slice").applyInArrow(enter, "slice int, bits binary").collect()  # FILTER_BITS in all
-    bits = np.zeros((SLICES, FILTER_BITS // SLICES // 8), np.uint8)
-    for part, content in filled:
-        bits[part] = np.frombuffer(content, np.uint8)
-    return CountFilter(bits.ravel(), key_bits)
+
+def pair_levels(texts: DataFrame, model: DataFrame, unused: int) -> DataFrame:
+    """Levels of the distinct pairs of each part, in the order of their hashes: part, slice, levels."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            keys = np.unique(word_pairs(part.split)[0] >> np.uint64(unused))
+            low = keys.astype("<u4")
+            for numbers, ranges in by_slice(keys):
+                yield pa.record_batch({
+                    "part": pa.array(np.full(len(numbers), part.part)), "slice": pa.array(numbers),
+                    "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()),
+                })
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        bits = np.frombuffer(held["bits"][0].as_buffer() if held.num_rows else bytes(8), np.uint8)
+        found = [held_levels(bits, np.frombuffer(keys.as_buffer(), "<u4").astype(np.uint64)).tobytes() for keys in asked["keys"]]
+        return pa.table({"part": asked["part"], "slice": asked["slice"], "levels": pa.array(found, pa.binary())})
+
+    asked = texts.mapInArrow(ask, "part bigint, slice bigint, keys binary")
+    return asked.groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, "part bigint, slice bigint, levels binary")
 
 
 def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -193,56 +238,47 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     model's. A null text counts as empty and has its end only. Every row gets a row, and learns
     or is held out on its own, also if it repeats a doc_id.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    counts = word_counts(docs)
+    texts = split_texts(docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")))
+    counts = word_counts(texts)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = most_frequent(counts, frequent).select("word", "n").toArrow().combine_chunks()
     known, times = (common[c].combine_chunks() for c in ("word", "n"))
     ends = counts.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shared = spark.sparkContext.broadcast(build_filter(docs, total))
+    n_tokens = texts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    unused = 32 - min(31, max(6, math.ceil(math.log2(n_tokens / SLICE_PAIRS + 1))))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, model = TaskContext.get().partitionId() << 40, shared.value
-        for batch in sliced(batches):
-            split = words(pc.ascii_lower(batch["text"]), SPACED)
-            at = pc.index_in(split.words, value_set=known)
-            seen = pc.fill_null(times.take(at), 0).to_numpy(zero_copy_only=False)[split.codes]
-            rare = np.flatnonzero(np.asarray(at.is_null())[split.codes])
-            _, pairs, bounds = n_grams(split)
-            single = np.insert(model.counts(mixed(hashes(split.words)))[split.codes], split.bounds[1:], ends)
-            before = np.roll(single, 1)
-            before[bounds[:-1]] = ends
-            both = np.minimum(model.counts(pairs), before)
-            unigram = (single + 1) / (total + distinct + 1)
-            chance = np.log10((both + PRIOR * unigram) / (before + PRIOR))
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            at = np.flatnonzero(pc.index_in(part.split.words, value_set=known).is_null())
             yield pa.record_batch({
-                "row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch["doc_id"], "held_out": batch["held_out"],
-                "n_tokens": pa.array(np.diff(bounds).astype(np.int64)),
-                "n_known": pa.array(per_text((seen > 0).astype(np.int64), split.bounds) + int(ends > 0)),
-                "logs": pa.array(per_text(np.log10(seen + 1.0), split.bounds) + math.log10(ends + 1)),
-                "score": pa.array(per_text(chance, bounds)),
-                "rare": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(rare, split.bounds).astype(np.int32)), split.words.take(pa.array(split.codes[rare]))
-                ),
+                "part": pa.array(np.full(len(at), part.part)), "code": pa.array(at.astype(np.int32)), "word": part.split.words.take(pa.array(at)),
             })
-            row += batch.num_rows
-
-    schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, rare array<string>"
-    found = materialize(docs.mapInArrow(score, schema), "text-scores")
-    rare = (
-        found.select("row", F.explode("rare").alias("word")).join(counts, "word")
-        .select("row", F.lit(1).cast("bigint").alias("n_known"), F.log10(F.col("n") + 1).alias("logs"))
-    )
-    return (
-        found.drop("rare").unionByName(rare, allowMissingColumns=True)
-        .groupBy("row")
-        .agg(*(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "score")), *(F.sum(c).alias(c) for c in ("n_known", "logs")))
-        .select(
-            "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-            (F.col("logs") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score",
-        )
-    )
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        (part,) = parts(texts.to_batches())
+        codes, own, _ = part.split
+        single = pc.fill_null(times.take(pc.index_in(own, value_set=known)), 0).to_numpy(zero_copy_only=False).copy()
+        joined = found.filter(pc.is_valid(found["code"]))
+        single[joined["code"].to_numpy()] = joined["n"].to_numpy()
+        pairs, bounds = word_pairs(part.split)
+        single = np.insert(single[codes], part.split.bounds[1:], ends)
+        before = np.roll(single, 1)
+        before[bounds[:-1]] = ends
+        held = found.filter(pc.is_valid(found["levels"])).sort_by("slice")
+        level = np.frombuffer(b"".join(held["levels"].to_pylist()), np.uint8)
+        both = level_counts()[level][np.unique(pairs >> np.uint64(unused), return_inverse=True)[1]]
+        unigram = (single + 1) / (total + distinct + 1)
+        chance = np.log10((np.minimum(both, before) + PRIOR * unigram) / (before + PRIOR))
+        return pa.table({
+            "doc_id": part.doc_id, "held_out": part.held_out, "n_tokens": pa.array(np.diff(bounds)),
+            "n_known": pa.array(per_text((single > 0).astype(np.int64), bounds)), "train_tokens": pa.array(np.full(len(bounds) - 1, total)),
+            "base_score": pa.array(per_text(np.log10(unigram), bounds)), "score": pa.array(per_text(chance, bounds)),
+        })
+
+    joined = texts.mapInArrow(rare, "part bigint, code int, word string").join(counts, "word").drop("word")
+    found = pair_levels(texts, build_filter(texts, unused), unused).unionByName(joined, allowMissingColumns=True)
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
