@@ -171,3 +171,30 @@ def low_fare_loss(survey: DataFrame, proposals: DataFrame, carriers: DataFrame)
     )
     rise = 100 * (F.col("lowest_other_fare") - F.col("target_fare")) / F.col("target_fare")
     return compared.withColumn("rise_pct", F.greatest(rise, F.lit(0.0)))
+
+
+def latest_fares(scheduled: DataFrame, survey: DataFrame) -> DataFrame:
+    """Every carrier's passengers per route and quarter, with its latest fare known by then.
+
+    A fare counts from its own quarter on, however old, so later ones never change a row. Both
+    tables are reduced to one row for each quarter first; what is sorted for a carrier and route
+    is no longer than the time that the tables span.
+    """
+    service = ["airline_id", *AIRPORT_ROUTE]
+    month = F.col("month").between(1, 12)
+    traffic = scheduled.where(month).select(
+        *service, (F.col("year") * 4 + F.floor((F.col("month") + 2) / 3) - 1).cast("int").alias("at"), F.coalesce("passengers", F.lit(0)).alias("v")
+    ).groupBy(*service, "at").agg(F.sum("v").alias("passengers"))
+    fares = mean_fares(survey.where(F.col("quarter").between(1, 4)).withColumn("at", quarter_index()), [*service, "at"])
+    both = traffic.join(fares, [*service, "at"], "full")
+    known = F.when(F.col("mean_fare").isNotNull(), F.struct("mean_fare", "at"))
+    so_far = Window.partitionBy(*service).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("fare", F.last(known, ignorenulls=True).over(so_far)).where("passengers is not null")
+
+    def year(at: Column) -> Column:
+        return F.floor(at / 4).cast("int")
+
+    return found.select(
+        year(F.col("at")).alias("year"), (F.col("at") % 4 + 1).cast("int").alias("quarter"), *service, "passengers", "fare.mean_fare",
+        year(F.col("fare.at")).alias("fare_year"), (F.col("fare.at") % 4 + 1).cast("int").alias("fare_quarter"),
+    )

@@ -223,3 +223,19 @@ def class_mix_by_carrier(fact: DataFrame) -> DataFrame:
     return agg.withColumn(
         "passenger_pct", F.when(total != 0, F.col("passengers").cast("double") * 100.0 / total)
     )
+
+
+def traffic_subtotals(lines: DataFrame) -> DataFrame:
+    """Lines, passengers, freight and mail by year, carrier and class, with all subtotals and the grand total.
+
+    A key that a row sums over is NULL there and its flag is true; a class that is NULL in the
+    lines is a value of its own, with a false flag. Lines are reduced to one row for each
+    combination of keys before these are summed in all eight ways, so only few rows multiply.
+    """
+    keys = {"all_years": "year", "all_carriers": "airline_id", "all_classes": "class"}
+    sums = ("passengers", "freight", "mail")
+    single = lines.groupBy(*keys.values()).agg(F.count(F.lit(1)).alias("lines"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    # The grand total of an empty table has no line, and so no row.
+    return single.cube(*keys.values()).agg(
+        *[(F.grouping(key) == 1).alias(flag) for flag, key in keys.items()], *[F.sum(c).alias(c) for c in ("lines", *sums)]
+    ).where("lines > 0").select(*keys, *keys.values(), "lines", *sums)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aeromarket.functions.exact import mean_round2
 from aeromarket.functions.periods import scope
 from aeromarket.operators import concentration as conc
-from aeromarket.operators import approx, curation, fares, merger, network, overlap, quality, ranking, requests, traffic, trends
+from aeromarket.operators import approx, curation, fares, margins, merger, merger_effect, network, overlap, quality, ranking, requests, shifts, traffic, trends
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.plans import incremental, views
 from aeromarket.sources.storage import materialize, new_run_dir, new_version_dir, path_exists, spread_for, write_table
@@ -375,6 +375,38 @@ def fare_concentration_regression(spark: SparkSession, data_dir: str) -> DataFra
     return fares.fare_concentration(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"))
 
 
+def merger_fare_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merger request, how fares on shared routes changed afterwards, against similar routes it didn't touch.
+
+    The affected routes and their matches are saved as the view ``merger_route_matches``.
+    """
+    carriers = read_table(spark, data_dir, "carriers")
+    quarters = merger_effect.request_quarters(read_table(spark, data_dir, "merger_proposals"), carriers)
+    changes = merger_effect.route_changes(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"), quarters, carriers)
+    matches = merger_effect.match_routes(materialize(changes, "route-changes"))
+    return merger_effect.fare_effect(write_table(matches, new_run_dir(spark, "merger_route_matches"), "merger_route_matches"))
+
+
+def fare_error_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean fare per route and year with its 95% error margins."""
+    return margins.fare_margins(read_table(spark, data_dir, "fare_survey"))
+
+
+def traffic_latest_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's traffic per route and quarter with the latest fare known by then."""
+    return fares.latest_fares(scheduled(spark, data_dir), read_table(spark, data_dir, "fare_survey"))
+
+
+def route_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters in which a route's traffic moved to a lastingly different level."""
+    return shifts.level_shifts(scheduled(spark, data_dir))
+
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by year, carrier and class with all subtotals and the grand total."""
+    return traffic.traffic_subtotals(read_market(spark, data_dir))
+
+
 # Data quality -----------------------------------------------------------------------
 
 
