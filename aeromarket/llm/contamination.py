@@ -3,7 +3,7 @@
 For each benchmark item, every place of a text where as many words follow is a window. Most
 windows hold too many pairs of words that no item has to be a copy, and are passed over by that
 count. The others get a 64-bit SimHash of their words. Its four blocks are looked up among the items'
-blocks with up to three bits changed: fingerprints within 15 bits always agree that far in a
+blocks with up to four bits changed: fingerprints within 19 bits always agree that far in a
 block. What is found counts once the weighted five-word shingles are alike enough.
 """
 
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, shingles, sliced, words
 
-BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 3
+BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 4
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 #: Items searched for in one pass over the documents, about.
-ITEMS_AT_ONCE = 4096
+ITEMS_AT_ONCE = 1024
 PAIR_BITS = 22
 #: Windows fingerprinted at a time.
 WINDOWS_AT_ONCE = 1 << 15
@@ -151,8 +151,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least
     A row for each document and item, with the place of the best window (words count from 0; of
     equal ones the first). Words are runs of digits and letters in lower case. Documents
     without a passage have no row, nor have null and empty texts or items. Items with fewer words
-    than a shingle are one shingle.
+    than a shingle are one shingle. Items without an item_id couldn't be named and are left out.
     """
+    benchmark = benchmark.where("item_id is not null")
     total = benchmark.count()
     parts = max(1, -(-total // ITEMS_AT_ONCE))
     found = None

@@ -9,6 +9,7 @@ parts. Everything here is SQL expressions, so texts stay within Spark's own exec
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 STRONG = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 WEAK = {
     "account": r"""(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""",
-    "endpoint": r"""(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}""",
+    "endpoint": r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.:-]*://[^\s"'<>]{4,}""",
     "key": r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=])",
 }
 KINDS = [*STRONG, *WEAK]
@@ -31,9 +32,32 @@ PARTS = {"assign": "proof", "access": "who", "hex": "proof", "account": "who", "
 #: Least length of an assigned value, and characters within which parts belong together.
 LEAST_VALUE, SCOPE = 12, 200
 
+SPANS = "array<struct<first:int,rank:int,last:int,kind:string>>"
+#: Items folded at a time; even, as pieces outside and inside a match take turns.
+SLICE = 256
+
 MARK, STAND_IN = "\x01", "\x02"
 
 
+def folded(items: Column, fold: Callable[[Column, Column], Column], start: Column) -> Column:
+    """Fold an array by slices of SLICE items: ``fold(state, slice)`` gives the next state.
+
+    A list that grows by one item at a time is copied as often, which takes the square of its
+    length. This way only a slice's own list is.
+    """
+
+    def cut(whole: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / SLICE).cast("int"))
+        return F.when(F.size(whole) > 0, F.transform(places, lambda i: F.slice(whole, i * SLICE + 1, SLICE))).otherwise(F.array())
+
+    return F.aggregate(once(items, cut), start, fold)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, kind: str) -> Column:
     """Places of a kind's pattern: array of (first, rank, last, kind), in code points, last exclusive.
 
@@ -43,8 +67,7 @@ def spans(text: Column, kind: str) -> Column:
     pattern = (STRONG | WEAK)[kind]
     marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(STAND_IN)), F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
     pieces = F.when(F.contains(marked, F.lit(MARK)), F.split(marked, MARK)).otherwise(F.array().cast("array<string>"))
-    none = F.array().cast("array<struct<first:int,rank:int,last:int,kind:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+    none = F.array().cast(SPANS)
 
     def step(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece)
@@ -55,7 +78,12 @@ def spans(text: Column, kind: str) -> Column:
         found = F.when(valid, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), found.alias("found"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    def fold(state: Column, some: Column) -> Column:
+        # A slice has an even number of pieces, so each begins outside a match.
+        own = F.aggregate(some, F.struct(state["at"].alias("at"), F.lit(False).alias("inside"), none.alias("found")), step)
+        return once(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["found"], F.array(o["found"])).alias("found")))
+
+    return F.flatten(folded(pieces, fold, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found")))["found"])
 
 
 def listed(found: Column) -> Column:
@@ -120,17 +148,24 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 def masked(text: Column, found: Column, mask: str) -> Column:
     """``text`` with ``mask`` in place of the spans; those that overlap get one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+    none = F.array().cast("array<string>")
+
+    def fold(state: Column, some: Column) -> Column:
+        # To find a place in a text takes as long as what lies before it, so a slice has a text of its own.
+        end = F.greatest(state["at"], F.array_max(F.transform(some, lambda s: s["last"])))
+        return once(F.substring(text, state["at"] + 1, end - state["at"]), lambda part: replaced(state, some, part, end))
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.array(F.substring(text, state["at"] + 1, span["first"] - state["at"]), F.lit(mask))
-        kept = F.when(span["first"] >= state["at"], F.concat(state["kept"], before)).otherwise(state["kept"])
-        return F.struct(F.greatest(state["at"], span["last"]).alias("at"), kept.alias("kept"))
+    def replaced(before: Column, some: Column, part: Column, end: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            clear = F.array(F.substring(part, state["at"] - before["at"] + 1, span["first"] - state["at"]), F.lit(mask))
+            kept = F.when(span["first"] >= state["at"], F.concat(state["kept"], clear)).otherwise(state["kept"])
+            return F.struct(F.greatest(state["at"], span["last"]).alias("at"), kept.alias("kept"))
 
-    def rest(state: Column) -> Column:
-        return F.concat(F.array_join(state["kept"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+        own = F.aggregate(some, F.struct(before["at"].alias("at"), none.alias("kept")), step, lambda s: F.array_join(s["kept"], ""))
+        return F.struct(end.alias("at"), F.concat(before["kept"], F.array(own)).alias("kept"))
 
-    return F.aggregate(F.array_sort(found), start, step, rest)
+    whole = folded(F.array_sort(found), fold, F.struct(F.lit(0).alias("at"), none.alias("kept")))
+    return once(whole, lambda s: F.concat(F.array_join(s["kept"], ""), F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:

@@ -144,10 +144,10 @@ class BlockMaxIndex:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
-    """Per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on), telling, nearest.
+    """Per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on), telling, nearest, row_hash.
 
     telling are the text's words that the score rests on, nearest the labelled documents most
-    like it. A text without such words, also a null or empty one, gets the share of toxic
+    like it, row_hash is xxhash64 of doc_id and text. A text without such words, also a null or empty one, gets the share of toxic
     examples among those like it. Without any usable label all scores are 0. Every row gets a
     row, also rows that repeat a doc_id.
     """
@@ -172,11 +172,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": pa.array(scores, pa.float64()),
                 "predicted": pa.array((scores >= 0.5).astype(np.int32)), "telling": pa.array([sorted(c) for c in counts], pa.list_(pa.string())),
-                "nearest": pa.array([near for _, near in found], pa.list_(pa.int64())),
+                "nearest": pa.array([near for _, near in found], pa.list_(pa.int64())), "row_hash": batch["row_hash"],
             })
 
-    schema = "doc_id bigint, held_out boolean, score double, predicted int, telling array<string>, nearest array<bigint>"
-    return docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")).mapInArrow(score, schema)
+    schema = "doc_id bigint, held_out boolean, score double, predicted int, telling array<string>, nearest array<bigint>, row_hash bigint"
+    rows = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"), F.xxhash64("doc_id", "text").alias("row_hash"))
+    return rows.mapInArrow(score, schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
