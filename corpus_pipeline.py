@@ -7,7 +7,7 @@ stage. All stages but the last return documents in their original columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromarket.llm.contamination import find_passages
@@ -19,16 +19,26 @@ from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.storage import materialize
 
 
+def row_hash() -> Column:
+    """What tells documents apart: ids may be missing or repeated, so the text counts too."""
+    return F.xxhash64("doc_id", "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in ``rejected``; those without an id stay."""
-    ids = checked_broadcast(materialize(rejected.select("doc_id").distinct(), "rejected"))
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose row hash isn't the first column of ``rejected``."""
+    hashes = checked_broadcast(materialize(rejected.toDF("rejected_hash").distinct(), "rejected"))
+    return docs.join(hashes, row_hash() == F.col("rejected_hash"), "left_anti")
+
+
+def by_hash(docs: DataFrame) -> DataFrame:
+    """The texts, with row hashes for ids."""
+    return docs.select(row_hash().alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't predicted to be toxic."""
     scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return without(docs, scores.where("predicted = 1"))
+    return without(docs, scores.where("predicted = 1").select("row_hash"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +46,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of rows that repeat doc_id and text one stays too.
     """
-    kept = without(docs, near_copies(docs).where("not kept"))
-    again = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    again = checked_broadcast(materialize(again, "repeated-ids"))
-    repeated = kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(repeated)
+    kept = without(docs, near_copies(by_hash(docs)).where("not kept").select("doc_id"))
+    again = kept.groupBy(row_hash().alias("repeated_hash")).count().where("count > 1").select("repeated_hash")
+    again = checked_broadcast(materialize(again, "repeated-rows"))
+    same = row_hash() == F.col("repeated_hash")
+    repeated = kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, same, "left_anti").unionByName(repeated)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return without(docs, find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return without(docs, find_passages(by_hash(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
