@@ -96,7 +96,7 @@ def current_snapshot(lines: DataFrame, key: Sequence[str] = NATURAL_KEY) -> Data
 
     For each key (NULL a value of its own) the winning batch is the one with the
     latest ``loaded_at`` among the batches holding lines of that key, ties to the
-    larger ``batch_id``; its lines replace all others of the key, and lines
+    larger ``batch_id`` (lines without one are a batch, the smallest); its lines replace all others of the key, and lines
     identical in every column appear once. Applying the batches one by one as
     upserts gives the same table, so the snapshot is computed in one pass:
 
@@ -114,7 +114,6 @@ def current_snapshot(lines: DataFrame, key: Sequence[str] = NATURAL_KEY) -> Data
     for k in key:
         c = distinct[k].eqNullSafe(winners[k])
         cond = c if cond is None else cond & c
-    cond = cond & (distinct["loaded_at"] == winners["_winner"]["loaded_at"]) & (
-        distinct["batch_id"] == winners["_winner"]["batch_id"]
-    )
+    for c in ("loaded_at", "batch_id"):
+        cond = cond & distinct[c].eqNullSafe(winners["_winner"][c])
     return distinct.join(winners, cond, "left_semi")

@@ -124,7 +124,7 @@ def apply_batches(
     """Apply every pending batch, a group at a time in load order; returns the ledger.
 
     A batch that the list lacks is applied as of its latest line, and isn't applied again
-    when it is listed later.
+    when it is listed later. Lines without a batch_id are such a batch of their own.
 
     ``build`` turns lines tagged with their ``group`` into what is stored for the
     groups (the lines themselves, or an aggregate that keeps ``group`` among its
@@ -133,16 +133,16 @@ def apply_batches(
     """
     shared_root(spark)
     ledger = BatchLedger(spark, state_dir)
-    done = ledger.entries().select("batch_id")
+    done = ledger.entries().select(F.col("batch_id").alias("done"))
     found = lines.groupBy("batch_id").agg(
         F.max("loaded_at").alias("last_line"),
         F.count(F.lit(1)).alias("loaded_rows"),
         F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("loaded_passengers"),
-    ).where(F.col("batch_id").isNotNull())
+    )
     pending = (
-        batches.select("batch_id", "loaded_at").dropDuplicates(["batch_id"])
+        batches.where("batch_id is not null").select("batch_id", "loaded_at").dropDuplicates(["batch_id"])
         .join(found, "batch_id", "full_outer")
-        .join(done, "batch_id", "left_anti")
+        .join(done, F.col("batch_id").eqNullSafe(F.col("done")), "left_anti")
         .select(
             "batch_id",
             F.coalesce("loaded_at", "last_line").alias("loaded_at"),
@@ -159,8 +159,8 @@ def apply_batches(
     if numbered.isEmpty():
         return ledger
 
-    tags = checked_broadcast(numbered.select("batch_id", "group"))
-    tagged = lines.join(tags, "batch_id")
+    tags = checked_broadcast(numbered.select(F.col("batch_id").alias("tagged"), "group"))
+    tagged = lines.join(tags, F.col("batch_id").eqNullSafe(F.col("tagged"))).drop("tagged")
     run = f"{ledger.state_dir}/data/run={uuid.uuid4().hex}"
     spread_for(build(tagged), ["group"]).write.mode("errorifexists").partitionBy("group").parquet(run)
 

@@ -512,8 +512,12 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     else:  # no line is valid
         curated = spark.createDataFrame([], lines.schema)
     curated.createOrReplaceTempView("market_curated")
+    stored = tagged.drop("load_status").schema
     if path_exists(spark, f"{run}/load_status=rejected"):
-        spark.read.parquet(f"{run}/load_status=rejected").createOrReplaceTempView("market_quarantine")
+        rejected = spark.read.schema(stored).parquet(f"{run}/load_status=rejected")
+    else:
+        rejected = spark.createDataFrame([], stored)
+    rejected.createOrReplaceTempView("market_quarantine")
     return curated
 
 
@@ -541,10 +545,12 @@ def current_market_snapshot(spark: SparkSession, data_dir: str, state_dir: str |
     """
     lines = read_market(spark, data_dir)
     state = state_dir or new_run_dir(spark, "current_market_snapshot")
-    ledger = incremental.apply_batches(
-        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=lambda tagged: tagged
-    )
-    incremental.compact(ledger, lines.schema, curation.current_snapshot, min_groups=1)
+    batches = read_table(spark, data_dir, "load_batches")
+    if incremental.BatchLedger(spark, state).committed_runs():
+        ledger = incremental.apply_batches(spark, lines, batches, state, build=lambda tagged: tagged)
+        incremental.compact(ledger, lines.schema, curation.current_snapshot, min_groups=1)
+    else:  # all batches are one group, stored as the snapshot that it is
+        ledger = incremental.apply_batches(spark, lines, batches, state, build=curation.current_snapshot, group_size=1 << 62)
     return incremental.read_applied(ledger, lines.schema)
 
 

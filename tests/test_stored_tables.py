@@ -55,6 +55,27 @@ def test_the_stored_snapshot_replaces_lines_that_a_later_batch_restates(spark, t
     assert _rows(stated.select("airline_id", "passengers")) == [(1, 90), (2, 100)]
 
 
+def test_lines_without_a_batch_count_once(spark, tmp_path):
+    folder, merged, volumes, snapshot = (str(tmp_path / n) for n in ("data", "merged", "volumes", "snapshot"))
+    _deliver(spark, folder, market(spark, [{"batch_id": 1}, {"batch_id": None, "airline_id": 2, "passengers": 7}]), _batches(spark, 1))
+    for _ in range(2):
+        jobs.incremental_batch_merge(spark, folder, merged)
+        assert spark.table("market_curated_batches").where("batch_id is null").count() == 1
+        assert _rows(jobs.route_volume_refresh(spark, folder, volumes).select("passengers")) == [(100,), (7,)]
+        stated = jobs.current_market_snapshot(spark, folder, snapshot)
+        assert _rows(stated.select("airline_id", "passengers")) == [(1, 100), (2, 7)]
+
+
+def test_a_load_without_rejections_empties_the_quarantine(spark, tmp_path):
+    bad, good = str(tmp_path / "bad"), str(tmp_path / "good")
+    _deliver(spark, bad, market(spark, [{"month": 13}]), _batches(spark, 1))
+    _deliver(spark, good, market(spark, [{}]), _batches(spark, 1))
+    jobs.market_load(spark, bad)
+    assert spark.table("market_quarantine").count() == 1
+    jobs.market_load(spark, good)
+    assert spark.table("market_quarantine").count() == 0 and "reason" in spark.table("market_quarantine").columns
+
+
 def test_a_rerun_replaces_the_conformed_table(spark, tmp_path):
     target = str(tmp_path / "conformed")
     first = jobs.market_conformed(spark, data_dir("sf0.001"), target).count()
