@@ -2,10 +2,10 @@
 
 Counts of word pairs are taken over the whole training part. The filter stores a count as the
 whole part of its binary logarithm: a pair of level q is entered q times, and a reader probes
-one level after another until one is missing. The filter is a table of slices by range of
+one level after another until one is missing. The filter is cut into slices by range of
 hashes. Their number grows with the texts and each is sized from the levels counted in it, so
-every pair is entered whatever the corpus. Texts send their pairs to the slices and get the
-counts back, so no worker needs more than one slice at a time.
+every pair is entered whatever the corpus. Texts send their pairs to the slices once, to be
+counted and looked up, so no worker needs more than one slice at a time.
 
 Counts of single words are exact, as is the add-one unigram score that stands beside the model's.
 """
@@ -178,56 +178,38 @@ def held_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def build_filter(texts: DataFrame, unused: int) -> DataFrame:
-    """Count all pairs of the training texts and enter every one: slice, bits.
+def pair_levels(texts: DataFrame, unused: int) -> DataFrame:
+    """Levels of the distinct pairs of each part, in the order of their hashes: part, slice, levels.
 
-    Tasks send their counts as packed arrays by slice, so that no pair, however frequent, is
-    more than one entry of each. Hashes are used without their ``unused`` lowest bits.
+    Each part sends its pairs once, with how often they stand in its training texts. The task of
+    a slice enters them all into the filter and then answers every part from it. So no pair,
+    however frequent, is more than one entry of each part. Hashes are used without their
+    ``unused`` lowest bits.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             pairs, bounds = word_pairs(part.split)
-            keys, times = np.unique(pairs[learnt(part, bounds)] >> np.uint64(unused), return_counts=True)
-            low, times = keys.astype("<u4"), times.astype("<u4")
+            keys, at = np.unique(pairs >> np.uint64(unused), return_inverse=True)
+            low, times = keys.astype("<u4"), np.bincount(at[learnt(part, bounds)], minlength=len(keys))
             for numbers, ranges in by_slice(keys):
                 yield pa.record_batch({
-                    "slice": pa.array(numbers), "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()),
-                    "times": pa.array([times[r].tobytes() for r in ranges], pa.binary()),
+                    "part": pa.array(np.full(len(numbers), part.part)), "slice": pa.array(numbers),
+                    "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()), "times": pa.array([packed(times[r]) for r in ranges], pa.binary()),
                 })
 
-    def enter(table: pa.Table) -> pa.Table:
-        keys, times = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "times"))
-        order = np.argsort(keys)
+    def answer(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(keys.as_buffer(), "<u4") for keys in table["keys"]]
+        keys, times = np.concatenate(asked), np.concatenate([unpacked(t.as_buffer()) for t in table["times"]])
+        order = np.flatnonzero(times)[np.argsort(keys[times > 0])]
         keys, times = keys[order], times[order].astype(np.int64)
         first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        bits = filled(keys[first].astype(np.uint64), levels(np.add.reduceat(times, first)))
-        return pa.table({"slice": table["slice"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
-
-    counted = texts.mapInArrow(count, "slice bigint, keys binary, times binary")
-    return materialize(counted.groupBy("slice").applyInArrow(enter, "slice bigint, bits binary"), "pair-filter")
-
-
-def pair_levels(texts: DataFrame, model: DataFrame, unused: int) -> DataFrame:
-    """Levels of the distinct pairs of each part, in the order of their hashes: part, slice, levels."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            keys = np.unique(word_pairs(part.split)[0] >> np.uint64(unused))
-            low = keys.astype("<u4")
-            for numbers, ranges in by_slice(keys):
-                yield pa.record_batch({
-                    "part": pa.array(np.full(len(numbers), part.part)), "slice": pa.array(numbers),
-                    "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()),
-                })
-
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        bits = np.frombuffer(held["bits"][0].as_buffer() if held.num_rows else bytes(8), np.uint8)
-        found = [held_levels(bits, np.frombuffer(keys.as_buffer(), "<u4").astype(np.uint64)).tobytes() for keys in asked["keys"]]
-        return pa.table({"part": asked["part"], "slice": asked["slice"], "levels": pa.array(found, pa.binary())})
+        bits = filled(keys[first].astype(np.uint64), levels(np.add.reduceat(times, first))) if len(keys) else np.zeros(8, np.uint8)
+        found = [held_levels(bits, some.astype(np.uint64)).tobytes() for some in asked]
+        return pa.table({"part": table["part"], "slice": table["slice"], "levels": pa.array(found, pa.binary())})
 
-    asked = texts.mapInArrow(ask, "part bigint, slice bigint, keys binary")
-    return asked.groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, "part bigint, slice bigint, levels binary")
+    sent = texts.mapInArrow(send, "part bigint, slice bigint, keys binary, times binary")
+    return sent.groupBy("slice").applyInArrow(answer, "part bigint, slice bigint, levels binary")
 
 
 def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -276,7 +258,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         })
 
     joined = texts.mapInArrow(rare, "part bigint, code int, word string").join(counts, "word").drop("word")
-    found = pair_levels(texts, build_filter(texts, unused), unused).unionByName(joined, allowMissingColumns=True)
+    found = pair_levels(texts, unused).unionByName(joined, allowMissingColumns=True)
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(score, schema)
 
