@@ -74,13 +74,19 @@ def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.drop("unit"), materialize(merged, "distinct-vectors")
 
 
-def fit_cells(distinct: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Centres of a spherical k-means on a sample drawn by hash."""
+def freedom(offsets: np.ndarray) -> float:
+    """In how many directions vectors vary: their dimensions if all vary alike, fewer if some hardly do."""
+    products = offsets.T @ offsets
+    return float(np.trace(products) ** 2 / max(1e-300, (products**2).sum()))
+
+
+def fit_cells(distinct: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
+    """Centres of a spherical k-means on a sample drawn by hash, and the freedom of the vectors around them."""
     total = distinct.count()
     drawn = distinct.where(F.pmod(F.xxhash64("copy"), F.lit(1 << 30)) < F.lit(int(min(1.0, sample / max(1, total)) * (1 << 30))))
     rows = [np.frombuffer(r[0]) for r in drawn.orderBy("copy").select("unit").collect()]
     if not rows:
-        return np.zeros((1, 0))
+        return np.zeros((1, 0)), 1.0
     width = np.bincount([len(r) for r in rows]).argmax()
     points = np.stack([r for r in rows if len(r) == width])
     k = min(MOST_CELLS, len(points), max(1, total // CELL_ROWS))
@@ -91,21 +97,21 @@ def fit_cells(distinct: DataFrame, sample: int = SAMPLE) -> np.ndarray:
         np.add.at(sums, home, points)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(lengths > 1e-9, sums / np.maximum(lengths, 1e-9), centres)
-    return centres
+    return centres, freedom(points - centres[(points @ centres.T).argmax(axis=1)])
 
 
-def visited(points: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def visited(points: np.ndarray, centres: np.ndarray, cosine: float, directions: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and all cells that vectors linked with it may belong to.
 
     A vector at the least cosine leads over a border if its direction makes up for the
     difference of the two centres' cosines; how much a random direction does depends on the
-    distance of the centres and the number of dimensions.
+    distance of the centres and the number of ``directions`` in which vectors vary.
     """
     near = points @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     slope = math.sqrt(1 - cosine * cosine) / cosine
-    reach = slope * apart[home] * min(1.0, REACH / math.sqrt(max(1, points.shape[1])))
+    reach = slope * apart[home] * min(1.0, REACH / math.sqrt(max(1.0, directions)))
     return home, near.max(axis=1, keepdims=True) - near <= reach
 
 
@@ -124,7 +130,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     either, has no component and is kept. Rows that repeat a vec_id are vectors of their own.
     """
     rows, distinct = distinct_vectors(vectors)
-    centres = fit_cells(distinct)
+    centres, directions = fit_cells(distinct)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +140,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             fits = np.array([len(p) == centres.shape[1] for p in points])
             home, near = np.zeros(len(points), np.int64), np.zeros((len(points), len(centres)), bool)
             if fits.any():
-                home[fits], near[fits] = visited(np.stack([p for p, ok in zip(points, fits, strict=True) if ok]), centres, cosine)
+                home[fits], near[fits] = visited(np.stack([p for p, ok in zip(points, fits, strict=True) if ok]), centres, cosine, directions)
             near[np.arange(len(points)), home] = True
             row, cell = np.nonzero(near)
             taken = batch.take(pa.array(row))

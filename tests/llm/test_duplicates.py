@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeromarket.llm import near_copies, near_vectors
@@ -116,3 +117,15 @@ def test_passages_equal_comparing_all_windows(spark, odd_texts):
     short = {i for i, t in enumerate(texts) if len(split(t)) <= 5000}
     assert {(r.doc_id, r.item_id): (r.first_word, round(r.similarity, 9)) for r in found if r.doc_id in short} == wanted
     assert find_passages(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
+
+
+def test_links_across_cells_of_vectors_with_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 50)
+    rng = np.random.default_rng(0)
+    directions, points = rng.normal(size=(6, 768)), rng.normal(size=(1250, 6))
+    vectors = np.vstack([points, points + 0.3 * rng.normal(size=points.shape)]) @ directions
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors)), "label": np.ones(len(vectors), np.int64)}
+    found = sum(r.n_links for r in near_vectors.linked_vectors(spark.createDataFrame(pa.table(columns))).select("n_links").collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert 0.99 * linked <= found <= linked + 2
