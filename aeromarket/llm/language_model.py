@@ -184,7 +184,7 @@ def pair_levels(texts: DataFrame, unused: int) -> DataFrame:
     Each part sends its pairs once, with how often they stand in its training texts. The task of
     a slice enters them all into the filter and then answers every part from it. So no pair,
     however frequent, is more than one entry of each part. Hashes are used without their
-    ``unused`` lowest bits.
+    ``unused`` lowest bits and sent as the steps from one to the next, which compress better.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +195,11 @@ def pair_levels(texts: DataFrame, unused: int) -> DataFrame:
             for numbers, ranges in by_slice(keys):
                 yield pa.record_batch({
                     "part": pa.array(np.full(len(numbers), part.part)), "slice": pa.array(numbers),
-                    "keys": pa.array([low[r].tobytes() for r in ranges], pa.binary()), "times": pa.array([packed(times[r]) for r in ranges], pa.binary()),
+                    "keys": pa.array([packed(np.diff(low[r], prepend=low[:1] * 0)) for r in ranges], pa.binary()), "times": pa.array([packed(times[r]) for r in ranges], pa.binary()),
                 })
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(keys.as_buffer(), "<u4") for keys in table["keys"]]
+        asked = [np.cumsum(unpacked(steps.as_buffer()).view("<u4"), dtype=np.uint32) for steps in table["keys"]]
         keys, times = np.concatenate(asked), np.concatenate([unpacked(t.as_buffer()) for t in table["times"]])
         order = np.flatnonzero(times)[np.argsort(keys[times > 0])]
         keys, times = keys[order], times[order].astype(np.int64)
