@@ -8,6 +8,7 @@ done once per distinct token and not once per token.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -49,6 +50,14 @@ class Split(NamedTuple):
     bounds: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as the process may wait long or go on to other work."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` (SLICE_BYTES) bytes of text; nulls in ``column`` become empty."""
     for batch in batches:
@@ -62,7 +71,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int |
             stop = max(start + 1, int(np.searchsorted(ends, before + (size or SLICE_BYTES), side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-    pa.default_memory_pool().release_unused()  # the process may go on to other work
+    release_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
