@@ -7,6 +7,7 @@ words agree on are compared word by word, and count only with the notice's key p
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,40 +23,63 @@ from aeromarket.llm.weights import word_weights
 #: Phrases that count wherever their words follow each other, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by label: their wording, and the phrases that must be there.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", ["apache license"]),
-    "mit": ("released under the mit license", ["mit license"]),
-    "mit-terms": (
+#: Notices: label, wording, and the phrases that must be there.
+NOTICES = [
+    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license"]),
+    ("mit", "released under the mit license", ["mit license"]),
+    (
+        "mit-terms",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files to deal in the software without restriction",
         ["hereby granted free of charge", "without restriction"],
     ),
-    "isc": (
+    (
+        "isc",
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
         ["with or without fee"],
     ),
-    "bsd": (
+    (
+        "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met",
         ["source and binary forms"],
     ),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", ["general public license version 2"]),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", ["general public license version 3"]),
-    "lgpl": ("licensed under the gnu lesser general public license", ["lesser general public license"]),
-    "agpl": ("licensed under the gnu affero general public license", ["affero general public license"]),
-    "mpl-2.0": (
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
-        ["mozilla public license"],
+    (
+        "bsd-3-clause",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+        ["endorse or promote products derived from this software"],
     ),
-    "cc-by-4.0": ("licensed under cc by 4 0", ["cc by 4 0"]),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", ["cc by sa"]),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", ["cc by nc"]),
-    "unlicense": (
-        "this is free and unencumbered software released into the public domain",
-        ["free and unencumbered software"],
+    (
+        "bsd-4-clause",
+        "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+        ["all advertising materials mentioning features"],
     ),
-}
+    ("gpl-2.0", "licensed under the gnu general public license version 2", ["general public license version 2"]),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", ["general public license version 3"]),
+    *(
+        (
+            f"gpl-{version}.0",
+            "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+            f"the free software foundation either version {version} of the license or at your option any later version",
+            ["gnu general public license", f"version {version} of the license"],
+        )
+        for version in (2, 3)
+    ),
+    ("lgpl", "licensed under the gnu lesser general public license", ["lesser general public license"]),
+    ("agpl", "licensed under the gnu affero general public license", ["affero general public license"]),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
+    ("cc-by-4.0", "licensed under cc by 4 0", ["cc by 4 0"]),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", ["cc by sa"]),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", ["cc by nc"]),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ["free and unencumbered software"]),
+]
+
+#: Identifiers that a line "SPDX-License-Identifier:" may give; they are labels too.
+IDENTIFIERS = [
+    "agpl-3.0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "bsl-1.0", "cc-by-4.0", "cc-by-nc-4.0", "cc-by-sa-4.0",
+    "cc0-1.0", "epl-2.0", "gpl-2.0", "gpl-3.0", "isc", "lgpl-2.1", "lgpl-3.0", "mit", "mpl-2.0", "unlicense", "zlib",
+]
 
 #: Words by which a notice is looked up, and words by which it may be shifted or lack others.
 ANCHORS, SLACK, LEAST_SHARE = 3, 2, 0.75
@@ -72,8 +96,11 @@ class Template(NamedTuple):
 
 def templates() -> list[Template]:
     """The phrases and notices, split into words."""
-    return [Template(label, text.split(), [], True) for text, label in PHRASES.items()] + [
-        Template(label, text.split(), [k.split() for k in keys], False) for label, (text, keys) in NOTICES.items()
+    lines = [(label, f"spdx license identifier {re.sub('[-.]', ' ', label)}") for label in IDENTIFIERS]
+    return [
+        *(Template(label, text.split(), [], True) for text, label in PHRASES.items()),
+        *(Template(label, text.split(), [k.split() for k in keys], False) for label, text, keys in NOTICES),
+        *(Template(label, line.split(), [line.split()], False) for label, line in lines),
     ]
 
 
@@ -82,7 +109,8 @@ def rare_word_index(wanted: list[Template], weights: dict[str, float], anchors:
     index = defaultdict(list)
     for t, template in enumerate(wanted):
         seen = sorted({w for w in template.words if w in weights}, key=lambda w: (-weights[w], w))
-        if template.phrase and len(seen) < len(set(template.words)):
+        needed = template.words if template.phrase else [w for key in template.keys for w in key]
+        if not all(w in weights for w in needed):
             continue  # a word that no document has
         for word in seen[: 1 if template.phrase else anchors]:
             # A phrase is looked up by one place, so each place in a text is found once.
