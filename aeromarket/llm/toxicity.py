@@ -1,16 +1,15 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Similarity is the exact cosine of TF-IDF vectors over the words that set the two labels apart.
-An inverted index over the examples keeps each word's largest weight in each block of examples.
-That bounds the similarity of a whole block, so blocks that can't hold a nearer example are
-passed over, and the nearest are still exact. They vote by similarity.
+Similarity is the exact cosine of TF-IDF vectors over all words of the examples; words that set
+the two labels apart weigh more. An inverted index over the examples keeps each word's largest
+weight in each block of examples. That bounds the similarity of a whole block, so blocks that
+can't hold a nearer example are passed over, and the nearest are still exact. They vote by
+similarity.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromarket.llm.encoding import gathered
 from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, mixed, sliced, words
 from aeromarket.llm.weights import word_weights
 
-#: Labelled documents learnt from, about, for each label; words kept; nearest examples that vote.
-EXAMPLES, MOST_WORDS, NEIGHBOURS = 3000, 1024, 25
-#: Least log-likelihood ratio of a word between the labels, and least examples that have it.
-LEAST_RATIO, LEAST_EXAMPLES = 25.0, 4
-BLOCK = 64
+#: Labelled documents learnt from, about, for each label; nearest examples that vote.
+EXAMPLES, NEIGHBOURS = 3000, 25
+#: Log-likelihood ratio between the labels at which a word has half of the full weight, fewest
+#: examples that show it, and the part of the full weight that every word has.
+HALF_RATIO, LEAST_EXAMPLES, LEAST_PART = 25.0, 4, 0.05
+#: Examples in a block, and blocks searched first, for a bound that rules others out.
+BLOCK, FIRST_BLOCKS = 64, 6
 #: Votes of the overall share of toxic examples, which draw small or distant votes to it.
 PRIOR_VOTES = 0.5
 
@@ -35,144 +37,170 @@ def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
-class Example(NamedTuple):
-    """A labelled text as word counts; weight is how many labelled documents it stands for."""
-
-    doc_id: int
-    toxic: int
-    weight: float
-    words: dict[str, int]
-
-
-def draw_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> list[Example]:
+def draw_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> pa.Table:
     """About ``examples`` documents of each label, drawn by a hash of their ids.
 
-    Labels other than 0 and 1 are passed over; a document with both counts as toxic. Copies with
-    slight changes would weigh as much as independent texts: of texts that agree in the smallest
-    of their words by each of three hashes, one stands for all.
+    Columns: doc_id, toxic, weight (labelled documents that it stands for), words and times, the
+    distinct words and how often each occurs. Labels other than 0 and 1 are passed over; a
+    document with both counts as toxic. Copies with slight changes would weigh as much as
+    independent texts: of texts that agree in the smallest of their words by each of three
+    hashes, one stands for all.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("toxic") == 1, examples / totals.get(1, examples)).otherwise(examples / totals.get(0, examples))
     drawn = F.broadcast(known.where(part < rate))  # about 2 * examples rows of two numbers
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").toArrow().combine_chunks()
-    groups: dict[tuple[int, ...], Example] = {}
-    for batch in sliced(rows.to_batches(), size=SMALL_SLICE):
-        split = words(pc.ascii_lower(batch["text"]), LETTERS)
-        names, keys = split.words.to_pylist(), hashes(split.words)
-        keys = np.stack([keys, mixed(keys), mixed(mixed(keys))])
-        for i, (doc_id, toxic) in enumerate(zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), strict=True)):
-            codes = split.codes[split.bounds[i] : split.bounds[i + 1]]
-            weight = max(1.0, totals[toxic] / examples)
-            example = Example(doc_id, toxic, weight, Counter(names[c] for c in codes))
-            key = tuple(keys[:, codes].min(axis=1).tolist()) if len(codes) else ()
-            if key not in groups or doc_id < groups[key].doc_id:
-                groups[key] = example
-    return sorted(groups.values())
-
-
-def telling_words(examples: list[Example], most: int = MOST_WORDS) -> list[str]:
-    """Words that toxic examples have far more often than others, by log-likelihood ratio."""
-    sizes = Counter(e.toxic for e in examples)
-    has = {label: Counter(w for e in examples if e.toxic == label for w in e.words) for label in (0, 1)}
-    ratios = {}
-    for word, a in has[1].items():
-        b = has[0][word]
-        share = (a + b) / len(examples)
-        if a < LEAST_EXAMPLES or a / sizes[1] <= share:
-            continue
-        cells = ((a, sizes[1] * share), (b, sizes[0] * share), (sizes[1] - a, sizes[1] * (1 - share)), (sizes[0] - b, sizes[0] * (1 - share)))
-        ratios[word] = 2 * sum(n * np.log(n / expected) for n, expected in cells if n)
-    return sorted((w for w, r in ratios.items() if r >= LEAST_RATIO), key=lambda w: (-ratios[w], w))[:most]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, size=SMALL_SLICE):
+            split = words(pc.ascii_lower(batch["text"]), LETTERS)
+            keys = hashes(split.words)
+            keys = np.stack([keys, mixed(keys), mixed(mixed(keys))])
+            counts = [np.unique(split.codes[a:b], return_counts=True) for a, b in zip(split.bounds[:-1], split.bounds[1:], strict=True)]
+            yield pa.record_batch({
+                "key": pa.array([keys[:, codes].min(axis=1).tobytes() if len(codes) else b"" for codes, _ in counts], pa.binary()),
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"].cast(pa.int32()),
+                "words": pa.array([split.words.take(pa.array(codes)).to_pylist() for codes, _ in counts], pa.list_(pa.string())),
+                "times": pa.array([n.tolist() for _, n in counts], pa.list_(pa.int32())),
+            })
+
+    counted = docs.select("doc_id", "text").join(drawn, "doc_id").mapInArrow(count, "key binary, doc_id bigint, toxic int, words array<string>, times array<int>")
+    one = counted.groupBy("key").agg(F.min(F.struct("doc_id", "toxic", "words", "times")).alias("one")).select("one.*")
+    weight = F.greatest(F.lit(1.0), F.when(F.col("toxic") == 1, totals.get(1, 0) / examples).otherwise(totals.get(0, 0) / examples))
+    return one.withColumn("weight", weight).toArrow().combine_chunks().sort_by([("doc_id", "ascending")])
+
+
+def telling_parts(toxic: np.ndarray, other: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """The part of its full weight that each word has, by how much more often toxic examples have it.
+
+    ``toxic`` and ``other`` are the numbers of examples with the word, ``sizes`` those of all.
+    """
+    share = (toxic + other) / max(1, sum(sizes))
+    ratio = np.zeros(len(toxic))
+    for seen, size in ((toxic, sizes[0]), (other, sizes[1])):
+        for n, expected in ((seen, size * share), (size - seen, size * (1 - share))):
+            ratio += 2 * n * np.log(np.where(n > 0, n, 1) / np.where(n > 0, expected, 1))
+    ratio[(toxic < LEAST_EXAMPLES) | (toxic <= sizes[0] * share)] = 0
+    return np.maximum(LEAST_PART, ratio**2 / (ratio**2 + HALF_RATIO**2))
 
 
 class BlockMaxIndex:
-    """Postings of the examples' unit vectors, with each word's largest weight by block."""
-
-    def __init__(self, examples: list[Example], weights: dict[str, float]) -> None:
-        self.weights, self.terms = weights, {w: i for i, w in enumerate(weights)}
-        vectors = [(self.vector(e.words), e) for e in examples]
-        # Examples with the same heaviest words share blocks, which keeps the bounds tight.
-        placed = sorted(((v, e) for v, e in vectors if v), key=lambda x: (sorted(x[0].items(), key=lambda p: -p[1]), x[1].doc_id))
-        self.examples = [e for _, e in placed]
-        self.postings: list[dict[int, tuple[list[int], list[float]]]] = [{} for _ in self.terms]
-        self.largest = np.zeros((len(self.terms), -(-len(placed) // BLOCK)))
-        for i, (vector, _) in enumerate(placed):
-            for term, value in vector.items():
-                ids, values = self.postings[term].setdefault(i // BLOCK, ([], []))
-                ids.append(i % BLOCK)
-                values.append(value)
-                self.largest[term, i // BLOCK] = max(self.largest[term, i // BLOCK], value)
-        total = sum(e.weight for e in examples)
-        self.prior = sum(e.weight * e.toxic for e in examples) / total if total else 0.0
-        silent = [e for v, e in vectors if not v]
-        self.silent = (sum(e.weight * e.toxic for e in silent) + PRIOR_VOTES * self.prior) / (sum(e.weight for e in silent) + PRIOR_VOTES)
-
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        """TF-IDF of the known words, of length 1; empty if there are none."""
-        values = {self.terms[w]: (1 + np.log(n)) * self.weights[w] for w, n in counts.items() if w in self.terms}
-        length = np.sqrt(sum(v * v for v in values.values()))
-        return {t: float(v / length) for t, v in values.items()}
-
-    def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The k examples of largest cosine, and their cosines.
-
-        Of examples as near as the last one, those of the blocks with the larger bounds count.
-        """
-        bounds = sum(value * self.largest[term] for term, value in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] <= 1e-9 - best[-1][0]):
-                break
-            cosines = np.zeros(BLOCK)
-            for term, value in query.items():
-                if held := self.postings[term].get(int(block)):
-                    cosines[held[0]] += value * np.array(held[1])
-            best = sorted(best + [(-round(float(cosines[i]), 12), int(block) * BLOCK + int(i)) for i in np.flatnonzero(cosines)])[:k]
-        return [(-cosine, i) for cosine, i in best]
-
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
+    """Postings of the examples' unit vectors by word and block, with the largest value of each block.
+
+    ``terms`` and ``times`` hold the examples' words, as places in ``weights``, and how often
+    they occur; those of example i lie from bounds[i] to bounds[i + 1].
+    """
+
+    def __init__(self, terms: np.ndarray, times: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> None:
+        self.weights = weights
+        n, width = len(bounds) - 1, max(1, len(weights))
+        vectors = [self.vector(terms[a:b], times[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        # Examples with the same heaviest word share blocks, which keeps the bounds tight.
+        heaviest = np.array([terms[a:b][v.argmax()] if b > a else -1 for a, b, v in zip(bounds[:-1], bounds[1:], vectors, strict=True)], np.int64)
+        self.order = np.argsort(heaviest, kind="stable")
+        place = np.empty(n, np.int64)
+        place[self.order] = np.arange(n)
+        owner = np.repeat(place, np.diff(bounds))
+        by_term = np.argsort(terms * n + owner, kind="stable")
+        self.places = owner[by_term].astype(np.int32)
+        self.values = np.concatenate([np.zeros(0), *vectors])[by_term].astype(np.float32)
+        # A pair is a word in a block: where its postings start, and their largest value.
+        pair = terms[by_term] * (n // BLOCK + 1) + self.places // BLOCK
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))
+        self.starts = np.append(starts, len(pair)).astype(np.int32)
+        self.blocks = (self.places[starts] // BLOCK).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.values, starts) if len(starts) else self.values
+        self.pairs = np.searchsorted(terms[by_term][starts], np.arange(width + 1)).astype(np.int32)
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """TF-IDF values of a text's words, of length 1 together."""
+        values = (1 + np.log(times)) * self.weights[terms]
+        return values / max(1e-300, np.sqrt((values * values).sum()))
+
+    def cosines(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Sums over the pairs ``at`` for every example, by its place."""
+        lengths = self.starts[at + 1] - self.starts[at]
+        rows, _ = gathered(self.places, self.starts[at], lengths, np.zeros(1, np.int64))
+        held, _ = gathered(self.values, self.starts[at], lengths, np.zeros(1, np.int64))
+        return np.bincount(rows, np.repeat(values, lengths) * held, minlength=len(self.order))
+
+    def nearest(self, terms: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of largest cosine, nearest first, and their cosines; none that share no word."""
+        first, lengths = self.pairs[terms], self.pairs[terms + 1] - self.pairs[terms]
+        at, _ = gathered(np.arange(len(self.blocks)), first, lengths, np.zeros(1, np.int64))
+        values = np.repeat(self.vector(terms, times), lengths)
+        blocks = self.blocks[at]
+        bounds = np.bincount(blocks, values * self.largest[at], minlength=len(self.order) // BLOCK + 1)
+        early = np.zeros(len(bounds), bool)
+        early[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        chosen = early[blocks]
+        cosines = self.cosines(at[chosen], values[chosen])
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        chosen = (~early & (bounds >= least - 1e-6))[blocks]
+        cosines = np.round(cosines + self.cosines(at[chosen], values[chosen]), 6)
+        best = np.argsort(-cosines, kind="stable")[:k]
+        best = best[cosines[best] > 0]
+        return self.order[best], cosines[best]
+
+
+class Votes:
+    """Scores by the nearest examples' labels."""
+
+    def __init__(self, examples: pa.Table, docs: DataFrame) -> None:
+        column = pc.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
+        lengths = pc.list_value_length(examples["words"]).to_numpy()
+        weights = word_weights(docs, column.dictionary.to_pylist()) if len(column) else {}
+        self.words = column.dictionary
+        terms = column.indices.to_numpy().astype(np.int64)
+        bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)])
+        self.doc_ids, self.toxic, self.share = (examples[c].to_numpy() for c in ("doc_id", "toxic", "weight"))
+        bad = np.repeat(self.toxic == 1, lengths)
+        seen = [np.bincount(terms[side], minlength=len(self.words)) for side in (bad, ~bad)]
+        parts = telling_parts(*seen, (int((self.toxic == 1).sum()), int((self.toxic == 0).sum())))
+        self.telling = parts >= 0.5
+        idf = np.array([weights.get(w, 0.0) for w in self.words.to_pylist()])
+        self.index = BlockMaxIndex(terms, pc.list_flatten(examples["times"]).to_numpy(), bounds, idf * parts)
+        total = self.share.sum()
+        self.prior = float((self.share * self.toxic).sum() / total) if total else 0.0
+
+    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
         """The toxic share of the votes, and the ids of the three nearest examples."""
-        query = self.vector(counts)
-        if not query:
-            return self.silent, []
-        near = self.nearest(query)
-        votes = [(cosine * self.examples[i].weight, self.examples[i].toxic) for cosine, i in near]
-        total = sum(v for v, _ in votes) + PRIOR_VOTES
-        return (sum(v * toxic for v, toxic in votes) + PRIOR_VOTES * self.prior) / total, [self.examples[i].doc_id for _, i in near[:3]]
+        if not len(terms):
+            return self.prior, []
+        near, cosines = self.index.nearest(terms, times)
+        votes = cosines * self.share[near]
+        return float(((votes * self.toxic[near]).sum() + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), self.doc_ids[near[:3]].tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """Per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on), telling, nearest, row_hash.
 
-    telling are the text's words that the score rests on, nearest the labelled documents most
-    like it, row_hash is xxhash64 of doc_id and text. A text without such words, also a null or empty one, gets the share of toxic
-    examples among those like it. Without any usable label all scores are 0. Every row gets a
-    row, also rows that repeat a doc_id.
+    telling are the text's words that set toxic examples apart most, nearest the labelled
+    documents most like it, row_hash is xxhash64 of doc_id and text. A text without any word of
+    the examples, also a null or empty one, gets the share of toxic documents among the labelled
+    ones. Without any usable label all scores are 0. Every row gets a row, also rows that repeat
+    a doc_id.
     """
-    drawn = draw_examples(docs, labels, examples)
-    chosen = telling_words(drawn)
-    weights = word_weights(docs, chosen) if chosen else {}
-    drawn = [e._replace(words={w: n for w in weights if (n := e.words.get(w))}) for e in drawn]
-    index = BlockMaxIndex(drawn, weights)
-    known = pa.array(list(weights), pa.string())
+    votes = Votes(draw_examples(docs, labels, examples), docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, size=SMALL_SLICE):
-            split = words(pc.ascii_lower(batch["text"]), LETTERS)
-            at = pc.fill_null(pc.index_in(split.words, value_set=known), -1).to_numpy(zero_copy_only=False)[split.codes]
-            hits = np.flatnonzero(at >= 0)
-            cuts, names = np.searchsorted(hits, split.bounds), known.to_pylist()
-            counts = [Counter(names[t] for t in at[hits[a:b]]) if b > a else {} for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            alike = {tuple(sorted(c.items())): c for c in counts}  # few texts have the same words, but many have none or one
-            scored = {key: index.score(c) for key, c in alike.items()}
-            found = [scored[tuple(sorted(c.items()))] for c in counts]
-            scores = np.array([s for s, _ in found])
+            texts = batch["text"].dictionary_encode()  # equal texts are scored once
+            split = words(pc.ascii_lower(texts.dictionary), LETTERS)
+            at = pc.fill_null(pc.index_in(split.words, value_set=votes.words), -1).to_numpy(zero_copy_only=False)[split.codes]
+            found, telling = [], []
+            for a, b in zip(split.bounds[:-1], split.bounds[1:], strict=True):
+                terms, times = np.unique(at[a:b], return_counts=True)
+                terms, times = terms[terms >= 0], times[terms >= 0]
+                found.append(votes.score(terms, times))
+                telling.append(sorted(votes.words.take(pa.array(terms[votes.telling[terms]])).to_pylist()))
+            scores = pa.array([s for s, _ in found], pa.float64())
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": pa.array(scores, pa.float64()),
-                "predicted": pa.array((scores >= 0.5).astype(np.int32)), "telling": pa.array([sorted(c) for c in counts], pa.list_(pa.string())),
-                "nearest": pa.array([near for _, near in found], pa.list_(pa.int64())), "row_hash": batch["row_hash"],
+                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": scores.take(texts.indices),
+                "predicted": pc.greater_equal(scores, 0.5).cast(pa.int32()).take(texts.indices),
+                "telling": pa.array(telling, pa.list_(pa.string())).take(texts.indices),
+                "nearest": pa.array([near for _, near in found], pa.list_(pa.int64())).take(texts.indices), "row_hash": batch["row_hash"],
             })
 
     schema = "doc_id bigint, held_out boolean, score double, predicted int, telling array<string>, nearest array<bigint>, row_hash bigint"

@@ -19,19 +19,22 @@ def word_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     known = pa.array(vocabulary, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, texts = np.zeros(len(known), np.int64), 0
         for batch in sliced(batches, size=SMALL_SLICE):
             split = words(pc.ascii_lower(batch["text"]), LETTERS)
             at = pc.fill_null(pc.index_in(split.words, value_set=known), -1).to_numpy(zero_copy_only=False)[split.codes]
             held = np.flatnonzero(at >= 0)
             text = np.searchsorted(split.bounds, held, side="right") - 1
-            pairs = np.unique(text * len(known) + at[held])
-            times = np.bincount(pairs % len(known), minlength=len(known))
-            yield pa.record_batch({"word": known, "n": pa.array(times, pa.int64()), "texts": pa.array(np.where(np.arange(len(known)), 0, batch.num_rows), pa.int64())})
-
-    counts = docs.select("text").mapInArrow(count, "word string, n bigint, texts bigint").groupBy("word").agg(F.sum("n"), F.sum("texts"))
-    found = counts.collect()  # a row for each word of the vocabulary
-    total = sum(texts for *_, texts in found)
-    return {word: math.log((total + 1) / n) for word, n, _ in found if n}
+            times += np.bincount(np.unique(text * len(known) + at[held]) % max(1, len(known)), minlength=len(known))
+            texts += batch.num_rows
+        found = np.flatnonzero(times)
+        # The number of texts stands in a row without a word.
+        yield pa.record_batch({"word": pa.array([None, *found.tolist()], pa.int32()), "n": pa.array([texts, *times[found].tolist()], pa.int64())})
+
+    counts = docs.select("text").mapInArrow(count, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist(), strict=True))  # a row for each word of the vocabulary
+    total = found.pop(None, 0)
+    return {vocabulary[word]: math.log((total + 1) / n) for word, n in sorted(found.items())}
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
