@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromarket.llm.encoding import gathered
-from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, mixed, sliced, words
+from aeromarket.llm.text import LETTERS, SMALL_SLICE, hashes, mixed, release_memory, sliced, words
 from aeromarket.llm.weights import word_weights
 
 #: Labelled documents learnt from, about, for each label; nearest examples that vote.
@@ -28,6 +27,8 @@ EXAMPLES, NEIGHBOURS = 3000, 25
 HALF_RATIO, LEAST_EXAMPLES, LEAST_PART = 25.0, 4, 0.05
 #: Examples in a block, and blocks searched first, for a bound that rules others out.
 BLOCK, FIRST_BLOCKS = 64, 6
+#: Words in more than this part of the examples are held as a value for every example.
+FREQUENT = 1 / 16
 #: Votes of the overall share of toxic examples, which draw small or distant votes to it.
 PRIOR_VOTES = 0.5
 
@@ -89,12 +90,14 @@ class BlockMaxIndex:
     """Postings of the examples' unit vectors by word and block, with the largest value of each block.
 
     ``terms`` and ``times`` hold the examples' words, as places in ``weights``, and how often
-    they occur; those of example i lie from bounds[i] to bounds[i + 1].
+    they occur; those of example i lie from bounds[i] to bounds[i + 1]. Frequent words have no
+    postings: their values are kept for all examples, and are added up before any bound is taken.
     """
 
     def __init__(self, terms: np.ndarray, times: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> None:
         self.weights = weights
         n, width = len(bounds) - 1, max(1, len(weights))
+        self.n_blocks = n // BLOCK + 1
         vectors = [self.vector(terms[a:b], times[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         # Examples with the same heaviest word share blocks, which keeps the bounds tight.
         heaviest = np.array([terms[a:b][v.argmax()] if b > a else -1 for a, b, v in zip(bounds[:-1], bounds[1:], vectors, strict=True)], np.int64)
@@ -102,11 +105,18 @@ class BlockMaxIndex:
         place = np.empty(n, np.int64)
         place[self.order] = np.arange(n)
         owner = np.repeat(place, np.diff(bounds))
+        values = np.concatenate([np.zeros(0), *vectors]).astype(np.float32)
+        frequent = np.flatnonzero(np.bincount(terms, minlength=width) > max(BLOCK, n * FREQUENT))
+        self.rows = np.full(width, -1, np.int32)
+        self.rows[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), self.n_blocks * BLOCK), np.float32)
+        often = self.rows[terms] >= 0
+        self.dense[self.rows[terms[often]], owner[often]] = values[often]
+        terms, owner, values = terms[~often], owner[~often], values[~often]
         by_term = np.argsort(terms * n + owner, kind="stable")
-        self.places = owner[by_term].astype(np.int32)
-        self.values = np.concatenate([np.zeros(0), *vectors])[by_term].astype(np.float32)
+        self.places, self.values = owner[by_term].astype(np.int32), values[by_term]
         # A pair is a word in a block: where its postings start, and their largest value.
-        pair = terms[by_term] * (n // BLOCK + 1) + self.places // BLOCK
+        pair = terms[by_term] * self.n_blocks + self.places // BLOCK
         starts = np.flatnonzero(np.diff(pair, prepend=-1))
         self.starts = np.append(starts, len(pair)).astype(np.int32)
         self.blocks = (self.places[starts] // BLOCK).astype(np.int32)
@@ -118,31 +128,45 @@ class BlockMaxIndex:
         values = (1 + np.log(times)) * self.weights[terms]
         return values / max(1e-300, np.sqrt((values * values).sum()))
 
-    def cosines(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Sums over the pairs ``at`` for every example, by its place."""
-        lengths = self.starts[at + 1] - self.starts[at]
-        rows, _ = gathered(self.places, self.starts[at], lengths, np.zeros(1, np.int64))
-        held, _ = gathered(self.values, self.starts[at], lengths, np.zeros(1, np.int64))
-        return np.bincount(rows, np.repeat(values, lengths) * held, minlength=len(self.order))
-
     def nearest(self, terms: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine, nearest first, and their cosines; none that share no word."""
+        query = self.vector(terms, times)
+        rows = self.rows[terms]
+        cosines = (query[rows >= 0].astype(np.float32) @ self.dense[rows[rows >= 0]]).astype(np.float64)
         first, lengths = self.pairs[terms], self.pairs[terms + 1] - self.pairs[terms]
-        at, _ = gathered(np.arange(len(self.blocks)), first, lengths, np.zeros(1, np.int64))
-        values = np.repeat(self.vector(terms, times), lengths)
-        blocks = self.blocks[at]
-        bounds = np.bincount(blocks, values * self.largest[at], minlength=len(self.order) // BLOCK + 1)
-        early = np.zeros(len(bounds), bool)
+        at = runs(first, lengths)
+        values, blocks = np.repeat(query, lengths), self.blocks[at]
+        bounds = cosines.reshape(-1, BLOCK).max(axis=1) + np.bincount(blocks, values * self.largest[at], minlength=self.n_blocks)
+        early = np.zeros(self.n_blocks, bool)
         early[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        chosen = early[blocks]
-        cosines = self.cosines(at[chosen], values[chosen])
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        chosen = (~early & (bounds >= least - 1e-6))[blocks]
-        cosines = np.round(cosines + self.cosines(at[chosen], values[chosen]), 6)
-        best = np.argsort(-cosines, kind="stable")[:k]
+        self.add(cosines, at, values, early[blocks])
+        known = cosines.reshape(-1, BLOCK)[early].ravel()
+        least = np.partition(known, -k)[-k] if len(known) > k else 0.0
+        late = ~early & (bounds >= least - 1e-5)
+        self.add(cosines, at, values, late[blocks])
+        # What the other blocks hold can't be among the nearest.
+        cosines = np.round(np.where(np.repeat(early | late, BLOCK), cosines, 0), 6)[: len(self.order)]
+        if len(cosines) > k:
+            near = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k])
+        else:
+            near = np.arange(len(cosines))
+        best = near[np.argsort(-cosines[near], kind="stable")][:k]
         best = best[cosines[best] > 0]
         return self.order[best], cosines[best]
 
+    def add(self, cosines: np.ndarray, at: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the chosen pairs' postings to the cosines."""
+        at = at[chosen]
+        lengths = self.starts[at + 1] - self.starts[at]
+        held = runs(self.starts[at], lengths)
+        cosines += np.bincount(self.places[held], np.repeat(values[chosen], lengths) * self.values[held], minlength=len(cosines))
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``lengths`` consecutive numbers from each of ``starts``."""
+    after = np.cumsum(lengths)
+    return np.repeat(starts - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)
+
 
 class Votes:
     """Scores by the nearest examples' labels."""
@@ -183,6 +207,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     a doc_id.
     """
     votes = Votes(draw_examples(docs, labels, examples), docs)
+    release_memory()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, size=SMALL_SLICE):

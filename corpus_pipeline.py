@@ -14,6 +14,7 @@ from aeromarket.llm.contamination import find_passages
 from aeromarket.llm.near_copies import near_copies
 from aeromarket.llm.secrets import mask_secrets
 from aeromarket.llm.sentence_pieces import bundled_model, encode_texts
+from aeromarket.llm.text import release_memory
 from aeromarket.llm.toxicity import score_toxicity
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.storage import materialize
@@ -83,4 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        release_memory()
     return docs
