@@ -21,17 +21,19 @@ from aeromarket.operators.fares import AIRPORT_ROUTE, paid
 from aeromarket.sources.storage import materialize
 
 KEYS = ("year", "airline_id", *AIRPORT_ROUTE)
-#: Draws, and samples that are drawn at a time.
+#: Draws, and samples whose groups are summed at a time.
 DRAWS, AT_ONCE = 2000, 1024
+#: Draws made at a time, so few that a processor's cache holds them for AT_ONCE samples.
+DRAWS_AT_ONCE = 64
 #: Upper ends, in 2^32, of the numbers that stand for Poisson values 0, 1, 2 and so on.
 STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(13)]) * 2**32).astype(np.uint64)
 TABLE = np.searchsorted(STEPS >> np.uint64(16), np.arange(1 << 16, dtype=np.uint64), side="right").astype(np.uint8)
 MARGINS = "year int, airline_id bigint, origin_airport_id bigint, dest_airport_id bigint, samples bigint, mean_fare double, lower double, upper double"
 
 
-def poisson(sample_ids: np.ndarray, draws: int) -> np.ndarray:
-    """How often each sample enters each draw."""
-    mixed = sample_ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+def poisson(sample_ids: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """How often each sample enters each of the draws, which count from 1: a row for each draw."""
+    mixed = draws.astype(np.uint64)[:, None] * np.uint64(0xD1B54A32D192ED03) + sample_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift in (32, 29):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
@@ -54,11 +56,17 @@ def sum_draws(batches: Iterator[pa.RecordBatch], draws: int) -> Iterator[tuple[n
             batch = whole.slice(start, AT_ONCE)
             keys = np.stack([batch[k].to_numpy(zero_copy_only=False).astype(np.int64) for k in KEYS], axis=1)
             first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
-            times = np.ones((batch.num_rows, draws + 1))
-            times[:, 1:] = poisson(batch["sample_id"].to_numpy(zero_copy_only=False), draws)
-            n = times * batch["passengers"].to_numpy(zero_copy_only=False)[:, None]
-            cents = n * batch["fare_cents"].to_numpy(zero_copy_only=False)[:, None]
-            yield keys[first], np.diff(first, append=len(keys)), np.add.reduceat(cents, first), np.add.reduceat(n, first)
+            ids, passengers, fares = (batch[c].to_numpy(zero_copy_only=False) for c in ("sample_id", "passengers", "fare_cents"))
+            passengers = passengers.astype(np.float64)
+            paid_cents = passengers * fares
+            cents, n = np.empty((2, len(first), draws + 1))
+            cents[:, 0], n[:, 0] = np.add.reduceat(paid_cents, first), np.add.reduceat(passengers, first)
+            for at in range(1, draws + 1, DRAWS_AT_ONCE):
+                some = slice(at, min(at + DRAWS_AT_ONCE, draws + 1))
+                times = poisson(ids, np.arange(some.start, some.stop))
+                cents[:, some] = np.add.reduceat(times * paid_cents, first, axis=1).T
+                n[:, some] = np.add.reduceat(times * passengers, first, axis=1).T
+            yield keys[first], np.diff(first, append=len(keys)), cents, n
 
 
 def record(keys: np.ndarray, samples: np.ndarray, cents: np.ndarray, n: np.ndarray, tail: float | None) -> pa.RecordBatch:

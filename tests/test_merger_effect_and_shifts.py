@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeromarket.operators.fares import latest_fares
-from aeromarket.operators.margins import AT_ONCE, fare_margins
+from aeromarket.operators.margins import AT_ONCE, KEYS, fare_margins, sum_draws
 from aeromarket.operators.matching import nearest
 from aeromarket.operators.merger_effect import fare_effect, match_routes, request_quarters, route_changes
 from aeromarket.operators.shifts import level_shifts
@@ -150,3 +152,15 @@ def test_empty_survey(spark):
     empty = spark.createDataFrame([], SCHEMAS["fare_survey"])
     assert fare_margins(empty).count() == 0
     assert jobs.fare_error_margins(spark, data_dir("odd")).where("not lower <= upper").count() == 0
+
+
+def test_draws_are_made_a_few_at_a_time():
+    columns = {k: pa.array(np.ones(AT_ONCE, np.int64)) for k in KEYS}
+    batch = pa.record_batch({**columns, "sample_id": pa.array(np.arange(AT_ONCE)), "passengers": columns["year"], "fare_cents": pa.array(np.arange(AT_ONCE))})
+    tracemalloc.start()
+    ((_, samples, cents, n),) = sum_draws(iter([batch]), 2000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert samples.tolist() == [AT_ONCE] and n[0, 0] == AT_ONCE and cents[0, 0] == AT_ONCE * (AT_ONCE - 1) / 2
+    assert abs(n[0, 1:].mean() / AT_ONCE - 1) < 0.01
+    assert most < AT_ONCE * 2000  # all draws at once would take several times 8 bytes each
