@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromarket.functions.identity import row_identity
 from aeromarket.functions.text import loose_key
 from aeromarket.operators.joins import checked_broadcast
 from aeromarket.sources.schemas import DOMESTIC_MARKET
@@ -144,11 +145,13 @@ def reference_check(
 def duplicate_line_report(fact: DataFrame) -> DataFrame:
     """Per batch: extra copies of lines equal in every column, and the passengers they double count.
 
-    Equal lines are grouped on all columns, which combines copies within each task
-    before the shuffle, so a line repeated a million times moves as one row.
+    Equal lines are grouped by 128 bits of hash, which take a task much less memory than all
+    columns. Copies are combined within each task before the shuffle, so a line repeated a
+    million times moves as one row.
     """
-    cols = [f.name for f in DOMESTIC_MARKET.fields]
-    groups = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
+    identity = row_identity([f.name for f in DOMESTIC_MARKET.fields])
+    lines = fact.select(*identity, "batch_id", "passengers")
+    groups = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
     extra = F.col("k") - 1
     return groups.groupBy("batch_id").agg(
         F.sum(extra).alias("extra_lines"),
