@@ -225,11 +225,13 @@ def quarter_revisions(scheduled: DataFrame) -> DataFrame:
     A carrier's line for a route and month is stated by its latest delivery so far; a later
     delivery therefore changes the quarter by its passengers less those of the delivery
     before it. The changes are summed per load month, so no month's table is ever built.
-    Lines equal in every column count once in their delivery.
+    Lines equal in every column count once in their delivery; 128 bits of hash tell them apart.
     """
     key = ["year", "month", "airline_id", "origin_airport_id", "dest_airport_id"]
+    identity = row_identity(scheduled.columns)
     deliveries = (
-        scheduled.where(F.col("month").between(1, 12)).dropDuplicates()
+        scheduled.where(F.col("month").between(1, 12))
+        .select(*key, "loaded_at", "batch_id", "passengers", *identity).dropDuplicates()
         .groupBy(*key, "loaded_at", "batch_id")
         .agg(F.coalesce(F.sum("passengers"), F.lit(0)).alias("stated"))
     )
