@@ -16,11 +16,14 @@ and at most one shuffle on the key, whatever the size of the fact table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromarket.functions.identity import row_identity
 from aeromarket.functions.text import strip_space
 from aeromarket.operators.joins import checked_broadcast
 
@@ -98,22 +101,24 @@ def current_snapshot(lines: DataFrame, key: Sequence[str] = NATURAL_KEY) -> Data
     latest ``loaded_at`` among the batches holding lines of that key, ties to the
     larger ``batch_id`` (lines without one are a batch, the smallest); its lines replace all others of the key, and lines
     identical in every column appear once. Applying the batches one by one as
-    upserts gives the same table, so the snapshot is computed in one pass:
+    upserts gives the same table, so the snapshot is computed in one pass.
 
-    * the winner of every key is an aggregate (``max`` of the version), and
-    * the distinct lines are an aggregate on all columns,
-
-    both combined within each task before their shuffle, so a key or a group of
-    copies holding a large share of all lines moves as one row per task. The two
-    are then joined on the key and the winning version.
+    Whole lines are shuffled once, by key, and sorted there with the latest batch first
+    and equal lines (by 128 bits of hash) side by side. Before that each batch of rows
+    drops its own copies, so a line repeated a million times moves as a few rows.
     """
-    version = F.struct(F.col("loaded_at"), F.col("batch_id"))
-    winners = lines.groupBy(*key).agg(F.max(version).alias("_winner"))
-    distinct = lines.dropDuplicates()
-    cond = None
-    for k in key:
-        c = distinct[k].eqNullSafe(winners[k])
-        cond = c if cond is None else cond & c
-    for c in ("loaded_at", "batch_id"):
-        cond = cond & distinct[c].eqNullSafe(winners["_winner"][c])
-    return distinct.join(winners, cond, "left_semi")
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch.select(["identity_1", "identity_2"])]).append_column("at", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(rows.group_by(["identity_1", "identity_2"], use_threads=False).aggregate([("at", "min")])["at_min"].combine_chunks())
+
+    named = lines.select("*", *row_identity(lines.columns))
+    version, identity = ["loaded_at", "batch_id"], ["identity_1", "identity_2"]
+    order = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in version], *identity)
+    return (
+        named.mapInArrow(once, named.schema).repartition(*key)
+        .select("*", *[F.first(c).over(order).alias(f"latest_{c}") for c in version], *[F.lag(c).over(order).alias(f"before_{c}") for c in identity])
+        .where(" and ".join(f"{c} <=> latest_{c}" for c in version))
+        .where("not (identity_1 <=> before_identity_1 and identity_2 <=> before_identity_2)")
+        .select(*lines.columns)
+    )

@@ -159,10 +159,15 @@ def apply_batches(
     if numbered.isEmpty():
         return ledger
 
-    tags = checked_broadcast(numbered.select(F.col("batch_id").alias("tagged"), "group"))
-    tagged = lines.join(tags, F.col("batch_id").eqNullSafe(F.col("tagged"))).drop("tagged")
     run = f"{ledger.state_dir}/data/run={uuid.uuid4().hex}"
-    spread_for(build(tagged), ["group"]).write.mode("errorifexists").partitionBy("group").parquet(run)
+    if max_groups is None and not ledger.committed_runs() and numbered.agg(F.max("group")).first()[0] == 0:
+        # Every line is in the one group, so none needs its batch looked up or its folder's rows brought together.
+        built = build(lines.withColumn("group", F.lit(0)))
+        built.drop("group").write.mode("errorifexists").parquet(f"{run}/group=0")
+    else:
+        tags = checked_broadcast(numbered.select(F.col("batch_id").alias("tagged"), "group"))
+        tagged = lines.join(tags, F.col("batch_id").eqNullSafe(F.col("tagged"))).drop("tagged")
+        spread_for(build(tagged), ["group"]).write.mode("errorifexists").partitionBy("group").parquet(run)
 
     first = ledger.next_seq()
     ledger.commit(numbered.select(
