@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromarket.llm.text import SPACED, Split, hashes, mixed, per_text, sliced, words
+from aeromarket.llm.text import SPACED, Split, hashes, mixed, per_text, release_memory, sliced, words
 from aeromarket.llm.weights import most_frequent
 from aeromarket.sources.storage import materialize
 
@@ -31,6 +31,8 @@ from aeromarket.sources.storage import materialize
 PROBES = 6
 #: Pairs of words, with repetitions, that one slice of the filter gets, about.
 SLICE_PAIRS = 1 << 21
+#: Rows of split texts in a file. Readers take a file's rows together, and each is megabytes large.
+ROWS_PER_FILE = 4
 #: Words looked up where documents are read, at most; the others are joined.
 FREQUENT = 1 << 18
 #: How many occurrences the unigram estimate counts for beside a context's own.
@@ -77,7 +79,7 @@ def split_texts(docs: DataFrame) -> DataFrame:
             part += 1
 
     schema = "part bigint, n_tokens bigint, doc_id array<bigint>, held_out array<boolean>, words array<string>, codes binary, bounds binary"
-    return materialize(docs.mapInArrow(split, schema), "text-words")
+    return materialize(docs.mapInArrow(split, schema), "text-words", ROWS_PER_FILE)
 
 
 def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
@@ -87,6 +89,7 @@ def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
             doc_id, out, found = (batch[c][row].values for c in ("doc_id", "held_out", "words"))
             codes, bounds = (unpacked(batch[c][row].as_buffer()) for c in ("codes", "bounds"))
             yield Part(batch["part"][row].as_py(), doc_id, out, Split(codes, found, bounds.astype(np.int64)))
+            release_memory()
 
 
 def learnt(part: Part, bounds: np.ndarray) -> np.ndarray:
