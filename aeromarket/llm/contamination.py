@@ -26,8 +26,8 @@ RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 #: Items searched for in one pass over the documents, about.
 ITEMS_AT_ONCE = 1024
 PAIR_BITS = 22
-#: Windows fingerprinted at a time.
-WINDOWS_AT_ONCE = 1 << 15
+#: Words of windows fingerprinted at a time, about; each takes 64 bytes, one for each bit.
+WORDS_AT_ONCE = 1 << 18
 
 
 class Items(NamedTuple):
@@ -177,8 +177,9 @@ def _search(docs: DataFrame, items: Items, shingle: int, least: float) -> DataFr
             for size in np.unique(items.sizes):
                 short = min(shingle, int(size))
                 starts = windows(pairs if size > 1 else single, split.bounds, int(size), shingle, least)
-                for at in range(0, len(starts), WINDOWS_AT_ONCE):
-                    some = starts[at : at + WINDOWS_AT_ONCE]
+                at_once = max(1, WORDS_AT_ONCE // int(size))
+                for at in range(0, len(starts), at_once):
+                    some = starts[at : at + at_once]
                     prints = simhash(tokens[some[:, None] + np.arange(size)])
                     row, item = candidates(prints, items.sizes == size, items)
                     own = runs[short][some[row][:, None] + np.arange(size - short + 1)] if len(row) else None
@@ -186,7 +187,7 @@ def _search(docs: DataFrame, items: Items, shingle: int, least: float) -> DataFr
                     most = largest_similarity(own, item, items)
                     for i in np.lexsort((some[row], -most)):
                         key = (int(text[i]), int(item[i]))
-                        if most[i] >= least and most[i] > best.get(key, (0.0, 0))[0]:
+                        if most[i] >= least and most[i] >= best.get(key, (0.0, 0))[0]:
                             best[key] = max(best.get(key, (0.0, 0)), (similarity(own[i], items.shingles[item[i]]), -int(some[row[i]])))
             keys = sorted(k for k, (alike, _) in best.items() if alike >= least)
             text, item = (np.array([k[i] for k in keys], np.int64) for i in (0, 1))
