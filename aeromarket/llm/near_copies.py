@@ -169,9 +169,12 @@ def remaining_links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     Everything outside a cluster's largest group is compared with the whole cluster, in blocks
     of bounded size that yield links only.
     """
-    first = keys.groupBy("key").agg(F.min("class").alias("b"))
-    clusters = connected(keys.join(first, "key").select(F.col("class").alias("a"), "b")).select(F.col("node").alias("class"), F.col("group").alias("cluster"))
-    member = materialize(keys.select("class", "group").distinct().join(clusters, "class"), "clusters")
+    groups = keys.groupBy("key").agg(F.min("group").alias("b"), F.max("group").alias("high")).where("b != high").drop("high")
+    led = materialize(keys.join(groups, "key").select(F.col("group").alias("a"), "b").where("a != b").distinct(), "groups-apart")
+    if led.isEmpty():
+        return led
+    clusters = connected(led).select(F.col("node").alias("group"), F.col("group").alias("cluster"))
+    member = materialize(keys.select("class", "group").distinct().join(clusters, "group"), "clusters")
     sizes = member.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
     split = sizes.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
     counts = {"all": F.col("n"), "rest": F.col("n") - F.col("main.n")}
@@ -212,13 +215,15 @@ def link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -
     keys = shared_keys(classes)
     wanted = classes.join(keys.select("class").distinct(), "class", "left_semi").select("doc_id")
     sets = full_sets(docs, wanted, size)
-    groups = links = None
+    groups = None
     for turn in range(ROUNDS + 1):
         own = grouped(keys, groups)
         found = confirmed(nearest_members(own, classes, turn), sets, percent) if turn < ROUNDS else remaining_links(own, sets, percent)
         found = materialize(found, "confirmed-links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected(links)
+        if groups is None:
+            groups = connected(found)
+        elif not found.isEmpty():  # groups stay as links to their smallest class
+            groups = connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(found))
     return groups
 
 
