@@ -550,7 +550,7 @@ def current_market_snapshot(spark: SparkSession, data_dir: str, state_dir: str |
         ledger = incremental.apply_batches(spark, lines, batches, state, build=lambda tagged: tagged)
         incremental.compact(ledger, lines.schema, curation.current_snapshot, min_groups=1)
     else:  # all batches are one group, stored as the snapshot that it is
-        ledger = incremental.apply_batches(spark, lines, batches, state, build=curation.current_snapshot, group_size=1 << 62)
+        ledger = incremental.apply_batches(spark, lines, batches, state, build=curation.current_snapshot, group_size=incremental.ONE_GROUP)
     return incremental.read_applied(ledger, lines.schema)
 
 
@@ -594,13 +594,15 @@ def route_volume_refresh(
     """
     lines = read_market(spark, data_dir)
     state = state_dir or new_run_dir(spark, "route_volume_refresh")
+    # A run's batches are committed together, so without a limit a touched key is stored once for all of them.
     ledger = incremental.apply_batches(
-        spark, lines, read_table(spark, data_dir, "load_batches"), state,
-        build=incremental.route_volume_delta, max_groups=max_groups,
+        spark, lines, read_table(spark, data_dir, "load_batches"), state, build=incremental.route_volume_delta,
+        group_size=incremental.ONE_GROUP if max_groups is None else incremental.GROUP_SIZE, max_groups=max_groups,
     )
     schema = incremental.route_volume_delta(lines).schema
     incremental.compact(ledger, schema, incremental.route_volume_fold)
-    return incremental.route_volume_table(incremental.read_applied(ledger, schema))
+    folded = len(incremental.applied_folders(ledger)) == 1
+    return incremental.route_volume_table(incremental.read_applied(ledger, schema), folded=folded)
 
 
 # Route network -----------------------------------------------------------------------

@@ -13,6 +13,7 @@ from aeromarket.sources.storage import versions
 from aeromarket.sources.tables import market_stream
 from tests.conftest import data_dir
 from tests.helpers import market
+from tests.test_plans import plan_text
 
 
 def _rows(df):
@@ -66,6 +67,18 @@ def test_lines_without_a_batch_count_once(spark, tmp_path):
         assert _rows(stated.select("airline_id", "passengers")) == [(1, 100), (2, 7)]
 
 
+def test_a_first_refresh_stores_each_key_once_whatever_the_number_of_batches(spark, tmp_path):
+    folder, state = str(tmp_path / "data"), str(tmp_path / "volumes")
+    _deliver(spark, folder, market(spark, [{"batch_id": b, "quarter": b % 2 or None, "passengers": b} for b in range(1, 1102)]), _batches(spark, 1))
+    first = jobs.route_volume_refresh(spark, folder, state)
+    assert "Exchange" not in plan_text(first)
+    assert _rows(first.select("quarter", "passengers", "lines", "last_batch_id")) == [(1, 551 * 551, 551, 1101), (None, 550 * 551, 550, 1100)]
+    # A later run touches one key and adds to what is stored.
+    _deliver(spark, folder, market(spark, [{"batch_id": 2000, "quarter": 1, "passengers": None}]), _batches(spark, 2))
+    later = jobs.route_volume_refresh(spark, folder, state)
+    assert _rows(later.select("quarter", "passengers", "lines", "last_batch_id")) == [(1, 551 * 551, 552, 2000), (None, 550 * 551, 550, 1100)]
+
+
 def test_a_load_without_rejections_empties_the_quarantine(spark, tmp_path):
     bad, good = str(tmp_path / "bad"), str(tmp_path / "good")
     _deliver(spark, bad, market(spark, [{"month": 13}]), _batches(spark, 1))
