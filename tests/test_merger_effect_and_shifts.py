@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -21,6 +22,7 @@ from aeromarket.plans import jobs
 from aeromarket.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 from tests.helpers import market
+from tests.test_plans import plan_text
 
 SURVEY = "sample_id bigint, year int, quarter int, airline_id bigint, origin_airport_id bigint, dest_airport_id bigint, fare_cents bigint, passengers bigint"
 
@@ -65,6 +67,12 @@ def test_nearest_points_are_exact(spark):
     }
 
 
+def test_distant_candidates_are_dropped_as_they_are_found(spark):
+    points = spark.createDataFrame([(1, i, i / 9, 1.0) for i in range(50)], "g int, id int, x double, y double")
+    found = plan_text(nearest(points, points.where("id % 2 = 0"), "g", ["id"]))
+    assert re.search(r"Join condition: .* <= reach", found)  # so none of them is sorted or spilt afterwards
+
+
 def exact_points(samples: list[tuple[int, int]], points: list[float]) -> list[float]:
     """Points of the mean fare's distribution over all draws, for few samples."""
     chance = [math.exp(-1) / math.factorial(k) for k in range(9)]
