op7_near_embeddings: visitors of a cell are compared only with its own vectors

Symptom: the time of op7_near_embeddings grew much faster than the number of vectors.
Evidence: each cell compared all vectors placed in it with each other, though a link between two visitors is never counted there. On 51,282 vectors this took 829 Python CPU seconds a GB, on 10,256 vectors 105.
Fix: blocks compare a cell's own vectors with each other and with its visitors, and leave out pairs of visitors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 286 -> 185 s, shuffle 1.32 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 8590 -> 1065 s, shuffle 24.97 -> 10.05 GB, spill 133.46 -> 0.00 GB, read 3.81 -> 2.84 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 1242 -> 386 MB; with hot keys, at 0.6 GB of input CPU 220 -> 158 s, shuffle 0.90 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -120,6 +120,18 @@ def links_between(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
     return a @ b.T >= cosine
 
 
+def meetings(own: np.ndarray, block: np.ndarray, low: int, high: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Which rows of two blocks of a cell to compare with which; the first ones are the cell's ``own``.
+
+    Two visitors aren't compared: they meet in the cell of one of them if they can be linked.
+    """
+    here, guests = np.flatnonzero(own & (block == low)), np.flatnonzero(~own & (block == low))
+    if low == high:
+        return [(here, here), (here, guests)]
+    others, their_guests = np.flatnonzero(own & (block == high)), np.flatnonzero(~own & (block == high))
+    return [(here, others), (here, their_guests), (others, guests)]
+
+
 def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """Per vector: vec_id, n_links, component_id and kept.
 
@@ -163,29 +175,28 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         width = max(map(len, units))
         points = np.stack([u if len(u) == width else np.zeros(width) for u in units])
         visits = np.unpackbits(np.stack([np.frombuffer(v, np.uint8) for v in table["visits"].to_pylist()]), axis=1)
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = links_between(points[left], points[right], cosine)
-        if low == high:
-            np.fill_diagonal(linked, False)
-        a, b = home[left][:, None], home[right][None, :]
-        # Vectors of two cells that visit each other are compared in the lower one only.
-        both_here = (a == cell) & (b == cell)
-        first_here = (a == cell) & (b != cell) & ~((b < cell) & (visits[left][:, home[right]] == 1))
-        second_here = (b == cell) & (a != cell) & ~((a < cell) & (visits[right][:, home[left]].T == 1))
-        linked &= both_here | first_here | second_here
         found = np.zeros(len(ids), np.int64)
-        found[left] += linked @ times[right]
-        if low != high:
-            found[right] += linked.T @ times[left]
+        links = []
+        for a, b in meetings(home == cell, block, low, high):
+            linked = links_between(points[a], points[b], cosine)
+            if a is b:
+                np.fill_diagonal(linked, False)
+            # Vectors of two cells that visit each other are compared in the lower one only.
+            linked &= (home[b] >= cell) | (visits[a][:, home[b]] == 0)
+            found[a] += linked @ times[b]
+            if a is not b:
+                found[b] += linked.T @ times[a]
+            links.append((a, b, linked))
         group = np.arange(len(ids))  # smallest row that links within this block lead to
         order = np.argsort(ids, kind="stable")
         rank = np.empty(len(ids), np.int64)
         rank[order] = group
         while True:
             reached = rank.copy()
-            for i in np.flatnonzero(linked.any(axis=1)):
-                ends = np.append(right[linked[i]], left[i])
-                reached[ends] = reached[ends].min()
+            for a, b, linked in links:
+                for i in np.flatnonzero(linked.any(axis=1)):
+                    ends = np.append(b[linked[i]], a[i])
+                    reached[ends] = reached[ends].min()
             if (reached == rank).all():
                 break
             rank = reached

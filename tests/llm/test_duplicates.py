@@ -129,3 +129,12 @@ def test_links_across_cells_of_vectors_with_few_directions(spark, monkeypatch):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.93).sum() - len(unit)
     assert 0.99 * linked <= found <= linked + 2
+
+
+def test_vectors_that_only_visit_a_cell_are_not_compared_there():
+    own, block = np.arange(40) % 8 == 0, np.arange(40) % 3
+    pairs = Counter()
+    for low, high in ((0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)):
+        for a, b in near_vectors.meetings(own, block, low, high):
+            pairs.update({tuple(sorted((int(i), int(j)))) for i in a for j in b if i != j})
+    assert pairs == {(i, j): 1 for i, j in combinations(range(40), 2) if own[i] or own[j]}
