op7_near_embeddings: vectors visit only cells within half a link's length

Symptom: op7_near_embeddings placed each vector in more and more cells as the data grew, so shuffled MB and time grew faster than the number of vectors.
Evidence: 51,282 vectors were placed 691,014 times, over half of the 25 cells each; 260 MB were shuffled, at 507 Python CPU seconds a GB against 118 on 10,256 vectors.
Fix: of two linked vectors, one is at most half their distance from the border between their cells, and it is enough that this one visits the other's cell. The reach is halved for that, and allows for 5 instead of 3.5 standard deviations so that no link is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 286 -> 185 s, shuffle 1.32 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 8590 -> 1065 s, shuffle 24.97 -> 10.05 GB, spill 133.46 -> 0.00 GB, read 3.81 -> 2.84 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 1242 -> 386 MB; with hot keys, at 0.6 GB of input CPU 220 -> 158 s, shuffle 0.90 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -1,9 +1,9 @@
 """Near copies among embeddings, by spherical k-means cells and blocked cosine products.
 
-Vectors are compared within the cells of a clustering. A vector also visits the neighbouring
-cells that a vector near enough to link with it could belong to, so few links are lost at the
-borders between cells. Equal vectors are compared once and count with their number, and large
-cells are compared in blocks of bounded size.
+Vectors are compared within the cells of a clustering. Of two linked vectors on both sides of a
+border, one is at most half their distance away from it. Vectors so near to a border also visit
+the cell behind it, so few links are lost there. Equal vectors are compared once and count with
+their number, and large cells are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from aeromarket.sources.storage import materialize
 SAMPLE, CELL_ROWS, MOST_CELLS, PASSES = 20_000, 2_000, 1_024, 8
 #: Vectors of a cell that one task compares with as many others.
 BLOCK_ROWS = 2_048
-#: How far across a border a linked vector may lie, in standard deviations of a random direction.
-REACH = 3.5
+#: How far apart linked vectors may lie across a border, in standard deviations of a random direction.
+REACH = 5.0
 
 
 def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,17 +101,18 @@ def fit_cells(distinct: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, fl
 
 
 def visited(points: np.ndarray, centres: np.ndarray, cosine: float, directions: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and all cells that vectors linked with it may belong to.
+    """Each vector's own cell, and all cells that it visits: of two linked vectors at least one visits the other's cell.
 
-    A vector at the least cosine leads over a border if its direction makes up for the
-    difference of the two centres' cosines; how much a random direction does depends on the
-    distance of the centres and the number of ``directions`` in which vectors vary.
+    A link leads over a border if it makes up for both vectors' differences between the two
+    centres' cosines, so the smaller difference is at most half of what the link changes. How much
+    that is depends on its length, the distance of the centres and the number of ``directions`` in
+    which vectors vary.
     """
     near = points @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    slope = math.sqrt(1 - cosine * cosine) / cosine
-    reach = slope * apart[home] * min(1.0, REACH / math.sqrt(max(1.0, directions)))
+    half = math.sqrt((1 - cosine) / 2)  # of the distance between vectors at the least cosine
+    reach = half * apart[home] * min(1.0, REACH / math.sqrt(max(1.0, directions)))
     return home, near.max(axis=1, keepdims=True) - near <= reach
 
 

@@ -138,3 +138,18 @@ def test_vectors_that_only_visit_a_cell_are_not_compared_there():
         for a, b in near_vectors.meetings(own, block, low, high):
             pairs.update({tuple(sorted((int(i), int(j)))) for i in a for j in b if i != j})
     assert pairs == {(i, j): 1 for i, j in combinations(range(40), 2) if own[i] or own[j]}
+
+
+def test_one_of_two_linked_vectors_visits_the_cell_of_the_other():
+    rng = np.random.default_rng(4)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    centres, points, turn = (unit(rng.normal(size=(n, 64))) for n in (100, 20_000, 20_000))
+    turn = unit(turn - (turn * points).sum(axis=1, keepdims=True) * points)
+    others = 0.93 * points + math.sqrt(1 - 0.93**2) * turn  # at the least cosine of a link
+    (home, near), (their_home, their_near) = (near_vectors.visited(p, centres, 0.93, 64) for p in (points, others))
+    rows = np.arange(len(points))
+    assert (near[rows, their_home] | their_near[rows, home]).all() and (home != their_home).sum() > 1000
+    assert near.sum(axis=1).mean() < 20
